@@ -27,12 +27,21 @@ def _long_form(df: DataFrame, keys: list[str], measures: dict[str, Column | str]
     return df.select(*keys, F.explode(F.array(*pairs)).alias("mv")).select(*keys, "mv.m", "mv.v")
 
 
+def value_counts(df: DataFrame, keys: list[str], measures: dict[str, Column | str]) -> DataFrame:
+    """Occurrences of every (group, measure, value), nulls included: the state an exact median needs."""
+    return _long_form(df, keys, measures).groupBy(*keys, "m", "v").agg(F.count(F.lit(1)).alias("cnt"))
+
+
 def exact_medians(df: DataFrame, keys: list[str], measures: dict[str, Column | str]) -> DataFrame:
     """One row per distinct ``keys`` with the exact median of every measure.
 
     A group whose measure has no non-null value gets null for it.
     """
-    counts = _long_form(df, keys, measures).groupBy(*keys, "m", "v").agg(F.count(F.lit(1)).alias("cnt"))
+    return medians_from_counts(value_counts(df, keys, measures), keys, list(measures))
+
+
+def medians_from_counts(counts: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    """Exact medians from (keys, m, v, cnt) rows as built by :func:`value_counts`."""
     nonnull = F.when(F.col("v").isNotNull(), F.col("cnt")).otherwise(F.lit(0))
     by_value = Window.partitionBy(*keys, "m").orderBy(F.col("v").asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow

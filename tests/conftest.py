@@ -19,7 +19,6 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    work = tempfile.mkdtemp(prefix="areaframe-tests-")
     session = (
         SparkSession.builder.master("local[*]")
         .appName("areaframe-tests")
@@ -27,9 +26,10 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
-        .config("spark.checkpoint.dir", f"{work}/checkpoints")
         .getOrCreate()
     )
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="areaframe-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
