@@ -50,11 +50,13 @@ def bounds(geom: Column | str) -> dict[str, Column]:
 
 
 def _ring_shoelace(ring: Column) -> Column:
+    """|Shoelace area| about the ring's first point, which avoids cancellation."""
     n = F.size(ring)
+    x0, y0 = ring[0]["x"], ring[0]["y"]
     terms = F.zip_with(
         F.slice(ring, 1, F.greatest(n - 1, F.lit(0))),
         F.slice(ring, 2, F.greatest(n - 1, F.lit(0))),
-        lambda a, b: a["x"] * b["y"] - b["x"] * a["y"],
+        lambda a, b: (a["x"] - x0) * (b["y"] - y0) - (b["x"] - x0) * (a["y"] - y0),
     )
     return F.abs(F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t) / 2.0)
 

@@ -18,6 +18,11 @@ All boolean work (intersection, difference, union, repair) uses one method:
 Shells come out counter-clockwise and holes clockwise.  Areas are read
 straight off the kept pieces, without stitching.
 
+Precision: coordinates are fixed-precision degrees.  Vertices closer than
+``TOUCH`` are merged before the overlay; features thinner than that (slivers
+whose edges run within about 1e-12 degrees of each other) are below what the
+parity test can resolve and may be dropped or kept whole.
+
 The Spark jobs decide which shapes meet (grid-cell equi-joins) and clip big
 neighbours to the target's box before calling these, so each call sees only
 a bounded neighbourhood.
@@ -48,9 +53,10 @@ def close_ring(ring: np.ndarray) -> np.ndarray:
 
 
 def ring_signed_area(ring: np.ndarray) -> float:
+    """Shoelace area, taken about the ring's first point to avoid cancellation."""
     if len(ring) < 3:
         return 0.0
-    x, y = ring[:, 0], ring[:, 1]
+    x, y = ring[:, 0] - ring[0, 0], ring[:, 1] - ring[0, 1]
     return float(0.5 * (np.dot(x[:-1], y[1:]) - np.dot(x[1:], y[:-1])))
 
 
@@ -161,6 +167,57 @@ def _point_on_segment(px, py, x0, y0, x1, y1):
     return on, t
 
 
+def _merge_close_vertices(E: np.ndarray) -> np.ndarray:
+    """Give vertices that share a ``TOUCH``-sized grid cell one position, and drop
+    edges that collapse to a point."""
+    if len(E) == 0:
+        return E
+    pts = np.concatenate([E[:, 0:2], E[:, 2:4]])
+    cells = np.floor(pts / TOUCH)
+    _, first, inv = np.unique(cells, axis=0, return_index=True, return_inverse=True)
+    merged = pts[first][inv.reshape(-1)]
+    n = len(E)
+    out = E.copy()
+    out[:, 0:2], out[:, 2:4] = merged[:n], merged[n:]
+    return out[(out[:, 0] != out[:, 2]) | (out[:, 1] != out[:, 3])]
+
+
+def _snap_points(px, py, vx, vy, tol: float = 10 * TOUCH):
+    """Move computed crossing points onto an existing vertex, or onto an earlier
+    crossing, when one lies within ``tol``: three edges meeting at one point
+    must share one vertex, not two that differ in the last bits."""
+    cell = tol * 4
+    index: dict[tuple[int, int], list[tuple[float, float]]] = {}
+
+    def key(x, y):
+        return int(np.floor(x / cell)), int(np.floor(y / cell))
+
+    near = np.zeros(len(vx), dtype=bool)
+    lo_x, hi_x, lo_y, hi_y = px.min() - cell, px.max() + cell, py.min() - cell, py.max() + cell
+    near = (vx >= lo_x) & (vx <= hi_x) & (vy >= lo_y) & (vy <= hi_y)
+    for x, y in zip(vx[near], vy[near]):
+        index.setdefault(key(x, y), []).append((x, y))
+    ox, oy = px.copy(), py.copy()
+    for i in range(len(px)):
+        kx, ky = key(px[i], py[i])
+        best = None
+        for dx in (-1, 0, 1):
+            for dy in (-1, 0, 1):
+                for qx, qy in index.get((kx + dx, ky + dy), ()):
+                    if abs(qx - px[i]) <= tol and abs(qy - py[i]) <= tol:
+                        best = (qx, qy)
+                        break
+                if best:
+                    break
+            if best:
+                break
+        if best:
+            ox[i], oy[i] = best
+        else:
+            index.setdefault((kx, ky), []).append((px[i], py[i]))
+    return ox, oy
+
+
 def _split_records(E: np.ndarray):
     """Split parameters and points for every pair of meeting edges."""
     x0, y0, x1, y1 = E[:, 0], E[:, 1], E[:, 2], E[:, 3]
@@ -192,9 +249,16 @@ def _split_records(E: np.ndarray):
             t = (qpx * sy - qpy * sx) / denom
             u = (qpx * ry - qpy * rx) / denom
         la, lb = np.hypot(rx, ry), np.hypot(sx, sy)
+        shared_end = (
+            ((ax0 == bx0) & (ay0 == by0))
+            | ((ax0 == bx1) & (ay0 == by1))
+            | ((ax1 == bx0) & (ay1 == by0))
+            | ((ax1 == bx1) & (ay1 == by1))
+        )
         proper = (
             (denom != 0)
             & ~any_touch
+            & ~shared_end
             & (t * la > TOUCH)
             & ((1 - t) * la > TOUCH)
             & (u * lb > TOUCH)
@@ -202,6 +266,18 @@ def _split_records(E: np.ndarray):
         )
         px = ax0[proper] + t[proper] * rx[proper]
         py = ay0[proper] + t[proper] * ry[proper]
+        # near-parallel lines give ill-conditioned crossings: keep only points
+        # that really lie on both segments
+        qx0, qy0, sx_, sy_ = bx0[proper], by0[proper], sx[proper], sy[proper]
+        off_b = np.abs((px - qx0) * sy_ - (py - qy0) * sx_) / lb[proper]
+        sane = off_b <= 1e3 * TOUCH
+        if not sane.all():
+            keep_idx = np.nonzero(proper)[0][sane]
+            proper = np.zeros_like(proper)
+            proper[keep_idx] = True
+            px, py = px[sane], py[sane]
+        if len(px):
+            px, py = _snap_points(px, py, np.concatenate([x0, x1]), np.concatenate([y0, y1]))
         rec_e += [a[proper], b[proper]]
         rec_t += [t[proper], u[proper]]
         rec_x += [px, px]
@@ -226,7 +302,7 @@ class Arrangement:
             for r in op_rings:
                 rings.append(r)
                 ops.append(i)
-        E = _edges(rings, ops)
+        E = _merge_close_vertices(_edges(rings, ops))
         if len(E) == 0:
             self.empty = True
             return
@@ -267,7 +343,8 @@ class Arrangement:
         bx, by = V[self.b, 0], V[self.b, 1]
         n = len(ax)
         mx, my = (ax + bx) / 2, (ay + by) / 2
-        horizontal = ay == by
+        # mostly-horizontal pieces cast their ray up (+y), the others to the right (+x)
+        horizontal = np.abs(bx - ax) >= np.abs(by - ay)
         W = self.member.astype(np.float32)
         plus = np.zeros((n, self.k), dtype=bool)
         fminy, fmaxy = np.minimum(ay, by), np.maximum(ay, by)
@@ -296,7 +373,11 @@ class Arrangement:
         self.minus = plus ^ self.member
         dx, dy = bx - ax, by - ay
         self.plus_is_left = np.where(horizontal, dx > 0, dy < 0)
-        self.cross = ax * by - bx * ay
+        # cross products about a local origin: the kept pieces form closed
+        # boundaries, so the area does not depend on the origin, and a nearby
+        # one avoids cancellation between large coordinates
+        ox, oy = V[:, 0].min(), V[:, 1].min()
+        self.cross = (ax - ox) * (by - oy) - (bx - ox) * (ay - oy)
 
     def sides(self, keep: Callable[[np.ndarray], np.ndarray]):
         """Result membership on the left and right of every piece."""
@@ -382,12 +463,33 @@ def assemble(V: np.ndarray, fr: np.ndarray, to: np.ndarray) -> Shape:
             e = nxt[e]
         if e != s or len(cyc) < 3:
             continue
-        idx = fr[np.asarray(cyc)]
-        ring = np.vstack([V[idx], V[idx[:1]]])
-        rings.append(ring)
+        for idx in _simple_cycles(fr[np.asarray(cyc)]):
+            if len(idx) >= 3:
+                rings.append(np.vstack([V[idx], V[idx[:1]]]))
     return nest_rings(rings)
 
 
+def _simple_cycles(idx: np.ndarray) -> list[np.ndarray]:
+    """Cut a closed vertex sequence wherever it revisits a vertex, so every
+    returned cycle is simple (a ring touching itself becomes two rings)."""
+    if len(np.unique(idx)) == len(idx):
+        return [idx]
+    out, path, where = [], [], {}
+    for v in list(idx) + [idx[0]]:
+        if v in where:
+            start = where[v]
+            loop = path[start:]
+            if len(loop) >= 1:
+                out.append(np.asarray(loop))
+            for u in loop[1:]:
+                where.pop(u, None)
+            path = path[: start + 1]
+        else:
+            where[v] = len(path)
+            path.append(v)
+    return [c for c in out if len(c) >= 3]
+
+
 def nest_rings(rings: list[np.ndarray]) -> Shape:
     """Counter-clockwise rings become shells, clockwise ones holes of the smallest shell around them."""
     shells, holes = [], []

@@ -48,7 +48,7 @@ def clean_shape(dried, tolerance: float = SIMPLIFY_TOLERANCE):
     if shape_checks.is_valid(thinned):
         return thinned
     fixed = _drop_crumbs(planar.region(thinned))
-    if shape_checks.is_valid(fixed):
+    if fixed and shape_checks.is_valid(fixed):
         return fixed
     return dried
 
