@@ -5,8 +5,10 @@ group, skipping nulls, with the mean of the two middle values for an even
 count.  It never buffers a group in memory: rows are first reduced to
 (group, measure, value) counts, which combines repeated values on the map
 side, then a running count ordered by value finds the one or two middle
-ranks.  The sort behind that running count spills to disk, so a hot group
-with a third of all rows costs time in one task but cannot run out of memory.
+ranks.  Groups with more distinct values than a threshold (a place holding a
+third of all blocks, say) are not sorted in one task: their values are cut
+into buckets at sketch quantiles, bucket totals are summed in parallel, and
+only the buckets holding the middle ranks are sorted.
 
 ``approx_medians`` uses Spark's mergeable quantile sketch instead, for block
 files so large that the exact sort is too slow; its rank error is bounded by
@@ -40,32 +42,86 @@ def exact_medians(df: DataFrame, keys: list[str], measures: dict[str, Column | s
     return medians_from_counts(value_counts(df, keys, measures), keys, list(measures))
 
 
-def medians_from_counts(counts: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
-    """Exact medians from (keys, m, v, cnt) rows as built by :func:`value_counts`."""
+HOT_GROUP_VALUES = 1_000_000  # distinct values above which a group's median is found in value buckets
+BUCKETS = 64
+
+
+def _covering(n: Column, upto: Column, here: Column, v: Column) -> tuple[Column, Column]:
+    lo_rank = F.floor((n + 1) / 2)
+    hi_rank = F.floor(n / 2) + 1
+    before = upto - here
+    return (
+        v.isNotNull() & (before < lo_rank) & (lo_rank <= upto),
+        v.isNotNull() & (before < hi_rank) & (hi_rank <= upto),
+    )
+
+
+def _middle_by_sort(counts: DataFrame, gk: list[str]) -> DataFrame:
+    """Middle values of groups small enough to sort in one task."""
     nonnull = F.when(F.col("v").isNotNull(), F.col("cnt")).otherwise(F.lit(0))
-    by_value = Window.partitionBy(*keys, "m").orderBy(F.col("v").asc_nulls_last()).rowsBetween(
+    by_value = Window.partitionBy(*gk).orderBy(F.col("v").asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    whole = Window.partitionBy(*keys, "m")
     ranked = counts.select(
-        *keys,
-        "m",
+        *gk,
         "v",
         F.sum(nonnull).over(by_value).alias("upto"),
         nonnull.alias("here"),
-        F.sum(nonnull).over(whole).alias("n"),
+        F.sum(nonnull).over(Window.partitionBy(*gk)).alias("n"),
+    )
+    lo, hi = _covering(F.col("n"), F.col("upto"), F.col("here"), F.col("v"))
+    return ranked.where(lo | hi | F.col("v").isNull() | (F.col("n") == 0)).select(
+        *gk, F.when(lo, F.col("v")).alias("lo"), F.when(hi, F.col("v")).alias("hi")
+    )
+
+
+def _middle_by_buckets(counts: DataFrame, hot: DataFrame, gk: list[str], buckets: int) -> DataFrame:
+    """Middle values of hot groups without sorting a whole group in one task.
+
+    Bucket edges come from a mergeable quantile sketch of each hot group's
+    distinct values, bucket totals are summed in parallel, and only the one
+    or two buckets holding the middle ranks are sorted.  ``hot`` holds at
+    most (distinct values / threshold) rows, so broadcasting it and the
+    per-bucket tables derived from it is bounded.
+    """
+    qs = [i / buckets for i in range(1, buckets)]
+    rows = counts.join(F.broadcast(hot.select(*gk)), gk).where(F.col("v").isNotNull())
+    edges = rows.groupBy(*gk).agg(F.percentile_approx("v", qs, 1000).alias("edges"))
+    placed = rows.join(F.broadcast(edges), gk).withColumn(
+        "b", F.size(F.filter("edges", lambda e: e < F.col("v")))
     )
-    lo_rank = F.floor((F.col("n") + 1) / 2)
-    hi_rank = F.floor(F.col("n") / 2) + 1
-    before = F.col("upto") - F.col("here")
-    covers_lo = F.col("v").isNotNull() & (before < lo_rank) & (lo_rank <= F.col("upto"))
-    covers_hi = F.col("v").isNotNull() & (before < hi_rank) & (hi_rank <= F.col("upto"))
-    middle = ranked.where(covers_lo | covers_hi | F.col("v").isNull() | (F.col("n") == 0)).select(
-        *keys,
-        "m",
-        F.when(covers_lo, F.col("v")).alias("lo"),
-        F.when(covers_hi, F.col("v")).alias("hi"),
+    totals = placed.groupBy(*gk, "b").agg(F.sum("cnt").alias("t"))
+    upto = F.sum("t").over(Window.partitionBy(*gk).orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    cum = totals.join(F.broadcast(hot), gk).withColumn("upto", upto)
+    lo_b, hi_b = _covering(F.col("n"), F.col("upto"), F.col("t"), F.lit(0))
+    target = cum.where(lo_b | hi_b).select(*gk, "b", "n", (F.col("upto") - F.col("t")).alias("offset"))
+    chosen = placed.join(F.broadcast(target), [*gk, "b"])
+    within = Window.partitionBy(*gk, "b").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = chosen.withColumn("upto", F.col("offset") + F.sum("cnt").over(within))
+    lo, hi = _covering(F.col("n"), F.col("upto"), F.col("cnt"), F.col("v"))
+    return ranked.where(lo | hi).select(*gk, F.when(lo, F.col("v")).alias("lo"), F.when(hi, F.col("v")).alias("hi"))
+
+
+def medians_from_counts(
+    counts: DataFrame,
+    keys: list[str],
+    measures: list[str],
+    hot_threshold: int = HOT_GROUP_VALUES,
+    buckets: int = BUCKETS,
+) -> DataFrame:
+    """Exact medians from (keys, m, v, cnt) rows as built by :func:`value_counts`.
+
+    Groups with at most ``hot_threshold`` distinct values are ranked by one
+    sort each; larger ones go through value buckets so their work is split.
+    """
+    gk = [*keys, "m"]
+    sizes = counts.groupBy(*gk).agg(
+        F.count(F.lit(1)).alias("values"),
+        F.sum(F.when(F.col("v").isNotNull(), F.col("cnt")).otherwise(F.lit(0))).alias("n"),
     )
+    hot = sizes.where(F.col("values") > hot_threshold).select(*gk, "n")
+    cold = counts.join(F.broadcast(hot.select(*gk)), gk, "left_anti")
+    middle = _middle_by_sort(cold, gk).unionByName(_middle_by_buckets(counts, hot, gk, buckets))
     aggs = []
     for name in measures:
         lo = F.max(F.when(F.col("m") == name, F.col("lo")))

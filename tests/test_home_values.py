@@ -54,3 +54,27 @@ def test_crosswalk_keeps_first_line_and_skips_headers(spark):
     lines = hv.crosswalk_data_lines(spark.createDataFrame(rows, cols))
     got = {r.block_2020: r.place_2020_id for r in hv.dedupe_crosswalk(lines).collect()}
     assert got == {"010010201001000": "0199999", "010010201001001": "0100200"}
+
+
+def test_bucketed_median_equals_sorted_median(spark, mid_dir):
+    from areaframe.operators.medians import medians_from_counts, value_counts
+
+    rows = hv.block_place_values(spark, mid_dir).dropna(subset=hv.PLACE_KEYS)
+    counts = value_counts(rows, hv.PLACE_KEYS, {"avm": "avm_2023", "hpa": "avg_annual_hpa_2012_2024"})
+    sorted_all = medians_from_counts(counts, hv.PLACE_KEYS, ["avm", "hpa"])
+    # a tiny threshold sends every group with more than 3 distinct values down the bucket path
+    bucketed = medians_from_counts(counts, hv.PLACE_KEYS, ["avm", "hpa"], hot_threshold=3, buckets=4)
+    a = sorted(tuple(r) for r in sorted_all.collect())
+    b = sorted(tuple(r) for r in bucketed.collect())
+    assert a == b
+
+
+def test_bucketed_median_hand_cases(spark):
+    from areaframe.operators.medians import medians_from_counts, value_counts
+
+    # many repeats and ties around the middle, one all-null group
+    rows = [("a", float(v)) for v in [1, 2, 2, 2, 3, 4, 5, 5, 9, 10, 11, 12]] + [("b", None)] + [("c", float(v)) for v in range(1, 40)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    counts = value_counts(df, ["g"], {"med": "v"})
+    got = {r.g: r.med for r in medians_from_counts(counts, ["g"], ["med"], hot_threshold=2, buckets=3).collect()}
+    assert got == {"a": 4.5, "b": None, "c": 20.0}
