@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from areaframe.stages import temporary
+
 
 def _long_form(df: DataFrame, keys: list[str], measures: dict[str, Column | str]) -> DataFrame:
     pairs = [
@@ -34,12 +36,15 @@ def value_counts(df: DataFrame, keys: list[str], measures: dict[str, Column | st
     return _long_form(df, keys, measures).groupBy(*keys, "m", "v").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def exact_medians(df: DataFrame, keys: list[str], measures: dict[str, Column | str]) -> DataFrame:
+def exact_medians(df: DataFrame, keys: list[str], measures: dict[str, Column | str], **options) -> DataFrame:
     """One row per distinct ``keys`` with the exact median of every measure.
 
-    A group whose measure has no non-null value gets null for it.
+    A group whose measure has no non-null value gets null for it.  The value
+    counts are kept (memory, then disk) while the enclosing stage is built,
+    because the hot-group check and the ranking both read them.
     """
-    return medians_from_counts(value_counts(df, keys, measures), keys, list(measures))
+    counts = temporary(value_counts(df, keys, measures))
+    return medians_from_counts(counts, keys, list(measures), **options)
 
 
 HOT_GROUP_VALUES = 1_000_000  # distinct values above which a group's median is found in value buckets
@@ -120,8 +125,12 @@ def medians_from_counts(
         F.sum(F.when(F.col("v").isNotNull(), F.col("cnt")).otherwise(F.lit(0))).alias("n"),
     )
     hot = sizes.where(F.col("values") > hot_threshold).select(*gk, "n")
-    cold = counts.join(F.broadcast(hot.select(*gk)), gk, "left_anti")
-    middle = _middle_by_sort(cold, gk).unionByName(_middle_by_buckets(counts, hot, gk, buckets))
+    if hot.limit(1).count() == 0:
+        # no hot group: every group is ranked by one sort, without the bucket branch
+        middle = _middle_by_sort(counts, gk)
+    else:
+        cold = counts.join(F.broadcast(hot.select(*gk)), gk, "left_anti")
+        middle = _middle_by_sort(cold, gk).unionByName(_middle_by_buckets(counts, hot, gk, buckets))
     aggs = []
     for name in measures:
         lo = F.max(F.when(F.col("m") == name, F.col("lo")))

@@ -16,6 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from areaframe.session import run_dir
 
 _DONE: dict[tuple[str, str, str], str] = {}
+_TEMPORARY: list[DataFrame] = []
+
+
+def temporary(df: DataFrame) -> DataFrame:
+    """Persist ``df`` (memory, then disk) until the stage being built is written."""
+    from pyspark import StorageLevel
+
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _TEMPORARY.append(df)
+    return df
+
+
+def release_temporaries() -> None:
+    while _TEMPORARY:
+        _TEMPORARY.pop().unpersist()
 
 
 def _fs(spark: SparkSession, path: str):
@@ -57,7 +72,10 @@ def stage(spark: SparkSession, tables_dir: str, name: str, build: Callable[[], D
     if path is None or not path_exists(spark, path):
         path = f"{run_dir(spark, tables_dir)}/stages/{name}"
         df = build()
-        write_atomically(spark, path, lambda tmp: df.write.mode("overwrite").parquet(tmp))
+        try:
+            write_atomically(spark, path, lambda tmp: df.write.mode("overwrite").parquet(tmp))
+        finally:
+            release_temporaries()
         _DONE[key] = path
     return spark.read.parquet(path)
 
