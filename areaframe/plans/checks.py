@@ -15,6 +15,7 @@ from areaframe.functions.affordability import CLASS_LABELS, NO_DATA
 from areaframe.functions.geometry_columns import is_empty
 from areaframe.functions.keys import id_prefix
 from areaframe.operators.checks import Check, run_checks
+from areaframe.operators.medians import exact_medians
 from areaframe.operators.spatial import per_shape
 from areaframe.plans import affordability, boundaries, home_values
 from areaframe.sources.tables import read_table
@@ -44,11 +45,12 @@ def place_value_checks(
             Check("min_places", F.count(F.lit(1)), min_places, "gt"),
             Check("known_place_once", F.count_if(F.col("place_2020_id") == known_place), 1, "eq"),
             Check("place_states", F.count_distinct(id_prefix("place_2020_id", 2)), states, "eq"),
-            Check("median_place_value", F.median("avm_2023"), min_median, "gt"),
         ],
     )
+    median = exact_medians(places.withColumn("_all", F.lit("all")), ["_all"], {"median": "avm_2023"})
+    m = run_checks(median, [Check("median_place_value", F.max("median"), min_median, "gt")])
     t = run_checks(tracts, [Check("tract_states", F.count_distinct(id_prefix("tract_2020_id", 2)), states, "eq")])
-    return g.unionByName(p).unionByName(t)
+    return g.unionByName(p).unionByName(m).unionByName(t)
 
 
 def boundary_checks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from areaframe.functions.affordability import CLASS_LABELS, NO_DATA
 from areaframe.functions.geometry_columns import all_points, is_empty, parts, point_count, ring_count, ring_formula_area, to_web_mercator
 from areaframe.functions.keys import block_id, id_prefix
+from areaframe.operators.medians import exact_medians
 from areaframe.plans import affordability, boundaries, home_values, survey
 from areaframe.plans.home_values import HEADER_LINES, crosswalk_data_lines
 from areaframe.sources.tables import read_table
@@ -41,12 +42,13 @@ def metro_affordability_summary(spark: SparkSession, tables_dir: str) -> DataFra
     """Per metro: places, places per block-value class, median positive rounded ratio."""
     final = affordability.place_affordability(spark, tables_dir)
     positive = F.when(F.col("avm_income_ratio") > 0, F.col("avm_income_ratio"))
-    return final.groupBy("cbsa_2020_id").agg(
+    counts = final.groupBy("cbsa_2020_id").agg(
         F.first("cbsa_name").alias("cbsa_name"),
         F.count(F.lit(1)).alias("places"),
         *_class_counts("avm_income_ratio_category"),
-        F.median(positive).alias("median_avm_income_ratio"),
     )
+    medians = exact_medians(final, ["cbsa_2020_id"], {"median_avm_income_ratio": positive})
+    return counts.join(medians, "cbsa_2020_id", "left")
 
 
 def state_affordability_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,11 +132,10 @@ def places_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def national_median_place_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number, median and mean of place home values."""
-    return home_values.place_home_values(spark, tables_dir).agg(
-        F.count(F.lit(1)).alias("places"),
-        F.median("avm_2023").alias("median_avm_2023"),
-        F.avg("avm_2023").alias("mean_avm_2023"),
-    )
+    places = home_values.place_home_values(spark, tables_dir).withColumn("_all", F.lit("all"))
+    totals = places.groupBy("_all").agg(F.count(F.lit(1)).alias("places"), F.avg("avm_2023").alias("mean_avm_2023"))
+    median = exact_medians(places, ["_all"], {"median_avm_2023": "avm_2023"})
+    return totals.join(median, "_all").select("places", "median_avm_2023", "mean_avm_2023")
 
 
 def place_value_deciles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
