@@ -12,7 +12,6 @@ from areaframe.functions.geo_arrow import GEOMETRY_DDL
 from areaframe.functions.geometry_columns import bounds, ring_formula_area
 from areaframe.functions.keys import id_prefix
 from areaframe.operators.dissolve import dissolve
-from areaframe.operators.spatial import grid_pairs, segments_meet, with_bounds
 from areaframe.plans import boundaries, mapping
 from areaframe.sources.tables import read_table
 
@@ -53,77 +52,92 @@ def _merge_partials(table: pa.Table) -> pa.Table:
     )
 
 
-REMAINDER_SCHEMA = pa.schema(
-    [
-        ("cbsa_2020_id", pa.string()),
-        ("cbsa_name", pa.string()),
-        ("meets", pa.bool_()),
-        ("remainder_area", pa.float64()),
-        ("geometry", geo_arrow.GEOMETRY_TYPE),
-    ]
-)
-
-
-def _remainder_group(metros: pa.Table, pieces: pa.Table) -> pa.Table:
-    if metros.num_rows == 0:
-        return REMAINDER_SCHEMA.empty_table()
-    metro = geo_arrow.decode(metros.column("geometry"))[0]
-    mrings = planar.shape_rings(metro)
-    places = geo_arrow.decode(pieces.column("geometry")) if pieces.num_rows else []
-    operands = [mrings] + [planar.shape_rings(p) for p in places]
-    arr = planar.Arrangement(operands)
-    meets = False
-    if len(operands) > 1 and not arr.empty:
-        overlap = arr.areas(lambda p: p[:, :1] & p[:, 1:])
-        meets = bool(np.any(overlap > planar.TOUCH))
-        if not meets:
-            prings = [r for op in operands[1:] for r in op]
-            meets = segments_meet(mrings, prings) or any(
-                planar.point_in_rings(r[0, 0], r[0, 1], mrings) for r in prings if len(r)
+REMAINDER_CELL = 0.5  # degrees; each metro is cut into pieces of at most this size
+
+
+def _cell_pieces(id_col: str, pad: float):
+    """Clip each shape to every grid cell its box covers (boxes padded by ``pad``)."""
+    schema = pa.schema([(id_col, pa.string()), ("cell", pa.string()), ("geometry", geo_arrow.GEOMETRY_TYPE)])
+
+    def run(batches):
+        for b in batches:
+            ids = b.column(b.schema.get_field_index(id_col)).to_pylist()
+            shapes = geo_arrow.decode(b.column(b.schema.get_field_index("geometry")))
+            out_ids, out_cells, out_shapes = [], [], []
+            for i, shape in zip(ids, shapes):
+                bounds = planar.shape_bounds(shape)
+                if bounds is None:
+                    out_ids.append(i)
+                    out_cells.append("")
+                    out_shapes.append([])
+                    continue
+                x0, y0, x1, y1 = (int(np.floor(v / REMAINDER_CELL)) for v in bounds)
+                for cx in range(x0, x1 + 1):
+                    for cy in range(y0, y1 + 1):
+                        box = (cx * REMAINDER_CELL - pad, cy * REMAINDER_CELL - pad,
+                               (cx + 1) * REMAINDER_CELL + pad, (cy + 1) * REMAINDER_CELL + pad)
+                        rings = planar.clip_shape_to_box(shape, box)
+                        if rings:
+                            out_ids.append(i)
+                            out_cells.append(f"{cx}:{cy}")
+                            out_shapes.append([[r] for r in rings])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(out_ids, pa.string()), pa.array(out_cells, pa.string()), geo_arrow.encode(out_shapes)], schema=schema
             )
 
+    return run, f"{id_col} string, cell string, geometry {GEOMETRY_DDL}"
+
+
+def _piece_remainder(metro: pa.Table, places: pa.Table) -> pa.Table:
+    schema = pa.schema([("cbsa_2020_id", pa.string()), ("cell", pa.string()), ("geometry", geo_arrow.GEOMETRY_TYPE)])
+    if metro.num_rows == 0:
+        return schema.empty_table()
+    rings = planar.shape_rings(geo_arrow.decode(metro.column("geometry"))[0])
+    holes = [planar.shape_rings(g) for g in geo_arrow.decode(places.column("geometry"))] if places.num_rows else []
+    arr = planar.Arrangement([rings] + holes)
+
     def rest(p):
         return p[:, 0] & ~p[:, 1:].any(axis=1) if p.shape[1] > 1 else p[:, 0]
 
-    shape = [q for q in arr.shape(rest) if planar.ring_formula_area([q]) > boundaries.CRUMB_AREA] if not arr.empty else []
+    shape = [] if arr.empty else [q for q in arr.shape(rest) if planar.ring_formula_area([q]) > boundaries.CRUMB_AREA]
     return pa.Table.from_arrays(
-        [
-            metros.column("cbsa_2020_id").combine_chunks()[:1],
-            metros.column("cbsa_name").combine_chunks()[:1],
-            pa.array([meets]),
-            pa.array([planar.ring_formula_area(shape)], pa.float64()),
-            geo_arrow.encode([shape]),
-        ],
-        schema=REMAINDER_SCHEMA,
+        [metro.column("cbsa_2020_id").combine_chunks()[:1], metro.column("cell").combine_chunks()[:1], geo_arrow.encode([shape])],
+        schema=schema,
     )
 
 
-def _clip_places(batches):
-    schema = pa.schema([("cbsa_2020_id", pa.string()), ("geometry", geo_arrow.GEOMETRY_TYPE)])
-    for batch in batches:
-        t = pa.Table.from_batches([batch])
-        geoms = geo_arrow.decode(t.column("p_geometry"))
-        box = np.column_stack([t.column("l_" + c).to_numpy(zero_copy_only=False) for c in ("min_x", "min_y", "max_x", "max_y")])
-        out = [[[r] for r in planar.clip_shape_to_box(g, planar.padded_box(tuple(box[k])))] for k, g in enumerate(geoms)]
-        yield pa.RecordBatch.from_arrays([t.column("cbsa_2020_id").combine_chunks(), geo_arrow.encode(out)], schema=schema)
-
-
 def remainders(metros: DataFrame, places: DataFrame) -> DataFrame:
-    """Each metro (``cbsa_2020_id``, ``cbsa_name``, ``geometry``) minus the union of ``places``."""
-    mb = with_bounds(metros.select("cbsa_2020_id", "geometry"))
-    pb = with_bounds(places.select("place_key", "geometry"))
-    pairs = grid_pairs(mb, pb, ["cbsa_2020_id"], ["place_key"])
-    pieces = (
-        pairs.join(places.select("place_key", F.col("geometry").alias("p_geometry")), "place_key")
-        .select("cbsa_2020_id", "l_min_x", "l_min_y", "l_max_x", "l_max_y", "p_geometry")
-        .mapInArrow(_clip_places, f"cbsa_2020_id string, geometry {GEOMETRY_DDL}")
+    """Each metro (``cbsa_2020_id``, ``cbsa_name``, ``geometry``) minus the union of ``places``.
+
+    Metros are cut into grid-cell pieces and each piece loses only the places
+    in its cell, so a metro holding a third of all places is spread over many
+    tasks; the pieces are then dissolved back into one shape per metro.
+    """
+    metro_run, metro_ddl = _cell_pieces("cbsa_2020_id", 0.0)
+    place_run, place_ddl = _cell_pieces("place_key", 1e-6)
+    metro_pieces = metros.select("cbsa_2020_id", "geometry").mapInArrow(metro_run, metro_ddl)
+    place_pieces = places.select("place_key", "geometry").mapInArrow(place_run, place_ddl).where(F.col("cell") != "")
+    b = bounds("geometry")
+    ix = F.sequence(F.floor(b["min_x"] / REMAINDER_CELL), F.floor(b["max_x"] / REMAINDER_CELL))
+    iy = F.sequence(F.floor(b["min_y"] / REMAINDER_CELL), F.floor(b["max_y"] / REMAINDER_CELL))
+    metro_cells = metros.where(b["min_x"].isNotNull()).select(
+        "cbsa_2020_id",
+        F.explode(F.flatten(F.transform(ix, lambda i: F.transform(iy, lambda j: F.concat_ws(":", i.cast("string"), j.cast("string")))))).alias("cell"),
+    )
+    per_metro_cell = metro_cells.join(place_pieces.select("cell", "geometry"), "cell")
+    cut = (
+        metro_pieces.groupBy("cbsa_2020_id", "cell")
+        .cogroup(per_metro_cell.groupBy("cbsa_2020_id", "cell"))
+        .applyInArrow(_piece_remainder, f"cbsa_2020_id string, cell string, geometry {GEOMETRY_DDL}")
     )
-    ddl = f"cbsa_2020_id string, cbsa_name string, meets boolean, remainder_area double, geometry {GEOMETRY_DDL}"
+    merged = dissolve(cut.select("cbsa_2020_id", "geometry"), ["cbsa_2020_id"])
+    meets = boundaries.overlaps_with_metros(
+        places.select(F.col("place_key").alias("place_2020_id"), "geometry"), metros, with_touch=True
+    ).where("meets").select("cbsa_2020_id").distinct()
     return (
-        metros.select("cbsa_2020_id", "cbsa_name", "geometry")
-        .groupBy("cbsa_2020_id")
-        .cogroup(pieces.groupBy("cbsa_2020_id"))
-        .applyInArrow(_remainder_group, ddl)
+        merged.join(meets, "cbsa_2020_id")
+        .join(metros.select("cbsa_2020_id", "cbsa_name"), "cbsa_2020_id")
+        .select("cbsa_2020_id", "cbsa_name", "geometry", ring_formula_area("geometry").alias("remainder_area"))
     )
 
 
@@ -136,5 +150,4 @@ def metro_remainder(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select(F.col("place_2020_id").alias("place_key"), "geometry")
         .dropDuplicates(["place_key"])
     )
-    out = remainders(metros, layer)
-    return out.where("meets").select("cbsa_2020_id", "cbsa_name", "geometry", "remainder_area")
+    return remainders(metros, layer)
