@@ -118,3 +118,23 @@ def cells(min_x: str, min_y: str, max_x: str, max_y: str, size: float) -> Column
 
 def cell_of(x: Column, y: Column, size: float) -> Column:
     return F.floor(x / size) * F.lit(2**31) + F.floor(y / size)
+
+
+# Coordinate systems the jobs accept: NAD83 and WGS84 degrees (treated as the
+# same, a metre-scale approximation) and spherical web mercator metres.
+DEGREE_SYSTEMS = {"EPSG:4269", "EPSG:4326"}
+MERCATOR = "EPSG:3857"
+
+
+def reproject(geom: Column | str, source: str, target: str) -> Column:
+    """Reproject between supported systems; any other system is refused."""
+    src, dst = source.upper(), target.upper()
+    if src in DEGREE_SYSTEMS and dst in DEGREE_SYSTEMS:
+        return _g(geom)
+    if src in DEGREE_SYSTEMS and dst == MERCATOR:
+        return to_web_mercator(geom)
+    if src == MERCATOR and dst in DEGREE_SYSTEMS:
+        return from_web_mercator(geom)
+    if src == dst == MERCATOR:
+        return _g(geom)
+    raise ValueError(f"unsupported coordinate systems: {source} -> {target}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,13 +34,19 @@ def short_number(col: Column | str) -> Column:
     return F.coalesce(text, F.lit("NA"))
 
 
+MONEY_COLUMNS = r"202[23]$"  # value columns of the 2022 and 2023 vintages are shown in dollars
+
+
+def with_matching(df: DataFrame, pattern: str, fn, suffix: str) -> DataFrame:
+    """Add ``fn(column)`` as ``column + suffix`` for every column whose name matches ``pattern``."""
+    names = [c for c in df.columns if re.search(pattern, c)]
+    return df.withColumns({f"{c}{suffix}": fn(c) for c in names})
+
+
 def map_features(final: DataFrame) -> DataFrame:
     classed = final.where(F.col("avm_income_ratio_category") != F.lit(NO_DATA))
-    money = classed.withColumns(
+    money = with_matching(classed, MONEY_COLUMNS, dollars, "_usd").withColumns(
         {
-            "avm_2023_usd": dollars("avm_2023"),
-            "cbsa_income_2022_usd": dollars("cbsa_income_2022"),
-            "place_home_value_census_2022_usd": dollars("place_home_value_census_2022"),
             "class_rank": class_rank("avm_income_ratio_category"),
             "color": class_color("avm_income_ratio_category"),
         }

@@ -42,3 +42,11 @@ def wkb_from_geometry(df: DataFrame, id_col: str, multi: bool | None = None) ->
             )
 
     return df.select(id_col, "geometry").mapInArrow(run, f"{id_col} string, wkb binary")
+
+
+def read_geoparquet(spark, path: str, id_col: str) -> DataFrame:
+    """A GeoParquet folder back as a feature table: attributes as stored, WKB decoded to geometry."""
+    stored = spark.read.parquet(path)
+    attrs = [c for c in stored.columns if c != "geometry"]
+    decoded = geometry_from_wkb(stored.select(id_col, F.col("geometry").alias("wkb")), id_col)
+    return stored.select(*attrs).join(decoded.select(id_col, "geometry"), id_col)
