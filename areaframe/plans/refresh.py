@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from areaframe.operators.checks import all_passed
 from areaframe.plans import affordability, boundaries, checks, exports, home_values, mapping, survey
 from areaframe.session import run_dir
-from areaframe.stages import replace_path, stage
+from areaframe.stages import replace_path, resumable, stage
 
 
 def rebuild(spark: SparkSession, tables_dir: str) -> None:
@@ -54,7 +54,13 @@ def affordability_refresh(spark: SparkSession, tables_dir: str, **check_params)
     """Rebuild all stages, run all checks and publish only when every check passes.
 
     Returns every check row tagged with its stage and whether the outputs were published.
+    Stages stored by an earlier, stopped run over the same inputs are reused.
     """
+    with resumable():
+        return _refresh(spark, tables_dir, **check_params)
+
+
+def _refresh(spark: SparkSession, tables_dir: str, **check_params) -> DataFrame:
     rebuild(spark, tables_dir)
     results = stage(
         spark,

@@ -8,6 +8,9 @@ temporary name and renamed into place, so a reader never sees a partial table.
 
 from __future__ import annotations
 
+import contextlib
+import hashlib
+import os
 import uuid
 from collections.abc import Callable
 
@@ -16,6 +19,76 @@ from pyspark.sql import DataFrame, SparkSession
 from areaframe.session import run_dir
 
 _DONE: dict[tuple[str, str, str], str] = {}
+_RESUME = {"on": False}
+_CODE_DIGEST: list[str] = []
+
+
+def _code_digest() -> str:
+    """Digest of the package's source, so stored stages from other code are never reused."""
+    if not _CODE_DIGEST:
+        h = hashlib.sha1()
+        root = os.path.dirname(os.path.abspath(__file__))
+        for folder, _, files in sorted(os.walk(root)):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    with open(os.path.join(folder, name), "rb") as f:
+                        h.update(f.read())
+        _CODE_DIGEST.append(h.hexdigest())
+    return _CODE_DIGEST[0]
+
+
+def input_fingerprint(spark: SparkSession, tables_dir: str) -> str:
+    """Digest of every input file's path, size and modification time, and of the code."""
+    fs, root = _fs(spark, tables_dir)
+    files = fs.listFiles(root, True)
+    entries = []
+    while files.hasNext():
+        st = files.next()
+        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    h = hashlib.sha1(("\n".join(sorted(entries)) + _code_digest()).encode())
+    return h.hexdigest()
+
+
+@contextlib.contextmanager
+def resumable():
+    """Within this block, stages already stored for the same inputs and code are reused,
+    so a job restarted after a stop picks up where it left off."""
+    before = _RESUME["on"]
+    _RESUME["on"] = True
+    try:
+        yield
+    finally:
+        _RESUME["on"] = before
+
+
+def _read_text(spark: SparkSession, path: str) -> str | None:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        data = bytearray()
+        buf = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.byte, 4096)
+        while True:
+            n = stream.read(buf)
+            if n <= 0:
+                break
+            data.extend(bytes(buf)[:n])
+        return data.decode()
+    finally:
+        stream.close()
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    def write(tmp: str) -> None:
+        fs, p = _fs(spark, tmp)
+        out = fs.create(p, True)
+        try:
+            out.write(bytearray(text.encode()))
+        finally:
+            out.close()
+
+    write_atomically(spark, path, write)
 _TEMPORARY: list[DataFrame] = []
 
 
@@ -69,6 +142,11 @@ def stage(spark: SparkSession, tables_dir: str, name: str, build: Callable[[], D
     """Build, store and read back the stage ``name`` for the inputs in ``tables_dir``."""
     key = (spark.sparkContext.applicationId, tables_dir, name)
     path = _DONE.get(key)
+    if path is None and _RESUME["on"]:
+        stored = f"{run_dir(spark, tables_dir)}/stages/{name}"
+        mark = _read_text(spark, f"{stored}.fingerprint")
+        if mark is not None and path_exists(spark, stored) and mark == input_fingerprint(spark, tables_dir):
+            _DONE[key] = path = stored
     if path is None or not path_exists(spark, path):
         path = f"{run_dir(spark, tables_dir)}/stages/{name}"
         df = build()
@@ -76,6 +154,7 @@ def stage(spark: SparkSession, tables_dir: str, name: str, build: Callable[[], D
             write_atomically(spark, path, lambda tmp: df.write.mode("overwrite").parquet(tmp))
         finally:
             release_temporaries()
+        _write_text(spark, f"{path}.fingerprint", input_fingerprint(spark, tables_dir))
         _DONE[key] = path
     return spark.read.parquet(path)
 
