@@ -29,6 +29,7 @@ SIMPLIFY_TOLERANCE = 0.001  # degrees
 MIN_AREA = 1e-12  # square degrees; smaller overlaps count as none
 CRUMB_AREA = 1e-15  # polygons smaller than this after an overlay are rounding debris
 TIE_RELATIVE = 1e-9  # overlaps this close to the largest tie with it
+CRS_METADATA = {"crs": "EPSG:4326"}  # feature tables are in WGS84 longitude/latitude degrees
 
 DRIED_DDL = (
     "place_2020_id string, place_name string, state string, STATEFP string, area_before double, "
@@ -197,7 +198,7 @@ def dried_places(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_place_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place feature table: water of the own state erased, outline thinned at 0.001 degrees, valid."""
     return dried_places(spark, tables_dir).where(~F.col("fully_erased")).select(
-        "place_2020_id", "place_name", "state", "geometry"
+        "place_2020_id", "place_name", "state", F.col("geometry").alias("geometry", metadata=CRS_METADATA)
     )
 
 
@@ -210,7 +211,8 @@ def water_erased_places(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metro_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metro feature table: id, name and boundary as given."""
-    return stage(spark, tables_dir, "metro_boundaries", lambda: metro_layer(read_table(spark, tables_dir, "metro_shapes")))
+    stored = stage(spark, tables_dir, "metro_boundaries", lambda: metro_layer(read_table(spark, tables_dir, "metro_shapes")))
+    return stored.select("cbsa_2020_id", "cbsa_name", F.col("geometry").alias("geometry", metadata=CRS_METADATA))
 
 
 def clean_place_metro_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,15 +97,14 @@ def state_places(spark: SparkSession, tables_dir: str, prefix: str = "72") -> Da
     return affordability.place_affordability(spark, tables_dir).where(F.col("place_2020_id").startswith(prefix))
 
 
-def known_place_lookup(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
+def known_place_lookup(spark: SparkSession, tables_dir: str, name: str | None = None, known_place: str = "4800417") -> DataFrame:
     """The assigned metro of the place called ``name`` (exact text); the smallest id wins.
 
-    Without a name, the name of the smallest place id in the table is looked up.
+    Without a name, the name of place ``known_place`` in the flagship table is looked up.
     """
     final = affordability.place_affordability(spark, tables_dir).select("place_2020_id", "place_name", "cbsa_2020_id", "cbsa_name")
     if name is None:
-        first = final.orderBy("place_2020_id", "cbsa_2020_id").select("place_name").limit(1)
-        target = first
+        target = final.where(F.col("place_2020_id") == known_place).select("place_name").distinct()
     else:
         target = spark.createDataFrame([(name,)], "place_name string")
     hits = final.join(target, "place_name", "left_semi")
