@@ -291,6 +291,45 @@ def _split_records(E: np.ndarray):
     return np.concatenate(rec_e), np.concatenate(rec_t), np.concatenate(rec_x), np.concatenate(rec_y)
 
 
+SLAB_MIN = 1500  # pieces from which ray casting uses a slab index instead of all pairs
+
+
+def _slab_ray_counts(qx, qy, qself, x0, y0, x1, y1, W):
+    """Crossings of rays from (qx, qy) towards +x with the pieces, summed per operand.
+
+    Pieces are listed in horizontal slabs by their y-range; a ray at height
+    qy can only cross pieces listed in its own slab, so the work is about
+    n * sqrt(n) instead of n * n.
+    """
+    n, nq = len(x0), len(qx)
+    lo, hi = np.minimum(y0, y1), np.maximum(y0, y1)
+    base, top = min(lo.min(), qy.min()), max(hi.max(), qy.max())
+    slabs = max(1, int(np.sqrt(n)))
+    height = (top - base) / slabs or 1.0
+    s_lo = np.clip(((lo - base) / height).astype(np.int64), 0, slabs - 1)
+    s_hi = np.clip(((hi - base) / height).astype(np.int64), 0, slabs - 1)
+    span = s_hi - s_lo + 1
+    edge_of = np.repeat(np.arange(n), span)
+    slab_of = np.repeat(s_lo, span) + (np.arange(int(span.sum())) - np.repeat(np.cumsum(span) - span, span))
+    order = np.argsort(slab_of, kind="stable")
+    slab_sorted, edge_sorted = slab_of[order], edge_of[order]
+    first = np.searchsorted(slab_sorted, np.arange(slabs), side="left")
+    last = np.searchsorted(slab_sorted, np.arange(slabs), side="right")
+    q_slab = np.clip(((qy - base) / height).astype(np.int64), 0, slabs - 1)
+    per_query = last[q_slab] - first[q_slab]
+    total = int(per_query.sum())
+    qi = np.repeat(np.arange(nq), per_query)
+    ei = edge_sorted[np.repeat(first[q_slab], per_query) + (np.arange(total) - np.repeat(np.cumsum(per_query) - per_query, per_query))]
+    py = qy[qi]
+    crosses = (y0[ei] <= py) != (y1[ei] <= py)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        xat = x0[ei] + (py - y0[ei]) * (x1[ei] - x0[ei]) / (y1[ei] - y0[ei])
+    hit = crosses & (xat > qx[qi]) & (ei != qself[qi])
+    counts = np.zeros((nq, W.shape[1]), dtype=np.float64)
+    np.add.at(counts, qi[hit], W[ei[hit]])
+    return counts
+
+
 class Arrangement:
     """The operands' edges cut into pieces that meet only at their ends,
     with each operand's parity on both sides of every piece."""
@@ -346,20 +385,46 @@ class Arrangement:
         # mostly-horizontal pieces cast their ray up (+y), the others to the right (+x)
         horizontal = np.abs(bx - ax) >= np.abs(by - ay)
         W = self.member.astype(np.float32)
+        if n >= SLAB_MIN:
+            # large arrangements: index pieces by slabs so each ray meets only nearby pieces
+            idx = np.arange(n)
+            plus = np.zeros((n, self.k), dtype=bool)
+            right = np.nonzero(~horizontal)[0]
+            up = np.nonzero(horizontal)[0]
+            if len(right):
+                c = _slab_ray_counts(mx[right], my[right], idx[right], ax, ay, bx, by, W)
+                plus[right] = (np.rint(c).astype(np.int64) % 2) == 1
+            if len(up):
+                c = _slab_ray_counts(my[up], mx[up], idx[up], ay, ax, by, bx, W)
+                plus[up] = (np.rint(c).astype(np.int64) % 2) == 1
+        else:
+            plus = self._dense_parities(ax, ay, bx, by, mx, my, horizontal, W)
+        self.plus = plus
+        self.minus = plus ^ self.member
+        dx, dy = bx - ax, by - ay
+        self.plus_is_left = np.where(horizontal, dx > 0, dy < 0)
+        # cross products about a local origin: the kept pieces form closed
+        # boundaries, so the area does not depend on the origin, and a nearby
+        # one avoids cancellation between large coordinates
+        ox, oy = V[:, 0].min(), V[:, 1].min()
+        self.cross = (ax - ox) * (by - oy) - (bx - ox) * (ay - oy)
+
+    def _dense_parities(self, ax, ay, bx, by, mx, my, horizontal, W):
+        n = len(ax)
         plus = np.zeros((n, self.k), dtype=bool)
-        fminy, fmaxy = np.minimum(ay, by), np.maximum(ay, by)
-        fminx, fmaxx = np.minimum(ax, bx), np.maximum(ax, bx)
+        fmaxy = np.maximum(ay, by)
+        fmaxx = np.maximum(ax, bx)
         step = max(1, int(2_000_000 // max(n, 1)))
         for s in range(0, n, step):
             sl = slice(s, min(n, s + step))
             qx, qy = mx[sl, None], my[sl, None]
             hz = horizontal[sl, None]
-            # ray to +x for non-horizontal pieces
+            # ray to +x for mostly-vertical pieces
             cross_y = (ay[None, :] <= qy) != (by[None, :] <= qy)
             with np.errstate(divide="ignore", invalid="ignore"):
                 xat = ax[None, :] + (qy - ay[None, :]) * (bx - ax)[None, :] / (by - ay)[None, :]
             hit_x = cross_y & (xat > qx) & (fmaxx[None, :] > qx)
-            # ray to +y for horizontal pieces
+            # ray to +y for mostly-horizontal pieces
             cross_x = (ax[None, :] <= qx) != (bx[None, :] <= qx)
             with np.errstate(divide="ignore", invalid="ignore"):
                 yat = ay[None, :] + (qx - ax[None, :]) * (by - ay)[None, :] / (bx - ax)[None, :]
@@ -369,15 +434,7 @@ class Arrangement:
             hit[rows - sl.start, rows] = False
             counts = hit.astype(np.float32) @ W
             plus[sl] = (np.rint(counts).astype(np.int64) % 2) == 1
-        self.plus = plus
-        self.minus = plus ^ self.member
-        dx, dy = bx - ax, by - ay
-        self.plus_is_left = np.where(horizontal, dx > 0, dy < 0)
-        # cross products about a local origin: the kept pieces form closed
-        # boundaries, so the area does not depend on the origin, and a nearby
-        # one avoids cancellation between large coordinates
-        ox, oy = V[:, 0].min(), V[:, 1].min()
-        self.cross = (ax - ox) * (by - oy) - (bx - ox) * (ay - oy)
+        return plus
 
     def sides(self, keep: Callable[[np.ndarray], np.ndarray]):
         """Result membership on the left and right of every piece."""

@@ -160,3 +160,19 @@ def test_repair_is_idempotent_and_keeps_area(s):
     assert abs(P.ring_formula_area(fixed) - P.region_area(s)) < 1e-9
     again, changed = V.repair(fixed)
     assert not changed
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(rect() | star(), min_size=2, max_size=5))
+def test_slab_index_gives_the_same_parities(shapes):
+    dense = P.Arrangement([P.shape_rings(s) for s in shapes])
+    old = P.SLAB_MIN
+    try:
+        P.SLAB_MIN = 0
+        slab = P.Arrangement([P.shape_rings(s) for s in shapes])
+    finally:
+        P.SLAB_MIN = old
+    if dense.empty:
+        assert slab.empty
+        return
+    assert np.array_equal(dense.plus, slab.plus)
