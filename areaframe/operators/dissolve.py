@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from areaframe.functions import geo_arrow, planar
 from areaframe.functions.geo_arrow import GEOMETRY_DDL
 from areaframe.functions.geometry_columns import bounds
+from areaframe.operators.spatial import spread
 
 DEFAULT_LEVELS = (1.0, 8.0)  # cell edges, degrees, of the intermediate stages
 
@@ -45,7 +46,7 @@ def dissolve(df: DataFrame, keys: list[str], levels=DEFAULT_LEVELS) -> DataFrame
         cell = F.concat_ws(
             ":", F.coalesce(F.floor(b["min_x"] / size), F.lit(0)).cast("string"), F.coalesce(F.floor(b["min_y"] / size), F.lit(0)).cast("string")
         )
-        staged = cur.withColumn("_cell", cell)
+        staged = spread(cur.withColumn("_cell", cell), *keys, "_cell")
         cur = staged.groupBy(*keys, "_cell").applyInArrow(
             _union_group(keys + ["_cell"]), f"{ddl_keys}, _cell string, features bigint, geometry {GEOMETRY_DDL}"
         ).drop("_cell")

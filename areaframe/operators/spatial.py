@@ -29,6 +29,26 @@ BOX_COLS = ("min_x", "min_y", "max_x", "max_y")
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
+def python_partitions(spark) -> int:
+    """Partitions for Python-heavy steps: at least twice the cores, at least the shuffle width.
+
+    Adaptive execution merges small shuffle partitions by bytes, which would put
+    all of a geometry step's CPU work into one task; an explicit partition count
+    keeps it spread over the cluster.
+    """
+    configured = spark.conf.get("spark.areaframe.pythonPartitions", None)
+    if configured:
+        return int(configured)
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(2 * spark.sparkContext.defaultParallelism, shuffle)
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Repartition ``df`` (by ``keys`` when given) to the width used for Python-heavy steps."""
+    n = python_partitions(df.sparkSession)
+    return df.repartition(n, *keys) if keys else df.repartition(n)
+
+
 def with_bounds(df: DataFrame, geom: str = "geometry") -> DataFrame:
     """Add the shape's bounding box; empty shapes get null bounds."""
     return df.withColumns(bounds(geom))
@@ -196,7 +216,7 @@ def overlay_pairs(
                 cols.append(pa.array(meets, pa.bool_()))
             yield pa.RecordBatch.from_arrays(cols, schema=out_schema)
 
-    return pairs.mapInArrow(run, ", ".join(ddl))
+    return spread(pairs).mapInArrow(run, ", ".join(ddl))
 
 
 def per_shape(df: DataFrame, keep_cols: list[str], fn, out_fields: list[tuple[str, pa.DataType, str]], geom: str = "geometry") -> DataFrame:
@@ -219,4 +239,4 @@ def per_shape(df: DataFrame, keep_cols: list[str], fn, out_fields: list[tuple[st
                 cols.append(geo_arrow.encode(vals) if typ == geo_arrow.GEOMETRY_TYPE else pa.array(vals, typ))
             yield pa.RecordBatch.from_arrays(cols, schema=schema)
 
-    return df.select(*keep_cols, geom).mapInArrow(run, ddl)
+    return spread(df.select(*keep_cols, geom)).mapInArrow(run, ddl)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from areaframe.functions import geo_arrow, planar, shape_checks
 from areaframe.functions.geo_arrow import GEOMETRY_DDL
-from areaframe.operators.spatial import checked_broadcast, grid_pairs, overlay_pairs, with_bounds
+from areaframe.operators.spatial import checked_broadcast, grid_pairs, overlay_pairs, spread, with_bounds
 from areaframe.sources.tables import read_table
 from areaframe.stages import stage
 
@@ -137,9 +137,9 @@ def dry_places(place_shapes: DataFrame, water_areas: DataFrame) -> DataFrame:
         .mapInArrow(_clip_to_place_box, f"GEOID string, hydro_id bigint, geometry {GEOMETRY_DDL}")
     )
     return (
-        places.select("GEOID", "STATEFP", "STUSPS", "NAMELSAD", "geometry")
+        spread(places.select("GEOID", "STATEFP", "STUSPS", "NAMELSAD", "geometry"), "GEOID")
         .groupBy("GEOID")
-        .cogroup(pieces.groupBy("GEOID"))
+        .cogroup(spread(pieces, "GEOID").groupBy("GEOID"))
         .applyInArrow(_dry_group, DRIED_DDL)
     )
 

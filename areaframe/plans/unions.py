@@ -12,6 +12,7 @@ from areaframe.functions.geo_arrow import GEOMETRY_DDL
 from areaframe.functions.geometry_columns import bounds, ring_formula_area
 from areaframe.functions.keys import id_prefix
 from areaframe.operators.dissolve import dissolve
+from areaframe.operators.spatial import spread
 from areaframe.plans import boundaries, mapping
 from areaframe.sources.tables import read_table
 
@@ -126,8 +127,9 @@ def remainders(metros: DataFrame, places: DataFrame) -> DataFrame:
     )
     per_metro_cell = metro_cells.join(place_pieces.select("cell", "geometry"), "cell")
     cut = (
-        metro_pieces.groupBy("cbsa_2020_id", "cell")
-        .cogroup(per_metro_cell.groupBy("cbsa_2020_id", "cell"))
+        spread(metro_pieces, "cbsa_2020_id", "cell")
+        .groupBy("cbsa_2020_id", "cell")
+        .cogroup(spread(per_metro_cell, "cbsa_2020_id", "cell").groupBy("cbsa_2020_id", "cell"))
         .applyInArrow(_piece_remainder, f"cbsa_2020_id string, cell string, geometry {GEOMETRY_DDL}")
     )
     merged = dissolve(cut.select("cbsa_2020_id", "geometry"), ["cbsa_2020_id"])
