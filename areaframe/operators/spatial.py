@@ -92,18 +92,32 @@ def grid_pairs(
     return joined.where(overlap & (F.col("cell") == corner)).drop("cell")
 
 
-def checked_broadcast(df: DataFrame, geom: str = "geometry", limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Broadcast a geometry table only when its measured size is under ``limit_bytes``.
+def broadcast_shapes(df: DataFrame, id_col: str, geom: str = "geometry", limit_bytes: int = BROADCAST_LIMIT_BYTES):
+    """Send a small shape layer to every executor once, keyed by id; ``None`` when too big.
 
-    The size is measured (points times 16 bytes, plus a per-row allowance),
-    not assumed, so a layer that grows past the bound falls back to a
-    shuffled join.
+    The size is measured first, so a layer that grows past ``limit_bytes`` is
+    left to a shuffled join instead.
     """
     row = df.select(
         F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(F.size(all_points(geom))), F.lit(0)).alias("points")
     ).first()
-    size = int(row["points"]) * 16 + int(row["rows"]) * 256
-    return F.broadcast(df) if size <= limit_bytes else df
+    if int(row["points"]) * 16 + int(row["rows"]) * 256 > limit_bytes:
+        return None
+    table = df.select(F.col(id_col).alias("id"), F.col(geom).alias("geometry")).toArrow()
+    return df.sparkSession.sparkContext.broadcast(table)
+
+
+_DECODED: list = []  # [(broadcast, {id: shape})] for the layer last used in this worker
+
+
+def _lookup(bc) -> dict:
+    """The broadcast layer as {id: shape}, decoded once per Python worker."""
+    if _DECODED and _DECODED[0][0] is bc:
+        return _DECODED[0][1]
+    table = bc.value
+    found = dict(zip(table.column("id").to_pylist(), geo_arrow.decode(table.column("geometry"))))
+    _DECODED[:] = [(bc, found)]
+    return found
 
 
 def _column(batch: pa.RecordBatch, name: str):
@@ -153,12 +167,14 @@ def overlay_pairs(
     right_geom: str = "r_geometry",
     with_shape: bool = False,
     with_touch: bool = False,
+    right_shapes=None,
 ) -> DataFrame:
     """Intersection area (and optionally shape, bounds and contact) of each pair.
 
-    ``pairs`` carries both ids, both geometries and the left box; the right
-    shape is clipped to the left box, padded so clip edges never touch the
-    left shape, before the exact overlay.
+    ``pairs`` carries both ids, the left geometry, the left box and either the
+    right geometry or, when ``right_shapes`` (from :func:`broadcast_shapes`)
+    is given, only the right id.  The right shape is clipped to the left box,
+    padded so clip edges never touch the left shape, before the exact overlay.
     """
     out_fields = [
         pa.field(left_id, pa.string()),
@@ -177,9 +193,13 @@ def overlay_pairs(
     def run(batches):
         for batch in batches:
             lg = geo_arrow.decode(_column(batch, left_geom))
-            rg = geo_arrow.decode(_column(batch, right_geom))
             lids = _column(batch, left_id).to_pylist()
             rids = _column(batch, right_id).to_pylist()
+            if right_shapes is not None:
+                layer = _lookup(right_shapes)
+                rg = [layer.get(r, []) for r in rids]
+            else:
+                rg = geo_arrow.decode(_column(batch, right_geom))
             boxes = np.column_stack([_column(batch, "l_" + c).to_numpy(zero_copy_only=False) for c in BOX_COLS])
             areas, shapes, bnds, meets = [], [], [], []
             for k in range(batch.num_rows):

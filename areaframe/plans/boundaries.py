@@ -7,9 +7,11 @@ place's padded box before the shuffle, so a big lake bordering many places
 costs a bounded piece per place.  Places and their pieces meet in a cogroup
 keyed by place id, where the exact difference runs in Arrow batches.
 
-Metro assignment joins cleaned places to metros on grid cells, brings the
-metro shapes in by a size-checked broadcast (the metro layer is fixed-size)
-and measures each pair's overlap exactly.
+Metro assignment joins cleaned places to metros on grid cells and measures
+each pair's overlap exactly.  The metro layer is fixed-size: after a size
+check it is sent to each executor once as a broadcast variable and looked up
+by id, so a metro meeting many places is not copied into every pair; a layer
+over the bound falls back to a shuffled join.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from areaframe.functions import geo_arrow, planar, shape_checks
 from areaframe.functions.geo_arrow import GEOMETRY_DDL
-from areaframe.operators.spatial import checked_broadcast, grid_pairs, overlay_pairs, spread, with_bounds
+from areaframe.operators.spatial import broadcast_shapes, grid_pairs, overlay_pairs, spread, with_bounds
 from areaframe.sources.tables import read_table
 from areaframe.stages import stage
 
@@ -156,10 +158,12 @@ def overlaps_with_metros(places: DataFrame, metros: DataFrame, with_shape: bool
     pb = with_bounds(places.select("place_2020_id", "geometry"))
     mb = with_bounds(metros.select("cbsa_2020_id", "geometry"))
     pairs = grid_pairs(pb, mb, ["place_2020_id"], ["cbsa_2020_id"])
-    metro_geoms = checked_broadcast(metros.select("cbsa_2020_id", F.col("geometry").alias("r_geometry")), "r_geometry")
-    full = pairs.join(metro_geoms, "cbsa_2020_id").join(
-        places.select("place_2020_id", F.col("geometry").alias("l_geometry")), "place_2020_id"
-    )
+    with_place = pairs.join(places.select("place_2020_id", F.col("geometry").alias("l_geometry")), "place_2020_id")
+    layer = broadcast_shapes(metros, "cbsa_2020_id")
+    if layer is not None:
+        # the fixed-size metro layer reaches each executor once instead of once per pair
+        return overlay_pairs(with_place, "place_2020_id", "cbsa_2020_id", with_shape=with_shape, with_touch=with_touch, right_shapes=layer)
+    full = with_place.join(metros.select("cbsa_2020_id", F.col("geometry").alias("r_geometry")), "cbsa_2020_id")
     return overlay_pairs(full, "place_2020_id", "cbsa_2020_id", with_shape=with_shape, with_touch=with_touch)
 
 
