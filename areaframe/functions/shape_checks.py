@@ -80,21 +80,17 @@ def _contacts(rings: list[np.ndarray]):
     overlap = collinear & (ov > TOUCH)
     ri, rj = E[i, 4].astype(int), E[j, 4].astype(int)
     pi, pj, n = E[i, 5].astype(int), E[j, 5].astype(int), E[i, 6].astype(int)
-    out = []
-    for k in np.nonzero(proper | touch)[0]:
-        if ri[k] == rj[k]:
-            d = abs(pi[k] - pj[k])
-            adjacent = d == 1 or d == n[k] - 1
-            if adjacent:
-                # neighbours share one end; only folding back on each other is a problem
-                if overlap[k]:
-                    out.append((SELF_CROSSING, ri[k], rj[k]))
-                continue
-            out.append((SELF_CROSSING, ri[k], rj[k]))
-        elif proper[k]:
-            out.append((RINGS_CROSS, ri[k], rj[k]))
-        elif overlap[k]:
-            out.append((RINGS_OVERLAP, ri[k], rj[k]))
+    meet = proper | touch
+    same = ri == rj
+    d = np.abs(pi - pj)
+    adjacent = same & ((d == 1) | (d == n - 1))
+    # neighbours in a ring share one end; only folding back on each other is a problem
+    self_bad = same & meet & (~adjacent | overlap)
+    cross_bad = ~same & proper
+    shared_bad = ~same & ~proper & meet & overlap
+    out = [(SELF_CROSSING, ri[k], rj[k]) for k in np.nonzero(self_bad)[0]]
+    out += [(RINGS_CROSS, ri[k], rj[k]) for k in np.nonzero(cross_bad)[0]]
+    out += [(RINGS_OVERLAP, ri[k], rj[k]) for k in np.nonzero(shared_bad)[0]]
     return out
 
 
@@ -246,13 +242,24 @@ def thin_shape(shape: Shape, tol: float) -> Shape:
     """Thin every ring at ``tol`` while keeping ring counts and not adding problems.
 
     A ring whose thinned form would cross itself or another ring, leave its
-    shell or swallow another polygon keeps more points: its tolerance is halved
-    until the problem disappears, and after a few halvings it keeps all points.
+    shell or swallow another polygon keeps more points: its tolerance is
+    reduced until the problem disappears, and after a few steps it keeps all
+    points.
+    """
+    return thin_and_check(shape, tol)[0]
+
+
+def thin_and_check(shape: Shape, tol: float, before: set | None = None) -> tuple[Shape, list]:
+    """:func:`thin_shape` plus the problems of the result (empty when valid).
+
+    ``before`` are the input's own problems when already known (the empty set
+    for a shape known to be valid), which saves one validity pass.
     """
     rings = [close_ring(r) for poly in shape for r in poly]
     if not rings:
-        return shape
-    before = {(k, a, b) for k, a, b in problems(shape)}
+        return shape, problems(shape)
+    if before is None:
+        before = {(k, a, b) for k, a, b in problems(shape)}
     tols = [tol] * len(rings)
     out = [_ring_from(r[:-1], thin_ring(r, tol)) if len(r) > 4 else r for r in rings]
 
@@ -265,15 +272,16 @@ def thin_shape(shape: Shape, tol: float) -> Shape:
 
     for _ in range(12):
         cur = rebuild()
+        found = problems(cur)
         bad = set()
-        for k, a, b in problems(cur):
+        for k, a, b in found:
             if (k, a, b) in before:
                 continue
             for r in (a, b):
                 if r >= 0:
                     bad.add(r)
         if not bad:
-            return cur
+            return cur, found
         for r in bad:
             tols[r] /= 4.0
             if tols[r] < tol * 1e-3:
@@ -282,7 +290,8 @@ def thin_shape(shape: Shape, tol: float) -> Shape:
                 out[r] = _ring_from(rings[r][:-1], thin_ring(rings[r], tols[r]))
     for r in range(len(rings)):
         out[r] = rings[r]
-    return rebuild()
+    cur = rebuild()
+    return cur, problems(cur)
 
 
 def point_count(shape: Shape) -> int:

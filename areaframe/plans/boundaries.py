@@ -47,8 +47,8 @@ def clean_shape(dried, tolerance: float = SIMPLIFY_TOLERANCE):
     """Thin a dried region's outline and make sure the result is valid."""
     if not dried:
         return []
-    thinned = shape_checks.thin_shape(dried, tolerance)
-    if shape_checks.is_valid(thinned):
+    thinned, left = shape_checks.thin_and_check(dried, tolerance)
+    if not left:
         return thinned
     fixed = _drop_crumbs(planar.region(thinned))
     if fixed and shape_checks.is_valid(fixed):
