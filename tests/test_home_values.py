@@ -78,3 +78,19 @@ def test_bucketed_median_hand_cases(spark):
     counts = value_counts(df, ["g"], {"med": "v"})
     got = {r.g: r.med for r in medians_from_counts(counts, ["g"], ["med"], hot_threshold=2, buckets=3).collect()}
     assert got == {"a": 4.5, "b": None, "c": 20.0}
+
+
+def test_home_value_jobs_match_sql_on_odd_rows(spark):
+    import os
+
+    from tests.conftest import data_root
+
+    odd = os.path.join(data_root(), "odd")
+    for job, sql in (
+        (hv.block_crosswalk, q.BLOCK_CROSSWALK_SQL),
+        (hv.block_values_clean, q.BLOCK_VALUES_CLEAN_SQL),
+        (hv.block_place_values, q.BLOCK_PLACE_VALUES_SQL),
+        (hv.place_home_values, q.PLACE_HOME_VALUES_SQL),
+        (hv.tract_home_values, q.TRACT_HOME_VALUES_SQL),
+    ):
+        assert_same_rows(job(spark, odd), duck(odd, sql))
