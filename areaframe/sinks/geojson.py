@@ -38,3 +38,20 @@ def feature_json(df: DataFrame, geom: str = "geometry") -> Column:
         geometry_json(geom),
         F.lit("}"),
     )
+
+
+def _as_collection(batches):
+    import pyarrow as pa
+
+    lines = []
+    for b in batches:
+        lines += [x for x in b.column(0).to_pylist() if x is not None]
+    if lines:
+        text = '{"type":"FeatureCollection","features":[' + ",".join(lines) + "]}"
+        yield pa.RecordBatch.from_arrays([pa.array([text], pa.string())], names=["value"])
+
+
+def write_collections(df: DataFrame, path: str, geom: str = "geometry") -> None:
+    """Write one FeatureCollection file per partition (each file as large as its partition)."""
+    lines = df.select(feature_json(df, geom).alias("line"))
+    lines.mapInArrow(_as_collection, "value string").write.mode("overwrite").text(path)

@@ -126,3 +126,15 @@ def test_geometry_arrow_codec_round_trip(spark):
     shapes = [[], [[np.array([[0.0, 0.0], [1.0, 0.0], [0.0, 1.0], [0.0, 0.0]])]]]
     back = geo_arrow.decode(geo_arrow.encode(shapes))
     assert back[0] == [] and np.array_equal(back[1][0][0], shapes[1][0][0])
+
+
+def test_feature_collections_per_partition_read_back(spark, scratch):
+    from areaframe.sinks.geojson import write_collections
+
+    rows = [(str(i), f"p{i}", [[[{"x": 0.0 + i, "y": 0.0}, {"x": 1.0 + i, "y": 0.0}, {"x": 1.0 + i, "y": 1.0}, {"x": 0.0 + i, "y": 0.0}]]])
+            for i in range(6)] + [("9", "empty", [])]
+    df = spark.createDataFrame(rows, f"GEOID string, NAMELSAD string, geometry {GEOM}").repartition(3)
+    write_collections(df, f"{scratch}/fc")
+    got = {r.properties["GEOID"]: r.geometry for r in geojson.read_features(spark, f"{scratch}/fc/*.txt").collect()}
+    assert set(got) == {r[0] for r in rows} and got["9"] == []
+    assert [(p.x, p.y) for p in got["2"][0][0]] == [(2.0, 0.0), (3.0, 0.0), (3.0, 1.0), (2.0, 0.0)]
