@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from areaframe.functions import geo_arrow
 from areaframe.plans import affordability, boundaries, home_values
-from areaframe.session import run_dir
+from areaframe.session import run_dir, run_id
 from areaframe.sinks import geojson, geoparquet, shapefile
 from areaframe.sinks.text_files import read_data_lines, write_csv, write_lines
 from areaframe.stages import path_exists
@@ -24,7 +24,7 @@ ATTRIBUTE_COLUMNS = [c for c in affordability.FINAL_COLUMNS if c != "geometry"]
 
 
 def output_dir(spark: SparkSession, tables_dir: str, name: str, root: str | None = None) -> str:
-    return f"{root or run_dir(spark, tables_dir) + '/outputs'}/{name}"
+    return f"{root or run_dir(spark, tables_dir) + '/outputs/' + run_id(spark)}/{name}"
 
 
 # --- CSV ----------------------------------------------------------------------------------

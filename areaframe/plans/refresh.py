@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from areaframe.operators.checks import all_passed
 from areaframe.plans import affordability, boundaries, checks, exports, home_values, mapping, survey
-from areaframe.session import run_dir
+from areaframe.session import run_dir, run_id
 from areaframe.stages import replace_path, resumable, stage
 
 
@@ -73,5 +73,5 @@ def _refresh(spark: SparkSession, tables_dir: str, **check_params) -> DataFrame:
     )
     ok = all_passed(results)
     if ok:
-        publish(spark, tables_dir, f"{run_dir(spark, tables_dir)}/published")
+        publish(spark, tables_dir, f"{run_dir(spark, tables_dir)}/published/{run_id(spark)}")
     return results.select("stage", "check", "passed", "observed", "expected", F.lit(ok).alias("published"))

@@ -56,3 +56,8 @@ def run_dir(spark: SparkSession, tables_dir: str) -> str:
     """Folder for the stages derived from one input folder."""
     digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/areaframe/{digest}"
+
+
+def run_id(spark: SparkSession) -> str:
+    """A folder-safe name for this application run; outputs of one run never overwrite another's."""
+    return "".join(ch if ch.isalnum() or ch in "-_" else "_" for ch in spark.sparkContext.applicationId)

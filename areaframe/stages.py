@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from areaframe.session import run_dir
+from areaframe.session import run_dir, run_id
 
 _DONE: dict[tuple[str, str, str], str] = {}
 _RESUME = {"on": False}
@@ -117,17 +117,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+_WRITTEN: set[str] = set()
+
+
 def replace_path(spark: SparkSession, tmp_path: str, final_path: str) -> None:
-    """Move a finished temporary output over the final name."""
+    """Move a finished temporary output to its final name.
+
+    An existing output is replaced only when this run wrote it; anything else
+    at the final name is left alone and the move is refused.
+    """
     fs, final = _fs(spark, final_path)
     _, tmp = _fs(spark, tmp_path)
     if fs.exists(final):
+        if final_path not in _WRITTEN:
+            raise FileExistsError(f"{final_path} exists and was not written by this run")
         fs.delete(final, True)
     parent = final.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
     if not fs.rename(tmp, final):
         raise OSError(f"could not move {tmp_path} to {final_path}")
+    _WRITTEN.add(final_path)
 
 
 def write_atomically(spark: SparkSession, final_path: str, write: Callable[[str], None]) -> str:
@@ -143,12 +153,11 @@ def stage(spark: SparkSession, tables_dir: str, name: str, build: Callable[[], D
     key = (spark.sparkContext.applicationId, tables_dir, name)
     path = _DONE.get(key)
     if path is None and _RESUME["on"]:
-        stored = f"{run_dir(spark, tables_dir)}/stages/{name}"
-        mark = _read_text(spark, f"{stored}.fingerprint")
-        if mark is not None and path_exists(spark, stored) and mark == input_fingerprint(spark, tables_dir):
-            _DONE[key] = path = stored
+        path = _stored_stage(spark, tables_dir, name)
+        if path is not None:
+            _DONE[key] = path
     if path is None or not path_exists(spark, path):
-        path = f"{run_dir(spark, tables_dir)}/stages/{name}"
+        path = f"{run_dir(spark, tables_dir)}/stages/{run_id(spark)}/{name}"
         df = build()
         try:
             write_atomically(spark, path, lambda tmp: df.write.mode("overwrite").parquet(tmp))
@@ -159,6 +168,20 @@ def stage(spark: SparkSession, tables_dir: str, name: str, build: Callable[[], D
     return spark.read.parquet(path)
 
 
+def _stored_stage(spark: SparkSession, tables_dir: str, name: str) -> str | None:
+    """A complete stage ``name`` from any run whose fingerprint matches the current inputs and code."""
+    fs, root = _fs(spark, f"{run_dir(spark, tables_dir)}/stages")
+    if not fs.exists(root):
+        return None
+    want = input_fingerprint(spark, tables_dir)
+    runs = sorted((st.getModificationTime(), st.getPath().toString()) for st in fs.listStatus(root) if st.isDirectory())
+    for _, run in reversed(runs):
+        candidate = f"{run}/{name}"
+        if _read_text(spark, f"{candidate}.fingerprint") == want and path_exists(spark, candidate):
+            return candidate
+    return None
+
+
 def forget_stages() -> None:
     """Drop the record of stored stages so the next job rebuilds them."""
     _DONE.clear()

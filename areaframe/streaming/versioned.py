@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from areaframe.stages import _fs, write_atomically
+from areaframe.stages import _WRITTEN, _fs, write_atomically
 
 
 class VersionedTable:
@@ -47,7 +47,12 @@ class VersionedTable:
         return self.spark.read.parquet(self.path(vs[-1]))
 
     def write(self, df: DataFrame, version: int) -> None:
-        write_atomically(self.spark, self.path(version), lambda tmp: df.write.mode("overwrite").parquet(tmp))
+        path = self.path(version)
+        fs, p = _fs(self.spark, path)
+        if fs.exists(p) and path not in _WRITTEN:
+            # a batch replayed after a stop: its version is already complete and identical
+            return
+        write_atomically(self.spark, path, lambda tmp: df.write.mode("overwrite").parquet(tmp))
 
 
 def run_available(spark: SparkSession, stream: DataFrame, checkpoint: str, handle) -> None:
