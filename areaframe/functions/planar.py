@@ -192,7 +192,6 @@ def _snap_points(px, py, vx, vy, tol: float = 10 * TOUCH):
     def key(x, y):
         return int(np.floor(x / cell)), int(np.floor(y / cell))
 
-    near = np.zeros(len(vx), dtype=bool)
     lo_x, hi_x, lo_y, hi_y = px.min() - cell, px.max() + cell, py.min() - cell, py.max() + cell
     near = (vx >= lo_x) & (vx <= hi_x) & (vy >= lo_y) & (vy <= hi_y)
     for x, y in zip(vx[near], vy[near]):

@@ -97,12 +97,12 @@ def _contacts(rings: list[np.ndarray]):
 def problems(shape: Shape) -> list[tuple[str, int, int]]:
     """Every problem found, as (kind, ring id, other ring id); ring ids count rings in order."""
     found: list[tuple[str, int, int]] = []
-    rings, ring_poly, ring_pos = [], [], []
+    rings = []
     rid = 0
-    for p, poly in enumerate(shape):
+    for poly in shape:
         if len(poly) == 0:
             found.append((EMPTY_POLYGON, -1, -1))
-        for q, r in enumerate(poly):
+        for r in poly:
             r = np.asarray(r, dtype=np.float64).reshape(-1, 2)
             if len(r) == 0 or not np.array_equal(r[0], r[-1]):
                 found.append((NOT_CLOSED, rid, rid))
@@ -111,8 +111,6 @@ def problems(shape: Shape) -> list[tuple[str, int, int]]:
             elif len(np.unique(r, axis=0)) < 3:
                 found.append((TOO_FEW_DISTINCT, rid, rid))
             rings.append(_dedupe(close_ring(r)) if len(r) else r)
-            ring_poly.append(p)
-            ring_pos.append(q)
             rid += 1
     if found:
         return found

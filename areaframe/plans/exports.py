@@ -18,7 +18,6 @@ from areaframe.plans import affordability, boundaries, home_values
 from areaframe.session import run_dir, run_id
 from areaframe.sinks import geojson, geoparquet, shapefile
 from areaframe.sinks.text_files import read_data_lines, write_csv, write_lines
-from areaframe.stages import path_exists
 
 ATTRIBUTE_COLUMNS = [c for c in affordability.FINAL_COLUMNS if c != "geometry"]
 
@@ -150,6 +149,3 @@ def state_shapefile_archives(spark: SparkSession, tables_dir: str, root: str | N
     final = affordability.place_affordability(spark, tables_dir).select(*ATTRIBUTE_COLUMNS, "geometry")
     return write_state_archives(spark, final, output_dir(spark, tables_dir, "place_affordability_shapefiles", root))
 
-
-def published(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)
