@@ -1,7 +1,7 @@
 """Dissolving many polygons into one shape per group, as a tree of Spark aggregations.
 
 A single global union would end in one task holding every input.  Instead the
-inputs are unioned in stages: first per group and small grid cell (each
+inputs are unioned in stages: first per group and 0.25-degree grid cell (each
 feature goes to the cell holding its box's lower-left corner, so it is never
 cut), then per group and coarser cell, and finally per group.  Each stage's
 partial unions carry only their outer boundaries forward, so the last stage
@@ -19,7 +19,7 @@ from areaframe.functions.geo_arrow import GEOMETRY_DDL
 from areaframe.functions.geometry_columns import bounds
 from areaframe.operators.spatial import spread
 
-DEFAULT_LEVELS = (1.0, 8.0)  # cell edges, degrees, of the intermediate stages
+DEFAULT_LEVELS = (0.25, 2.0, 16.0)  # cell edges, degrees, of the intermediate stages
 
 
 def _union_group(keys: list[str]):
