@@ -31,6 +31,7 @@ SIMPLIFY_TOLERANCE = 0.001  # degrees
 MIN_AREA = 1e-12  # square degrees; smaller overlaps count as none
 CRUMB_AREA = 1e-15  # polygons smaller than this after an overlay are rounding debris
 TIE_RELATIVE = 1e-9  # overlaps this close to the largest tie with it
+WATER_CHUNK = 32  # water features erased per overlay step
 CRS_METADATA = {"crs": "EPSG:4326"}  # feature tables are in WGS84 longitude/latitude degrees
 
 DRIED_DDL = (
@@ -81,20 +82,21 @@ def _dry_group(places: pa.Table, pieces: pa.Table) -> pa.Table:
         for hid, g in zip(ids, geoms):
             by_feature.setdefault(int(hid), []).extend(planar.shape_rings(g))
         operands += [by_feature[h] for h in sorted(by_feature)]
-    arr = planar.Arrangement(operands)
-    if arr.empty:
-        before = after = 0.0
-        features = 0
-        dried = []
-    else:
-        before = arr.area(lambda p: p[:, 0])
-
-        def dry(p):
-            return p[:, 0] & ~p[:, 1:].any(axis=1) if p.shape[1] > 1 else p[:, 0]
-
-        after = max(arr.area(dry), 0.0)
-        features = int(np.count_nonzero(arr.areas(lambda p: p[:, :1] & p[:, 1:]) > MIN_AREA)) if len(operands) > 1 else 0
-        dried = _drop_crumbs(arr.shape(dry))
+    place_rings, water = operands[0], operands[1:]
+    before = planar.Arrangement([place_rings]).area(lambda p: p[:, 0]) if place_rings else 0.0
+    features = 0
+    current = planar.region([[r] for r in place_rings]) if place_rings else []
+    # erase water a bounded number of features at a time: P - (A u B) = (P - A) - B,
+    # so memory stays bounded however many lakes border the place
+    for start in range(0, len(water), WATER_CHUNK):
+        chunk = water[start : start + WATER_CHUNK]
+        arr = planar.Arrangement([place_rings, planar.shape_rings(current)] + chunk)
+        if arr.empty:
+            break
+        features += int(np.count_nonzero(arr.areas(lambda p: p[:, :1] & p[:, 2:]) > MIN_AREA))
+        current = arr.shape(lambda p: p[:, 1] & ~p[:, 2:].any(axis=1))
+    dried = _drop_crumbs(current)
+    after = planar.ring_formula_area(dried) if dried else 0.0
     cleaned = clean_shape(dried)
     row = {
         "place_2020_id": places.column("GEOID").to_pylist()[:1],
@@ -102,7 +104,7 @@ def _dry_group(places: pa.Table, pieces: pa.Table) -> pa.Table:
         "state": places.column("STUSPS").to_pylist()[:1],
         "STATEFP": places.column("STATEFP").to_pylist()[:1],
         "area_before": [before],
-        "area_after": [after if dried else 0.0],
+        "area_after": [after],
         "water_features": [features],
         "fully_erased": [not dried],
     }

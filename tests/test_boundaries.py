@@ -104,3 +104,21 @@ def test_region_equals_ring_area_for_valid_shapes(spark, tables):
     for r in geometry_jobs.feature_areas(spark, tables).collect():
         if r.layer == "place" and r.id in valid:
             assert abs(r.region_area - r.ring_area) <= 1e-9 * max(r.ring_area, 1e-12)
+
+
+def test_drying_many_lakes_in_chunks():
+    import pyarrow as pa
+
+    from areaframe.functions import geo_arrow
+
+    # a made-up square place holding 100 small lakes, more than one erase chunk
+    place = [[np.array([[0, 0], [10, 0], [10, 10], [0, 10], [0, 0]], float)]]
+    lakes = [[[np.array([[i + 0.2, j + 0.2], [i + 0.6, j + 0.2], [i + 0.6, j + 0.6], [i + 0.2, j + 0.6], [i + 0.2, j + 0.2]], float)]]
+             for i in range(10) for j in range(10)]
+    places = pa.table({"GEOID": ["1"], "NAMELSAD": ["x"], "STUSPS": ["S"], "STATEFP": ["01"], "geometry": geo_arrow.encode([place])})
+    pieces = pa.table({"GEOID": ["1"] * 100, "hydro_id": list(range(100)), "geometry": geo_arrow.encode(lakes)})
+    out = boundaries._dry_group(places, pieces).to_pylist()[0]
+    assert abs(out["area_before"] - 100) < 1e-9 and abs(out["area_after"] - 84) < 1e-9
+    assert out["water_features"] == 100 and not out["fully_erased"]
+    shape = _shape(out["geometry"])
+    assert V.is_valid(shape) and sum(len(p) - 1 for p in shape) == 100
