@@ -592,9 +592,19 @@ def difference(shape: Shape, others: Sequence[Shape]) -> tuple[Shape, float]:
     return arr.shape(keep), arr.area(keep)
 
 
+UNION_CHUNK = 32  # shapes merged per overlay step
+
+
 def union(shapes: Sequence[Shape]) -> Shape:
-    arr = Arrangement([shape_rings(s) for s in shapes])
-    return arr.shape(lambda p: p.any(axis=1))
+    """Union of many shapes, folded a bounded number at a time (union is associative),
+    so memory does not grow with the number of shapes."""
+    shapes = [s for s in shapes if s]
+    merged: Shape = []
+    for start in range(0, len(shapes), UNION_CHUNK):
+        batch = ([merged] if merged else []) + list(shapes[start : start + UNION_CHUNK])
+        arr = Arrangement([shape_rings(s) for s in batch])
+        merged = [] if arr.empty else arr.shape(lambda p: p.any(axis=1))
+    return merged
 
 
 def intersection_areas(shape: Shape, others: Sequence[Shape]) -> np.ndarray:

@@ -176,3 +176,13 @@ def test_slab_index_gives_the_same_parities(shapes):
         assert slab.empty
         return
     assert np.array_equal(dense.plus, slab.plus)
+
+
+def test_union_of_many_shapes_folds_in_chunks():
+    squares = [box(i, j, i + 1.5, j + 1.5) for i in range(0, 20, 2) for j in range(0, 20, 2)]
+    u = P.union(squares)
+    # 100 overlapping-free 1.5 squares in a 2-grid: each 2.25, no overlaps
+    assert abs(P.ring_formula_area(u) - 225) < 1e-9 and len(u) == 100 and V.is_valid(u)
+    chain = [box(i, 0, i + 2, 1) for i in range(70)]
+    c = P.union(chain)
+    assert len(c) == 1 and abs(P.ring_formula_area(c) - 71) < 1e-9
