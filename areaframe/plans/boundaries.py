@@ -85,14 +85,21 @@ def _dry_group(places: pa.Table, pieces: pa.Table) -> pa.Table:
     place_rings, water = operands[0], operands[1:]
     before = planar.Arrangement([place_rings]).area(lambda p: p[:, 0]) if place_rings else 0.0
     features = 0
-    current = planar.region([[r] for r in place_rings]) if place_rings else []
+    if not water:
+        current = planar.region([[r] for r in place_rings]) if place_rings else []
     # erase water a bounded number of features at a time: P - (A u B) = (P - A) - B,
     # so memory stays bounded however many lakes border the place
     for start in range(0, len(water), WATER_CHUNK):
         chunk = water[start : start + WATER_CHUNK]
+        if start == 0:
+            arr = planar.Arrangement([place_rings] + chunk)
+            if arr.empty:
+                current = []
+                break
+            features += int(np.count_nonzero(arr.areas(lambda p: p[:, :1] & p[:, 1:]) > MIN_AREA))
+            current = arr.shape(lambda p: p[:, 0] & ~p[:, 1:].any(axis=1))
+            continue
         arr = planar.Arrangement([place_rings, planar.shape_rings(current)] + chunk)
-        if arr.empty:
-            break
         features += int(np.count_nonzero(arr.areas(lambda p: p[:, :1] & p[:, 2:]) > MIN_AREA))
         current = arr.shape(lambda p: p[:, 1] & ~p[:, 2:].any(axis=1))
     dried = _drop_crumbs(current)

@@ -95,13 +95,16 @@ def _piece_remainder(metro: pa.Table, places: pa.Table) -> pa.Table:
         return schema.empty_table()
     rings = planar.shape_rings(geo_arrow.decode(metro.column("geometry"))[0])
     holes = [planar.shape_rings(g) for g in geo_arrow.decode(places.column("geometry"))] if places.num_rows else []
-    current = planar.region([[r] for r in rings]) if rings else []
+    current_rings = rings
+    current = None
     # subtract a bounded number of places at a time: M - (A u B) = (M - A) - B
-    for start in range(0, len(holes), boundaries.WATER_CHUNK):
-        if not current:
+    for start in range(0, max(len(holes), 1), boundaries.WATER_CHUNK):
+        if not current_rings:
+            current = []
             break
-        arr = planar.Arrangement([planar.shape_rings(current)] + holes[start : start + boundaries.WATER_CHUNK])
+        arr = planar.Arrangement([current_rings] + holes[start : start + boundaries.WATER_CHUNK])
         current = [] if arr.empty else arr.shape(lambda p: p[:, 0] & ~p[:, 1:].any(axis=1))
+        current_rings = planar.shape_rings(current)
     shape = [q for q in current if planar.ring_formula_area([q]) > boundaries.CRUMB_AREA]
     return pa.Table.from_arrays(
         [metro.column("cbsa_2020_id").combine_chunks()[:1], metro.column("cell").combine_chunks()[:1], geo_arrow.encode([shape])],
