@@ -12,6 +12,7 @@ against the worst and some random windows of clean ones.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -101,19 +102,21 @@ class ToxicityModel:
 
     def fit(self, texts: list[str], toxic: np.ndarray, rounds: int = 4) -> ToxicityModel:
         """Learn from whole documents and their labels; without documents of both kinds every score is the usual share."""
-        documents = [w for w in map(_words, texts)]
-        toxic = np.asarray(toxic, bool)[[bool(d) for d in documents]]
-        documents = [d for d in documents if d]
+        numbers: dict[str, int] = {}
+        coded = [np.array([numbers.setdefault(w, len(numbers)) for w in _words(t)], np.int32) for t in texts]
+        toxic = np.asarray(toxic, bool)[[len(d) > 0 for d in coded]]
+        coded = [d for d in coded if len(d)]
         self.usual = float(toxic.mean()) if len(toxic) else 0.0
         if not 0 < self.usual < 1:
             self.slope, self.offset = 0.0, (-20.0 if self.usual == 0 else 20.0)
             return self
-        numbers: dict[str, int] = {}
-        coded = [np.array([numbers.setdefault(w, len(numbers)) for w in d]) for d in documents]
-        bags = [subwords(w) for w in numbers]
-        starts = np.concatenate([[0], np.cumsum([len(b) for b in bags])])
-        grams = np.concatenate(bags)
-
+        counts, packed = np.zeros(len(numbers), np.int32), array("i")
+        for word, number in numbers.items():
+            before = len(packed)
+            packed.extend(subwords(word))
+            counts[number] = len(packed) - before
+        del numbers
+        starts, grams = np.concatenate([[0], np.cumsum(counts)]), np.frombuffer(packed, np.int32)
         self._start_from_counts(coded, toxic, grams, starts)
 
         def window(document: np.ndarray, at: int) -> np.ndarray:
