@@ -17,6 +17,7 @@ import os
 from collections.abc import Iterator
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
@@ -27,7 +28,7 @@ SPACE = "▁"
 #: From fine to coarse: what may hold all of a model's pieces without any crossing a border.
 UNITS = (rf"{SPACE}*[\p{{L}}\p{{M}}]+|{SPACE}*[^\p{{L}}\p{{M}}{SPACE}]+|{SPACE}+", rf"{SPACE}*[^{SPACE}]+|{SPACE}+", r"(?s:.+)")
 #: Units, and pairs of tokens, that a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 
 
 class PieceEncoder(dict):
@@ -151,7 +152,7 @@ def encode_texts(df: DataFrame, model_file: str, text: str = "text") -> DataFram
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = PieceEncoder(model)
         for texts in batches:
-            yield texts.map(encoder.encode, na_action=None)
+            yield pd.Series([np.array(encoder.encode(t), np.int32) for t in texts], dtype=object)
 
     return df.withColumn("ids", ids(F.col(text)))
 
@@ -170,7 +171,7 @@ def token_digests(df: DataFrame, model_file: str, keep: list[str], text: str = "
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder, names = PieceEncoder(model), None
+        encoder = PieceEncoder(model)
         names = [str(i) for i in range(len(encoder.spelled))]
         for texts in batches:
             rows = []
