@@ -83,10 +83,9 @@ def _dry_group(places: pa.Table, pieces: pa.Table) -> pa.Table:
             by_feature.setdefault(int(hid), []).extend(planar.shape_rings(g))
         operands += [by_feature[h] for h in sorted(by_feature)]
     place_rings, water = operands[0], operands[1:]
-    before = planar.Arrangement([place_rings]).area(lambda p: p[:, 0]) if place_rings else 0.0
-    features = 0
-    if not water:
-        current = planar.region([[r] for r in place_rings]) if place_rings else []
+    whole = planar.region([[r] for r in place_rings]) if place_rings else []
+    before = planar.ring_formula_area(whole)
+    features, current = 0, whole
     # erase water a bounded number of features at a time: P - (A u B) = (P - A) - B,
     # so memory stays bounded however many lakes border the place
     for start in range(0, len(water), WATER_CHUNK):
@@ -102,7 +101,8 @@ def _dry_group(places: pa.Table, pieces: pa.Table) -> pa.Table:
         arr = planar.Arrangement([place_rings, planar.shape_rings(current)] + chunk)
         features += int(np.count_nonzero(arr.areas(lambda p: p[:, :1] & p[:, 2:]) > MIN_AREA))
         current = arr.shape(lambda p: p[:, 1] & ~p[:, 2:].any(axis=1))
-    dried = _drop_crumbs(current)
+    # water that only comes near leaves the place, and so its area, exactly as it was
+    dried = _drop_crumbs(current if features else whole)
     after = planar.ring_formula_area(dried) if dried else 0.0
     cleaned = clean_shape(dried)
     row = {

@@ -11,7 +11,7 @@ from areaframe.functions.affordability import NO_DATA, class_color, class_rank,
 from areaframe.plans import affordability
 
 # Source credit printed as the last line of every tooltip.
-SOURCE_CREDIT = "Source: AEI, First American, US Census"
+SOURCE_CREDIT = "Home values: automated valuations and Census survey; incomes: Census survey"
 # Tooltip line prefixes, in display order.
 TOOLTIP_PREFIXES = [
     "Price to Income Ratio: ",

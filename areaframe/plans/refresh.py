@@ -9,6 +9,7 @@ rerunning recomputes the same stages and the same published files.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,10 +63,11 @@ def affordability_refresh(spark: SparkSession, tables_dir: str, **check_params)
 
 def _refresh(spark: SparkSession, tables_dir: str, **check_params) -> DataFrame:
     rebuild(spark, tables_dir)
+    thresholds = hashlib.sha1(repr(sorted(check_params.items())).encode()).hexdigest()[:8]
     results = stage(
         spark,
         tables_dir,
-        "refresh_checks",
+        f"refresh_checks_{thresholds}",
         lambda: checks.place_value_checks(spark, tables_dir)
         .withColumn("stage", F.lit("place_values"))
         .unionByName(checks.boundary_checks(spark, tables_dir).withColumn("stage", F.lit("boundaries")))

@@ -156,11 +156,6 @@ def state_distinct_blocks_approx(spark: SparkSession, tables_dir: str) -> DataFr
     ).select("state", "rows", F.least("blocks", "rows").alias("blocks"))
 
 
-def _distinct_rows(df: DataFrame) -> int:
-    """Distinct whole rows, with null equal to null and NaN equal to NaN (Spark's grouping semantics)."""
-    return df.distinct().count()
-
-
 def duplicate_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeated keys and repeated whole rows in the block file, crosswalk lines and place values."""
     bv = read_table(spark, tables_dir, "block_values")

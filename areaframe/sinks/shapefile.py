@@ -83,7 +83,9 @@ def _number_text(v, width: int) -> bytes:
     if v is None or (isinstance(v, float) and math.isnan(v)):
         return b" " * width
     text = repr(float(v)) if isinstance(v, float) else str(int(v))
-    return text.rjust(width).encode("ascii")[:width]
+    if len(text) > width:
+        raise ValueError(f"{text} is longer than the {width} characters of a number field")
+    return text.rjust(width).encode("ascii")
 
 
 def _dbf(columns, kinds, rows) -> bytes:
@@ -92,7 +94,9 @@ def _dbf(columns, kinds, rows) -> bytes:
     for i, kind in enumerate(kinds):
         if kind == "C":
             longest = max([len((r[i] or "").encode("utf-8")) for r in rows] + [1])
-            widths.append(min(254, longest))
+            if longest > 254:
+                raise ValueError(f"field {columns[i][1]} holds a text of {longest} bytes; shapefiles hold 254 at most")
+            widths.append(longest)
         else:
             widths.append(24)
     header_len = 32 + 32 * len(columns) + 1
@@ -107,7 +111,7 @@ def _dbf(columns, kinds, rows) -> bytes:
         out.write(b" ")
         for v, kind, width in zip(r, kinds, widths):
             if kind == "C":
-                raw = (v or "").encode("utf-8")[:width]
+                raw = (v or "").encode("utf-8")
                 out.write(raw + b" " * (width - len(raw)))
             else:
                 out.write(_number_text(v, width))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from areaframe.session import run_dir, run_id
 
-_DONE: dict[tuple[str, str, str], str] = {}
+_DONE: dict[tuple[str, str, str], tuple[str, str]] = {}
 _RESUME = {"on": False}
 _CODE_DIGEST: list[str] = []
 
@@ -149,34 +149,35 @@ def write_atomically(spark: SparkSession, final_path: str, write: Callable[[str]
 
 
 def stage(spark: SparkSession, tables_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Build, store and read back the stage ``name`` for the inputs in ``tables_dir``."""
+    """Build, store and read back the stage ``name`` for the inputs in ``tables_dir``.
+
+    A stored stage is used again only while the input files are those it was built from.
+    """
     key = (spark.sparkContext.applicationId, tables_dir, name)
-    path = _DONE.get(key)
-    if path is None and _RESUME["on"]:
-        path = _stored_stage(spark, tables_dir, name)
-        if path is not None:
-            _DONE[key] = path
+    inputs = input_fingerprint(spark, tables_dir)
+    path, built_from = _DONE.get(key, (None, None))
+    if built_from != inputs:
+        path = _stored_stage(spark, tables_dir, name, inputs) if _RESUME["on"] else None
     if path is None or not path_exists(spark, path):
-        path = f"{run_dir(spark, tables_dir)}/stages/{run_id(spark)}/{name}"
+        path = f"{run_dir(spark, tables_dir)}/stages/{run_id(spark)}/{name}-{inputs[:12]}"
         df = build()
         try:
             write_atomically(spark, path, lambda tmp: df.write.mode("overwrite").parquet(tmp))
         finally:
             release_temporaries()
-        _write_text(spark, f"{path}.fingerprint", input_fingerprint(spark, tables_dir))
-        _DONE[key] = path
+        _write_text(spark, f"{path}.fingerprint", inputs)
+    _DONE[key] = (path, inputs)
     return spark.read.parquet(path)
 
 
-def _stored_stage(spark: SparkSession, tables_dir: str, name: str) -> str | None:
+def _stored_stage(spark: SparkSession, tables_dir: str, name: str, want: str) -> str | None:
     """A complete stage ``name`` from any run whose fingerprint matches the current inputs and code."""
     fs, root = _fs(spark, f"{run_dir(spark, tables_dir)}/stages")
     if not fs.exists(root):
         return None
-    want = input_fingerprint(spark, tables_dir)
     runs = sorted((st.getModificationTime(), st.getPath().toString()) for st in fs.listStatus(root) if st.isDirectory())
     for _, run in reversed(runs):
-        candidate = f"{run}/{name}"
+        candidate = f"{run}/{name}-{want[:12]}"
         if _read_text(spark, f"{candidate}.fingerprint") == want and path_exists(spark, candidate):
             return candidate
     return None

@@ -69,6 +69,6 @@ def test_tooltip_escapes_names_and_prints_missing_as_na(spark):
     assert out.tooltip == (
         "Price to Income Ratio: 3<br>Home Value (2023 Place Median): NA<br>"
         "Household Income (CBSA, 2022 Median): $50,000<br>Place:A &amp; B &lt;town&gt;<br>"
-        "CBSA: Metro, AL <br>Source: AEI, First American, US Census"
+        "CBSA: Metro, AL <br>Home values: automated valuations and Census survey; incomes: Census survey"
     )
     assert out.class_rank == 2 and out.color == "#a6d96a" and out.place_home_value_census_2022_usd is None

@@ -13,3 +13,11 @@ def test_refresh_reports_all_checks_and_reruns_identically(spark, small_dir):
     assert len(first) == 20
     # the national thresholds cannot pass on the smallest tables, so nothing is published
     assert all(r[5] is False for r in first)
+
+
+def test_other_thresholds_are_checked_anew(spark, small_dir):
+    def expected(**thresholds):
+        rows = refresh.affordability_refresh(spark, small_dir, **thresholds).where("stage = 'final'").collect()
+        return {r["check"]: r["expected"] for r in rows}
+
+    assert expected(min_rows=0) != expected()
