@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from areaframe.functions.planar import TOUCH, Shape, candidate_pairs, close_ring, point_in_rings, region
+from areaframe.functions.planar import TOUCH, Shape, candidate_pairs, close_ring, region
 
 # problem kinds, in the order they are reported
 NOT_CLOSED = "ring not closed"
@@ -94,6 +94,39 @@ def _contacts(rings: list[np.ndarray]):
     return out
 
 
+def _piece_middles(ring: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """Middles of a ring's edges, each edge first cut where a corner of ``others`` lies on it.
+
+    Rings that do not cross inside edges can still change sides where corners meet, so each
+    piece lies wholly on one side of the others.
+    """
+    a, b = ring[:-1], ring[1:]
+    corners = np.vstack([o[:-1] for o in others])
+    corners = corners[((corners >= ring.min(0) - TOUCH) & (corners <= ring.max(0) + TOUCH)).all(1)]
+    middles = [(a + b) / 2]
+    if len(corners):
+        on = _on_segment(corners[:, None, 0], corners[:, None, 1], a[:, 0], a[:, 1], b[:, 0], b[:, 1])
+        for edge in np.flatnonzero(on.any(0)):
+            cuts = np.vstack([a[edge], corners[on[:, edge]], b[edge]])
+            cuts = cuts[np.argsort(np.hypot(*(cuts - a[edge]).T))]
+            cuts = cuts[np.hypot(*np.diff(cuts, axis=0, prepend=np.inf).T) > TOUCH]
+            middles[0][edge] = (cuts[0] + cuts[1]) / 2 if len(cuts) > 1 else middles[0][edge]
+            middles.append((cuts[1:-1] + cuts[2:]) / 2)
+    return np.vstack(middles)
+
+
+def _inside(points: np.ndarray, ring: np.ndarray) -> np.ndarray:
+    """Even-odd test of many points against one ring."""
+    x0, y0, x1, y1 = *ring[:-1].T, *ring[1:].T
+    rise = np.where(y1 == y0, 1.0, y1 - y0)
+    out = np.zeros(len(points), bool)
+    for start in range(0, len(points), 1000):
+        px, py = points[start : start + 1000, :1], points[start : start + 1000, 1:]
+        hit = ((y0 > py) != (y1 > py)) & (px < x0 + (py - y0) * (x1 - x0) / rise)
+        out[start : start + 1000] = hit.sum(1) % 2 == 1
+    return out
+
+
 def problems(shape: Shape) -> list[tuple[str, int, int]]:
     """Every problem found, as (kind, ring id, other ring id); ring ids count rings in order."""
     found: list[tuple[str, int, int]] = []
@@ -122,29 +155,32 @@ def problems(shape: Shape) -> list[tuple[str, int, int]]:
     for poly in shape:
         polys.append(list(range(start, start + len(poly))))
         start += len(poly)
-    mids = [((r[0, 0] + r[1, 0]) / 2, (r[0, 1] + r[1, 1]) / 2) for r in rings]
+    boxes = [(r[:, 0].min(), r[:, 1].min(), r[:, 0].max(), r[:, 1].max()) for r in rings]
+
+    def apart(a: int, b: int) -> bool:
+        one, other = boxes[a], boxes[b]
+        return one[2] < other[0] or other[2] < one[0] or one[3] < other[1] or other[3] < one[1]
+
     for ids in polys:
         shell, holes = ids[0], ids[1:]
         for h in holes:
-            if not point_in_rings(*mids[h], [rings[shell]]):
+            if apart(h, shell) or not _inside(_piece_middles(rings[h], [rings[shell]]), rings[shell]).all():
                 found.append((HOLE_OUTSIDE, h, shell))
             for g in holes:
-                if g != h and point_in_rings(*mids[h], [rings[g]]):
+                if g != h and not apart(g, h) and _inside(_piece_middles(rings[h], [rings[g]]), rings[g]).any():
                     found.append((NESTED_HOLES, h, g))
     if found:
         return found
-    boxes = [(r[:, 0].min(), r[:, 1].min(), r[:, 0].max(), r[:, 1].max()) for r in rings]
     for a, ida in enumerate(polys):
         for b, idb in enumerate(polys):
-            if a == b:
-                continue
-            sa, sb = ida[0], idb[0]
-            ba, bb = boxes[sa], boxes[sb]
-            if ba[2] < bb[0] or bb[2] < ba[0] or ba[3] < bb[1] or bb[3] < ba[1]:
+            if a == b or apart(ida[0], idb[0]):
                 continue
-            px, py = mids[sa]
-            if point_in_rings(px, py, [rings[sb]]) and not any(point_in_rings(px, py, [rings[h]]) for h in idb[1:]):
-                found.append((POLYGONS_OVERLAP, sa, sb))
+            middles = _piece_middles(rings[ida[0]], [rings[i] for i in idb])
+            covered = _inside(middles, rings[idb[0]])
+            for hole in idb[1:]:
+                covered &= ~_inside(middles, rings[hole])
+            if covered.any():
+                found.append((POLYGONS_OVERLAP, ida[0], idb[0]))
     return found
 
 

@@ -36,7 +36,7 @@ def test_drying_matches_brute_force(spark, tables):
         r = got[p.GEOID]
         assert abs(r.area_before - P.region_area(shape)) <= 1e-9 * r.area_before + 1e-15
         assert abs(r.area_after - after) <= 1e-9 * max(after, 1e-9) + 1e-13
-        assert r.area_after <= r.area_before + 1e-15
+        assert r.area_after <= r.area_before
         assert r.fully_erased == (after <= 1e-15)
 
 
