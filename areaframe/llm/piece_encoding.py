@@ -29,6 +29,8 @@ SPACE = "▁"
 UNITS = (rf"{SPACE}*[\p{{L}}\p{{M}}]+|{SPACE}*[^\p{{L}}\p{{M}}{SPACE}]+|{SPACE}+", rf"{SPACE}*[^{SPACE}]+|{SPACE}+", r"(?s:.+)")
 #: Units, and pairs of tokens, that a worker remembers.
 REMEMBERED = 150_000
+#: Texts whose ids are handed on together; fewer than Spark sends at once, as ids take more room than texts.
+AT_ONCE = 500
 
 
 class PieceEncoder(dict):
@@ -152,7 +154,8 @@ def encode_texts(df: DataFrame, model_file: str, text: str = "text") -> DataFram
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = PieceEncoder(model)
         for texts in batches:
-            yield pd.Series([np.array(encoder.encode(t), np.int32) for t in texts], dtype=object)
+            for start in range(0, len(texts), AT_ONCE):
+                yield pd.Series([np.array(encoder.encode(t), np.int32) for t in texts.iloc[start : start + AT_ONCE]], dtype=object)
 
     return df.withColumn("ids", ids(F.col(text)))
 

@@ -26,7 +26,7 @@ WINDOW = 3
 BUCKETS = 1 << 16
 DIMENSIONS = 8
 #: Words whose scores a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 def subwords(word: str) -> list[int]:
