@@ -18,6 +18,7 @@ from areaframe.plans import affordability, boundaries, home_values
 from areaframe.session import run_dir, run_id
 from areaframe.sinks import geojson, geoparquet, shapefile
 from areaframe.sinks.text_files import read_data_lines, write_csv, write_lines
+from areaframe.stages import full_path, replace_path
 
 ATTRIBUTE_COLUMNS = [c for c in affordability.FINAL_COLUMNS if c != "geometry"]
 
@@ -101,7 +102,7 @@ def write_state_archives(spark: SparkSession, df: DataFrame, path: str, state_co
     cols = [c for c in df.columns if c != "geometry"]
     fields = shapefile.short_field_names(cols)
     kinds = _spark_kinds(df, cols)
-    tmp_dir = f"{path}.tmp-{uuid.uuid4().hex}"
+    tmp_dir = full_path(spark, f"{path}.tmp-{uuid.uuid4().hex}")
     manifest_schema = pa.schema(
         [
             ("state", pa.string()),
@@ -135,8 +136,6 @@ def write_state_archives(spark: SparkSession, df: DataFrame, path: str, state_co
         one_state, "state string, file string, features bigint, field_names array<struct<column:string,field:string>>"
     )
     rows = manifest.collect()
-    from areaframe.stages import replace_path
-
     replace_path(spark, tmp_dir, path)
     return spark.createDataFrame(
         [(r["state"], f"{path}/{r['file']}", r["features"], [(m["column"], m["field"]) for m in r["field_names"]]) for r in rows],

@@ -30,6 +30,18 @@ def metro_incomes(responses: DataFrame) -> DataFrame:
     return survey_estimates(responses, INCOME_TABLE, 5, "cbsa_2020_id", "cbsa_income_2022")
 
 
+def metro_income_margins(responses: DataFrame) -> DataFrame:
+    """Margin of error of each metro's income, from the response that gives the income.
+
+    Negative numbers are codes for missing margins; of several margins the largest counts.
+    """
+    rows = data_rows(latest_per_geography(responses.where(F.col("table_id") == INCOME_TABLE), ["ucgid"]))
+    margin = whole_number(field(F.col("row"), F.col("header"), f"{INCOME_TABLE.lower()}_001m"))
+    return rows.groupBy(id_suffix(field(F.col("row"), F.col("header"), "geo_id"), 5).alias("cbsa_2020_id")).agg(
+        F.max(F.when(margin >= 0, margin)).alias("income_margin")
+    )
+
+
 def place_survey_estimates(responses: DataFrame) -> DataFrame:
     return survey_estimates(responses, HOME_VALUE_TABLE, 7, "place_2020_id", "place_home_value_census_2022")
 

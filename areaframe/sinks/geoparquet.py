@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areaframe.functions import geo_arrow, wkb
-from areaframe.stages import replace_path
+from areaframe.stages import full_path, replace_path
 
 GEO_METADATA = {
     "version": "1.0.0",
@@ -41,14 +41,18 @@ def wkb_column(geoms) -> pa.Array:
 
 
 def _filesystem(path: str):
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), path
+    """The file system of a full path and the path within it; Spark's forms file:/ and s3a:// included."""
+    scheme, colon, rest = path.partition(":")
+    if not colon or "/" in scheme:
+        return pafs.LocalFileSystem(), path
+    if scheme == "file":
+        return pafs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return pafs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else path)
 
 
 def write_geoparquet(spark: SparkSession, df: DataFrame, path: str, geom: str = "geometry") -> str:
     """Write ``df`` as a folder of GeoParquet files; returns ``path``."""
-    tmp_dir = f"{path}.tmp-{uuid.uuid4().hex}"
+    tmp_dir = full_path(spark, f"{path}.tmp-{uuid.uuid4().hex}")
     attrs = [c for c in df.columns if c != geom]
 
     def run(batches):

@@ -1,9 +1,8 @@
 """Header CSV files read by column name, ids kept as text.
 
-Every field is read as text first, so ids keep their leading zeros, then the
-chosen columns are picked by header name and converted with ``try_cast``.
-An explicit schema would bind columns by position, so it is not used to pick
-columns.
+Spark binds the columns of all files by the header of the first. Files of one set may order their
+columns differently, so records are read as plain fields here, and each file's own header says
+which field is which. Quoted fields may hold line breaks, so one task reads a file.
 """
 
 from __future__ import annotations
@@ -12,19 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_csv_typed(spark: SparkSession, path: str, columns: dict[str, str], encoding: str = "UTF-8") -> DataFrame:
-    """Columns named in ``columns`` (name -> Spark type), empty fields as null."""
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("encoding", encoding)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .csv(path)
-    )
-    missing = [c for c in columns if c not in raw.columns]
+def read_csv_typed(spark: SparkSession, path: str, columns: dict[str, str], encoding: str = "UTF-8", line_end: str = "\n") -> DataFrame:
+    """Columns named in ``columns`` (name -> Spark type), empty fields as null.
+
+    All files hold the same columns, in any order. A file without a header fails the read.
+    """
+    options = {"encoding": encoding, "escape": '"', "multiLine": True, "lineSep": line_end}
+    names = spark.read.options(**options, header=True).csv(path).columns
+    missing = [c for c in columns if c not in names]
     if missing:
         raise ValueError(f"columns not in the files' header: {missing}")
-    return raw.select(
-        *[(F.col(c) if t == "string" else F.col(c).try_cast(t)).alias(c) for c, t in columns.items()]
-    )
+    slots = [f"field_{i}" for i in range(len(names))]
+    records = spark.read.options(**options).schema(", ".join(f"{s} string" for s in slots)).csv(path)
+    records = records.select(F.col("_metadata.file_path").alias("file"), F.array(*slots).alias("fields"))
+    is_header = F.lit(True)
+    for name in columns:
+        is_header &= F.array_position("fields", F.lit(name)) > 0
+    headers = records.where(is_header).groupBy("file").agg(F.first("fields").alias("header"))
+    no_header = F.raise_error(F.concat(F.lit("no header with the wanted columns in "), F.col("file"))).cast("array<string>")
+    data = records.where(~is_header).join(headers, "file", "left").withColumn("header", F.coalesce("header", no_header))
+
+    def value(name: str, kind: str):
+        text = F.nullif(F.try_element_at("fields", F.array_position("header", F.lit(name)).cast("int")), F.lit(""))
+        return (text if kind == "string" else text.try_cast(kind)).alias(name)
+
+    return data.select(*[value(name, kind) for name, kind in columns.items()])

@@ -44,9 +44,19 @@ def wkb_from_geometry(df: DataFrame, id_col: str, multi: bool | None = None) ->
     return df.select(id_col, "geometry").mapInArrow(run, f"{id_col} string, wkb binary")
 
 
-def read_geoparquet(spark, path: str, id_col: str) -> DataFrame:
-    """A GeoParquet folder back as a feature table: attributes as stored, WKB decoded to geometry."""
+def read_geoparquet(spark, path: str) -> DataFrame:
+    """A GeoParquet folder back as a feature table: attributes as stored, WKB decoded to geometry.
+
+    Attributes travel with their geometry, so features that share an id each come back once.
+    """
     stored = spark.read.parquet(path)
-    attrs = [c for c in stored.columns if c != "geometry"]
-    decoded = geometry_from_wkb(stored.select(id_col, F.col("geometry").alias("wkb")), id_col)
-    return stored.select(*attrs).join(decoded.select(id_col, "geometry"), id_col)
+
+    def run(batches):
+        for b in batches:
+            at = b.schema.get_field_index("geometry")
+            shapes = [wkb.decode(x) if x is not None else [] for x in b.column(at).to_pylist()]
+            columns = [geo_arrow.encode(shapes) if i == at else c for i, c in enumerate(b.columns)]
+            yield pa.RecordBatch.from_arrays(columns, names=b.schema.names)
+
+    ddl = ", ".join(f"`{name}` {GEOMETRY_DDL if name == 'geometry' else kind}" for name, kind in stored.dtypes)
+    return stored.mapInArrow(run, ddl).withMetadata("geometry", CRS_METADATA)

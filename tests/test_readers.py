@@ -21,13 +21,29 @@ def test_typed_csv_keeps_leading_zeros_and_picks_by_name(spark, scratch):
         read_csv_typed(spark, f"{scratch}/a.csv", {"missing": "string"})
 
 
+def test_each_file_names_its_own_columns(spark, scratch):
+    # made-up names with everything that quoting has to protect
+    name = 'A "b", c\r\nd\n e '
+    quoted = '"' + name.replace('"', '""') + '"'
+    with open(f"{scratch}/a.csv", "w", encoding="utf-8", newline="") as f:
+        f.write(f'"id","name","v"\n"01",{quoted},1.5\n"02","",\n')
+    with open(f"{scratch}/b.csv", "w", encoding="utf-8", newline="") as f:
+        f.write("v,name,id\n2.5, ñ ,03\n,,\n")
+    rows = read_csv_typed(spark, scratch, {"id": "string", "name": "string", "v": "double"}).collect()
+    assert sorted(map(tuple, rows), key=str) == [("01", name, 1.5), ("02", None, None), ("03", " ñ ", 2.5), (None, None, None)]
+    with open(f"{scratch}/c.csv", "w", encoding="utf-8") as f:
+        f.write("1,2,3\n")
+    with pytest.raises(Exception, match="no header"):
+        read_csv_typed(spark, scratch, {"id": "string", "v": "double"}).collect()
+
+
 def test_geoparquet_read_back(spark, scratch):
-    rows = [("a", "A", [[[{"x": 0.0, "y": 0.0}, {"x": 1.0, "y": 0.0}, {"x": 1.0, "y": 1.0}, {"x": 0.0, "y": 0.0}]]]), ("b", "B", [])]
+    ring = [{"x": 0.0, "y": 0.0}, {"x": 1.0, "y": 0.0}, {"x": 1.0, "y": 1.0}, {"x": 0.0, "y": 0.0}]
+    rows = [("a", "A", [[ring]]), ("b", "B", []), ("a", None, [[ring], [ring[::-1]]])]
     df = spark.createDataFrame(rows, f"id string, name string, geometry {GEOM}")
-    path = geoparquet.write_geoparquet(spark, df, f"{scratch}/gp")
-    back = {r.id: r for r in read_geoparquet(spark, path, "id").collect()}
-    pts = [(p.x, p.y) for p in back["a"].geometry[0][0]]
-    assert back["a"].name == "A" and pts == [(p["x"], p["y"]) for p in rows[0][2][0][0]] and back["b"].geometry == []
+    for form in (f"{scratch}/plain", f"file:{scratch}/short", f"file://{scratch}/long"):
+        back = read_geoparquet(spark, geoparquet.write_geoparquet(spark, df, form))
+        assert back.count() == 3 and df.exceptAll(back).isEmpty()
 
 
 def test_reprojection_systems(spark):
