@@ -2,13 +2,11 @@
 
 ``exact_medians`` gives the exact, unweighted median of each measure per
 group, skipping nulls, with the mean of the two middle values for an even
-count.  It never buffers a group in memory: rows are first reduced to
-(group, measure, value) counts, which combines repeated values on the map
-side, then a running count ordered by value finds the one or two middle
-ranks.  Groups with more distinct values than a threshold (a place holding a
-third of all blocks, say) are not sorted in one task: their values are cut
-into buckets at sketch quantiles, bucket totals are summed in parallel, and
-only the buckets holding the middle ranks are sorted.
+count.  Rows are first reduced to (group, measure, value) counts, which
+combines repeated values on the map side.  The counts are dealt into ranges of
+group and value, so a place holding a third of all blocks spreads over many
+tasks; a small table of totals says how many values of its group come before
+a range, and a running count within the range finds the middle ranks.
 
 ``approx_medians`` uses Spark's mergeable quantile sketch instead, for block
 files so large that the exact sort is too slow; its rank error is bounded by
@@ -20,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from areaframe.stages import temporary
+from areaframe.stages import settled
 
 
 def _long_form(df: DataFrame, keys: list[str], measures: dict[str, Column | str]) -> DataFrame:
@@ -36,107 +34,40 @@ def value_counts(df: DataFrame, keys: list[str], measures: dict[str, Column | st
     return _long_form(df, keys, measures).groupBy(*keys, "m", "v").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def exact_medians(df: DataFrame, keys: list[str], measures: dict[str, Column | str], **options) -> DataFrame:
+def exact_medians(df: DataFrame, keys: list[str], measures: dict[str, Column | str]) -> DataFrame:
     """One row per distinct ``keys`` with the exact median of every measure.
 
-    A group whose measure has no non-null value gets null for it.  The value
-    counts are kept (memory, then disk) while the enclosing stage is built,
-    because the hot-group check and the ranking both read them.
+    A group whose measure has no non-null value gets null for it.
     """
-    counts = temporary(value_counts(df, keys, measures))
-    return medians_from_counts(counts, keys, list(measures), **options)
+    return medians_from_counts(value_counts(df, keys, measures), keys, list(measures))
 
 
-HOT_GROUP_VALUES = 1_000_000  # distinct values above which a group's median is found in value buckets
-BUCKETS = 64
-
-
-def _covering(n: Column, upto: Column, here: Column, v: Column) -> tuple[Column, Column]:
-    lo_rank = F.floor((n + 1) / 2)
-    hi_rank = F.floor(n / 2) + 1
-    before = upto - here
-    return (
-        v.isNotNull() & (before < lo_rank) & (lo_rank <= upto),
-        v.isNotNull() & (before < hi_rank) & (hi_rank <= upto),
+def medians_from_counts(counts: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    """Exact medians from (keys, m, v, cnt) rows as built by :func:`value_counts`."""
+    known = F.when(F.col("v").isNotNull(), F.col("cnt")).otherwise(0)
+    # a struct of keys matches itself in joins even where a key is null
+    rows = settled(
+        counts.select(F.struct(*keys, "m").alias("group"), "v", known.alias("here"))
+        .repartitionByRange("group", "v")
+        .withColumn("range", F.spark_partition_id())
     )
-
-
-def _middle_by_sort(counts: DataFrame, gk: list[str]) -> DataFrame:
-    """Middle values of groups small enough to sort in one task."""
-    nonnull = F.when(F.col("v").isNotNull(), F.col("cnt")).otherwise(F.lit(0))
-    by_value = Window.partitionBy(*gk).orderBy(F.col("v").asc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    before = Window.partitionBy("group").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = rows.groupBy("group", "range").agg(F.sum("here").alias("total")).select(
+        "group",
+        "range",
+        F.coalesce(F.sum("total").over(before), F.lit(0)).alias("earlier"),
+        F.sum("total").over(Window.partitionBy("group")).alias("n"),
     )
-    ranked = counts.select(
-        *gk,
-        "v",
-        F.sum(nonnull).over(by_value).alias("upto"),
-        nonnull.alias("here"),
-        F.sum(nonnull).over(Window.partitionBy(*gk)).alias("n"),
-    )
-    lo, hi = _covering(F.col("n"), F.col("upto"), F.col("here"), F.col("v"))
-    return ranked.where(lo | hi | F.col("v").isNull() | (F.col("n") == 0)).select(
-        *gk, F.when(lo, F.col("v")).alias("lo"), F.when(hi, F.col("v")).alias("hi")
-    )
-
+    within = Window.partitionBy("group", "range").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = rows.withColumn("within", F.sum("here").over(within)).join(ranges, ["group", "range"])
+    upto, n = F.col("earlier") + F.col("within"), F.col("n")
 
-def _middle_by_buckets(counts: DataFrame, hot: DataFrame, gk: list[str], buckets: int) -> DataFrame:
-    """Middle values of hot groups without sorting a whole group in one task.
+    def value_at(rank: Column, measure: str) -> Column:
+        holds = F.col("v").isNotNull() & (upto - F.col("here") < rank) & (rank <= upto)
+        return F.max(F.when(holds & (F.col("group.m") == measure), F.col("v")))
 
-    Bucket edges come from a mergeable quantile sketch of each hot group's
-    distinct values, bucket totals are summed in parallel, and only the one
-    or two buckets holding the middle ranks are sorted.  ``hot`` holds at
-    most (distinct values / threshold) rows, so broadcasting it and the
-    per-bucket tables derived from it is bounded.
-    """
-    qs = [i / buckets for i in range(1, buckets)]
-    rows = counts.join(F.broadcast(hot.select(*gk)), gk).where(F.col("v").isNotNull())
-    edges = rows.groupBy(*gk).agg(F.percentile_approx("v", qs, 1000).alias("edges"))
-    placed = rows.join(F.broadcast(edges), gk).withColumn(
-        "b", F.size(F.filter("edges", lambda e: e < F.col("v")))
-    )
-    totals = placed.groupBy(*gk, "b").agg(F.sum("cnt").alias("t"))
-    upto = F.sum("t").over(Window.partitionBy(*gk).orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cum = totals.join(F.broadcast(hot), gk).withColumn("upto", upto)
-    lo_b, hi_b = _covering(F.col("n"), F.col("upto"), F.col("t"), F.lit(0))
-    target = cum.where(lo_b | hi_b).select(*gk, "b", "n", (F.col("upto") - F.col("t")).alias("offset"))
-    chosen = placed.join(F.broadcast(target), [*gk, "b"])
-    within = Window.partitionBy(*gk, "b").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = chosen.withColumn("upto", F.col("offset") + F.sum("cnt").over(within))
-    lo, hi = _covering(F.col("n"), F.col("upto"), F.col("cnt"), F.col("v"))
-    return ranked.where(lo | hi).select(*gk, F.when(lo, F.col("v")).alias("lo"), F.when(hi, F.col("v")).alias("hi"))
-
-
-def medians_from_counts(
-    counts: DataFrame,
-    keys: list[str],
-    measures: list[str],
-    hot_threshold: int = HOT_GROUP_VALUES,
-    buckets: int = BUCKETS,
-) -> DataFrame:
-    """Exact medians from (keys, m, v, cnt) rows as built by :func:`value_counts`.
-
-    Groups with at most ``hot_threshold`` distinct values are ranked by one
-    sort each; larger ones go through value buckets so their work is split.
-    """
-    gk = [*keys, "m"]
-    sizes = counts.groupBy(*gk).agg(
-        F.count(F.lit(1)).alias("values"),
-        F.sum(F.when(F.col("v").isNotNull(), F.col("cnt")).otherwise(F.lit(0))).alias("n"),
-    )
-    hot = sizes.where(F.col("values") > hot_threshold).select(*gk, "n")
-    if hot.limit(1).count() == 0:
-        # no hot group: every group is ranked by one sort, without the bucket branch
-        middle = _middle_by_sort(counts, gk)
-    else:
-        cold = counts.join(F.broadcast(hot.select(*gk)), gk, "left_anti")
-        middle = _middle_by_sort(cold, gk).unionByName(_middle_by_buckets(counts, hot, gk, buckets))
-    aggs = []
-    for name in measures:
-        lo = F.max(F.when(F.col("m") == name, F.col("lo")))
-        hi = F.max(F.when(F.col("m") == name, F.col("hi")))
-        aggs.append(((lo + hi) / F.lit(2.0)).alias(name))
-    return middle.groupBy(*keys).agg(*aggs)
+    middles = [((value_at(F.floor((n + 1) / 2), m) + value_at(F.floor(n / 2) + 1, m)) / 2).alias(m) for m in measures]
+    return ranked.groupBy(*[F.col(f"group.{k}").alias(k) for k in keys]).agg(*middles)
 
 
 def approx_medians(
@@ -152,4 +83,3 @@ def approx_medians(
         for name, c in measures.items()
     ]
     return df.groupBy(*keys).agg(*aggs)
-

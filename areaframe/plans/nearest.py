@@ -14,6 +14,7 @@ from areaframe.functions.affordability import CLASS_LABELS
 from areaframe.functions.geometry_columns import bounds
 from areaframe.plans import affordability
 from areaframe.sources.tables import read_table
+from areaframe.stages import settled
 
 EARTH_RADIUS_KM = 6371.0088
 #: Edges of the cubes, in km; the last exceeds the diameter of the earth, so it holds every pair.
@@ -62,12 +63,11 @@ def nearest_points(sources: DataFrame, targets: DataFrame) -> DataFrame:
 
     Without any target, or without a centre, a source has no row.
     """
-    pending, found = sources.dropna().checkpoint(), None
-    targets = targets.dropna().checkpoint()
+    pending, targets, found = settled(sources.dropna()), settled(targets.dropna()), None
     for edge in EDGES_KM:
-        near = _nearest_within(pending, targets, edge).checkpoint()
+        near = settled(_nearest_within(pending, targets, edge))
         found = near if found is None else found.union(near)
-        pending = pending.join(near, "id", "left_anti").checkpoint()
+        pending = settled(pending.join(near, "id", "left_anti"))
         if pending.isEmpty():
             break
     return found
@@ -77,7 +77,7 @@ def nearest_inclusive(final: DataFrame, shapes: DataFrame) -> DataFrame:
     """Exclusionary places of ``final`` with the nearest inclusive one; a place counts by its highest ratio."""
     fields = ["avm_income_ratio", "avm_income_ratio_category", "place_name", "cbsa_name"]
     places = final.groupBy("place_2020_id").agg(F.max(F.struct(*fields)).alias("row")).select("place_2020_id", "row.*")
-    places = places.join(centres(shapes), "place_2020_id", "left").checkpoint()
+    places = settled(places.join(centres(shapes), "place_2020_id", "left"))
     category, point = F.col("avm_income_ratio_category"), [F.col("place_2020_id").alias("id"), "x", "y", "z"]
     sources, targets = places.where(category.isin(CLASS_LABELS[3:])), places.where(category.isin(CLASS_LABELS[:2]))
     links = nearest_points(sources.select(*point), targets.select(*point))

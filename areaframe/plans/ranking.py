@@ -12,17 +12,16 @@ from pyspark.sql import functions as F
 from areaframe.plans import affordability
 from areaframe.plans.exports import output_dir
 from areaframe.sinks.text_files import write_csv
-from areaframe.stages import stage
+from areaframe.stages import settled, stage
 
 
 def rank_places(ratios: DataFrame) -> DataFrame:
     """Rows with a ratio above 0, with their position and ranks; equal ratios share a rank."""
-    rows = (
+    rows = settled(
         ratios.where(F.col("avm_income_ratio") > 0)
         .select("place_2020_id", "place_name", "state", "cbsa_2020_id", "cbsa_name", "avm_income_ratio", F.lit("all").alias("nation"))
         .repartitionByRange(F.col("avm_income_ratio").desc())
         .withColumn("range", F.spark_partition_id())
-        .checkpoint()
     )
     by_ratio = F.col("avm_income_ratio").desc()
     ranked = rows

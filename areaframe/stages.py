@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from areaframe.session import run_dir, run_id
+from areaframe.session import checkpoint_root, run_dir, run_id
 
 _DONE: dict[tuple[str, str, str], tuple[str, str]] = {}
 _RESUME = {"on": False}
@@ -89,21 +89,18 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
             out.close()
 
     write_atomically(spark, path, write)
-_TEMPORARY: list[DataFrame] = []
 
 
-def temporary(df: DataFrame) -> DataFrame:
-    """Persist ``df`` (memory, then disk) until the stage being built is written."""
-    from pyspark import StorageLevel
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared working folder and read back.
 
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    _TEMPORARY.append(df)
-    return df
-
-
-def release_temporaries() -> None:
-    while _TEMPORARY:
-        _TEMPORARY.pop().unpersist()
+    Partition numbers and other values that a repeated task might give anew stay as written, and a
+    lost executor sends no job back beyond the files.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/areaframe/settled/{run_id(spark)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -167,10 +164,7 @@ def stage(spark: SparkSession, tables_dir: str, name: str, build: Callable[[], D
     if path is None or not path_exists(spark, path):
         path = f"{run_dir(spark, tables_dir)}/stages/{run_id(spark)}/{name}-{inputs[:12]}"
         df = build()
-        try:
-            write_atomically(spark, path, lambda tmp: df.write.mode("overwrite").parquet(tmp))
-        finally:
-            release_temporaries()
+        write_atomically(spark, path, lambda tmp: df.write.mode("overwrite").parquet(tmp))
         _write_text(spark, f"{path}.fingerprint", inputs)
     _DONE[key] = (path, inputs)
     return spark.read.parquet(path)

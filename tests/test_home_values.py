@@ -1,3 +1,6 @@
+import statistics
+
+import pytest
 from pyspark.sql import functions as F
 
 from areaframe.operators.medians import exact_medians
@@ -56,28 +59,38 @@ def test_crosswalk_keeps_first_line_and_skips_headers(spark):
     assert got == {"010010201001000": "0199999", "010010201001001": "0100200"}
 
 
-def test_bucketed_median_equals_sorted_median(spark, mid_dir):
-    from areaframe.operators.medians import medians_from_counts, value_counts
-
-    rows = hv.block_place_values(spark, mid_dir).dropna(subset=hv.PLACE_KEYS)
-    counts = value_counts(rows, hv.PLACE_KEYS, {"avm": "avm_2023", "hpa": "avg_annual_hpa_2012_2024"})
-    sorted_all = medians_from_counts(counts, hv.PLACE_KEYS, ["avm", "hpa"])
-    # a tiny threshold sends every group with more than 3 distinct values down the bucket path
-    bucketed = medians_from_counts(counts, hv.PLACE_KEYS, ["avm", "hpa"], hot_threshold=3, buckets=4)
-    a = sorted(tuple(r) for r in sorted_all.collect())
-    b = sorted(tuple(r) for r in bucketed.collect())
-    assert a == b
-
+@pytest.fixture
+def many_ranges(spark):
+    """Keep small groups spread over several ranges, as large ones are."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "13"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
 
-def test_bucketed_median_hand_cases(spark):
-    from areaframe.operators.medians import medians_from_counts, value_counts
 
-    # many repeats and ties around the middle, one all-null group
+def test_medians_over_many_ranges_equal_plain_ones(spark, mid_dir, many_ranges):
+    rows = hv.block_place_values(spark, mid_dir).dropna(subset=hv.PLACE_KEYS)
+    for keys in (hv.PLACE_KEYS, ["stab"]):
+        values = {}
+        for r in rows.select(*keys, "avm_2023", "avg_annual_hpa_2012_2024").collect():
+            known = values.setdefault(tuple(r)[:-2], ([], []))
+            for place, v in zip(known, tuple(r)[-2:]):
+                place += [] if v is None else [v]
+        want = {k: tuple(statistics.median(v) if v else None for v in known) for k, known in values.items()}
+        got = exact_medians(rows, keys, {"avm": "avm_2023", "hpa": "avg_annual_hpa_2012_2024"}).collect()
+        assert len(got) == len(want) and {tuple(r)[:-2]: tuple(r)[-2:] for r in got} == want
+
+
+def test_median_hand_cases_over_many_ranges(spark, many_ranges):
+    # many repeats and ties around the middle, one all-null group, a null key
     rows = [("a", float(v)) for v in [1, 2, 2, 2, 3, 4, 5, 5, 9, 10, 11, 12]] + [("b", None)] + [("c", float(v)) for v in range(1, 40)]
+    rows += [(None, 1.0), (None, 2.0)] + [("d", 7.0)] * 50 + [("d", float(v)) for v in range(100, 149)]
     df = spark.createDataFrame(rows, "g string, v double")
-    counts = value_counts(df, ["g"], {"med": "v"})
-    got = {r.g: r.med for r in medians_from_counts(counts, ["g"], ["med"], hot_threshold=2, buckets=3).collect()}
-    assert got == {"a": 4.5, "b": None, "c": 20.0}
+    got = {r.g: r.med for r in exact_medians(df, ["g"], {"med": "v"}).collect()}
+    assert got == {"a": 4.5, "b": None, "c": 20.0, None: 1.5, "d": 7.0}
 
 
 def test_home_value_jobs_match_sql_on_odd_rows(spark):
