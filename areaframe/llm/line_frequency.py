@@ -1,6 +1,7 @@
 """Quality rules: lines that many documents of a source share are boilerplate.
 
-Lines are normalised and hashed, and each is counted over the distinct texts of its source.
+Lines are normalised and hashed, and each is counted over the documents of its source, near
+copies together as one.
 Lines above the limits are removed, and a document that little remains of is rejected. Simple
 statistics of each text reject very short and very repetitive documents before that.
 
@@ -19,6 +20,12 @@ from areaframe.llm.written import written
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 HAS_WORD = r"[^\x20\x09-\x0D]"
 SYMBOL = r"[#*$%&|<>]"
+#: Lines of fewer words tell texts apart only together.
+PIECE_WORDS = 6
+#: Hashes by which a piece of text is found again after some of its words were changed.
+MARKS = 4
+#: A document in the whole numbers that its near copies share.
+WHOLE = 10**9
 
 
 def let(value: Column, body) -> Column:
@@ -94,14 +101,54 @@ def _key(text: Column) -> list[Column]:
     return [F.xxhash64(text).alias("__text"), F.hash(text, F.length(text)).alias("__text_too")]
 
 
-def frequent_lines(
-    df: DataFrame, text: str = "text", source: str = "source", max_documents: int = 20, min_contexts: float = 0.5
-) -> DataFrame:
-    """Per text that holds any: its lines found in more than ``max_documents`` texts of its source.
+def _marks(lines: Column, source: Column) -> Column:
+    """For each piece of a text the least hashes of its three-word windows.
+
+    A line is a piece; lines of fewer than ``PIECE_WORDS`` words are one piece together. A piece
+    in which some words were changed keeps some of its marks.
+    """
+
+    def marks(w: Column) -> Column:
+        windows = F.transform(w, lambda x, i: F.xxhash64(source, x, F.get(w, i + 1), F.get(w, i + 2)))
+        return F.slice(F.sort_array(F.slice(windows, 1, F.greatest(F.size(w) - 2, F.lit(1)))), 1, MARKS)
+
+    def pieces(w: Column) -> Column:
+        long = F.filter(w, lambda x: F.size(x) >= PIECE_WORDS)
+        short = F.flatten(F.filter(w, lambda x: F.size(x) < PIECE_WORDS))
+        enough = (F.size(short) >= PIECE_WORDS) | (F.size(long) == 0)
+        return F.when(enough, F.concat(long, F.array(short))).otherwise(long)
+
+    return F.transform(let(F.transform(lines, words_of), pieces), marks)
+
+
+def _copies(digest: DataFrame) -> DataFrame:
+    """(source, __text, __text_too, copies): texts without a piece of their own, and how many share their rarest one."""
+    key = ["source", "__text", "__text_too"]
+    shared = (
+        digest.select(F.explode(F.array_distinct(F.flatten("marks"))).alias("__mark"))
+        .groupBy("__mark")
+        .agg(F.count("*").alias("texts"))
+        .where("texts > 1")
+    )
+    pieces = digest.select(*key, F.size("marks").alias("pieces"), F.posexplode("marks").alias("piece", "marks"))
+    return (
+        pieces.select(*key, "pieces", "piece", F.explode("marks").alias("mark"))
+        .join(shared, F.col("mark") == F.col("__mark"))
+        .groupBy(*key, "pieces", "piece")
+        .agg(F.max("texts").alias("texts"))
+        .groupBy(*key, "pieces")
+        .agg(F.count("*").alias("found"), F.min("texts").alias("copies"))
+        .where("found = pieces")
+        .select(*[F.col(k).alias(f"__of_{k}") for k in key], "copies")
+    )
+
 
-    Exact copies count as one document. The lines of near copies recur only together, so a line
-    is boilerplate only if its company differs: at least ``min_contexts`` of the texts that hold
-    it must differ in the smallest or largest hash among their other lines.
+def frequent_lines(df: DataFrame, text: str = "text", source: str = "source", max_documents: int = 20) -> DataFrame:
+    """Per text that holds any: its lines found in more than ``max_documents`` documents of its source.
+
+    Exact copies count as one document, and so do near copies: texts that differ in scattered
+    words only. Each of n near copies counts as an nth of a document. A text with a line that no
+    other resembles is a document of its own, however much it shares besides.
 
     Returns (source, __text, __text_too, frequent array of line hashes, frequent_chars): the two
     hashes identify a text. Null texts and lines without a word are left out; a null source is a
@@ -112,30 +159,32 @@ def frequent_lines(
         .select(
             F.col(source).alias("source"),
             *_key(F.col(text)),
-            F.transform(
+            let(
                 F.filter(_normal_lines(F.col(text)), lambda x: x.rlike(HAS_WORD)),
-                lambda x: F.struct(F.xxhash64(F.trim(x)).alias("h"), F.length(x).alias("n")),
-            ).alias("lines"),
+                lambda lines: F.struct(
+                    F.transform(lines, lambda x: F.struct(F.xxhash64(F.trim(x)).alias("h"), F.length(x).alias("n"))).alias("lines"),
+                    _marks(lines, F.col(source)).alias("marks"),
+                ),
+            ).alias("found"),
         )
+        .select("source", "__text", "__text_too", "found.lines", "found.marks")
         .where(F.size("lines") > 0)
         .dropDuplicates(["source", "__text", "__text_too"])
     )
     digest = written(digest, "line-digests")
 
-    hashes = F.array_sort(F.array_distinct(F.transform("lines", lambda x: x["h"])))
-
-    def in_company(h: Column) -> Column:
-        least = lambda x: F.when(x == h[0], F.get(h, F.lit(1))).otherwise(h[0])
-        most = lambda x: F.when(x == F.element_at(h, -1), F.get(h, F.size(h) - 2)).otherwise(F.element_at(h, -1))
-        return F.transform(h, lambda x: F.struct(x.alias("h"), F.xxhash64(least(x), most(x)).alias("company")))
-
+    same = [F.col(k).eqNullSafe(F.col(f"__of_{k}")) for k in ("source", "__text", "__text_too")]
     counted = (
-        digest.select("source", F.explode(let(hashes, in_company)).alias("line"))
-        .groupBy("source", "line.h", "line.company")
-        .agg(F.count("*").alias("texts"))
+        digest.drop("marks")
+        .join(_copies(digest), same, "left")
+        .select(
+            "source",
+            F.explode(F.array_distinct(F.transform("lines", lambda x: x["h"]))).alias("h"),
+            F.floor(WHOLE / F.coalesce("copies", F.lit(1))).alias("part"),
+        )
         .groupBy("source", "h")
-        .agg(F.sum("texts").alias("texts"), F.count("*").alias("companies"))
-        .where((F.col("texts") > max_documents) & (F.col("companies") >= min_contexts * F.col("texts")))
+        .agg(F.sum("part").alias("parts"))
+        .where(F.col("parts") > max_documents * WHOLE)
         .select(F.col("source").alias("__source"), F.col("h").alias("__h"))
     )
     lines = digest.select("source", "__text", "__text_too", F.explode("lines").alias("line"))

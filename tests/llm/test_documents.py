@@ -63,6 +63,24 @@ def test_shared_lines_go_and_depleted_documents_are_rejected(spark):
     assert apply_quality_rules(docs.limit(0)).count() == 0
 
 
+def test_near_copies_count_as_one_document_and_shared_blocks_do_not_hide(spark):
+    rng = random.Random(11)
+
+    def edited(lines):
+        return "\n".join(" ".join(prose(rng, 1) if rng.random() < 0.03 else w for w in x.split()) for x in lines)
+
+    block = "\n".join(prose(rng, 9) for _ in range(12))
+    banner, story = prose(rng, 12), [prose(rng, 40) for _ in range(4)]
+    depleted = [f"{block}\n{prose(rng, 9)}" for _ in range(200)]
+    others = [f"{banner}\n{prose(rng, 60)}" for _ in range(60)]
+    copies = [f"{banner}\n{edited(story)}" for _ in range(400)]
+    texts = [("a", t) for t in depleted] + [("b", t) for t in others + copies]
+    docs = spark.createDataFrame([(i, t, s) for i, (s, t) in enumerate(texts)], "doc_id long, text string, source string")
+    rows = {r.doc_id: r for r in apply_quality_rules(docs, clean=True).collect()}
+    assert not any(rows[i].kept or rows[i].base_failed for i in range(200))
+    assert all(rows[i].kept and rows[i].text == texts[i][1].removeprefix(banner + "\n") for i in range(200, 660))
+
+
 def test_fingerprint_follows_its_definition():
     text = "The cat  SAT on\tthe mat the cat sat Ä"
     words = [w for w in re.split(rb"[\x20\x09-\x0D]+", text.encode().lower()) if w]
