@@ -143,9 +143,12 @@ def _copies(digest: DataFrame) -> DataFrame:
     )
 
 
-def frequent_lines(df: DataFrame, text: str = "text", source: str = "source", max_documents: int = 20) -> DataFrame:
-    """Per text that holds any: its lines found in more than ``max_documents`` documents of its source.
+def frequent_lines(
+    df: DataFrame, text: str = "text", source: str = "source", max_share: float = 0.02, min_documents: int = 10
+) -> DataFrame:
+    """Per text that holds any: its lines found in more than ``max_share`` of its source's documents.
 
+    In small sources a line must be found in more than ``min_documents`` as well.
     Exact copies count as one document, and so do near copies: texts that differ in scattered
     words only. Each of n near copies counts as an nth of a document. A text with a line that no
     other resembles is a document of its own, however much it shares besides.
@@ -174,17 +177,25 @@ def frequent_lines(df: DataFrame, text: str = "text", source: str = "source", ma
     digest = written(digest, "line-digests")
 
     same = [F.col(k).eqNullSafe(F.col(f"__of_{k}")) for k in ("source", "__text", "__text_too")]
-    counted = (
+    hashes = F.array_distinct(F.transform("lines", lambda x: x["h"]))
+    counts = (
         digest.drop("marks")
         .join(_copies(digest), same, "left")
         .select(
             "source",
-            F.explode(F.array_distinct(F.transform("lines", lambda x: x["h"]))).alias("h"),
+            F.explode(F.concat(hashes, F.array(F.lit(None).cast("long")))).alias("h"),  # null counts the source's documents
             F.floor(WHOLE / F.coalesce("copies", F.lit(1))).alias("part"),
         )
         .groupBy("source", "h")
         .agg(F.sum("part").alias("parts"))
-        .where(F.col("parts") > max_documents * WHOLE)
+        .where(F.col("parts") > min_documents * WHOLE)
+    )
+    counts = written(counts, "line-counts")
+    documents = counts.where("h IS NULL").select(F.col("source").alias("__of_source"), F.col("parts").alias("all_parts"))
+    counted = (
+        counts.where("h IS NOT NULL")
+        .join(documents, F.col("source").eqNullSafe(F.col("__of_source")))
+        .where(F.col("parts") > max_share * F.col("all_parts"))
         .select(F.col("source").alias("__source"), F.col("h").alias("__h"))
     )
     lines = digest.select("source", "__text", "__text_too", F.explode("lines").alias("line"))
@@ -201,7 +212,8 @@ def apply_quality_rules(
     source: str = "source",
     min_words: int = 50,
     max_repeated_percent: int = 50,
-    max_documents: int = 20,
+    max_share: float = 0.02,
+    min_documents: int = 10,
     min_left: float = 0.2,
     clean: bool = False,
 ) -> DataFrame:
@@ -211,7 +223,7 @@ def apply_quality_rules(
     stand outside frequent lines. Every row gets a verdict, repeated rows the same one; null and empty
     texts fail the base rules. With ``clean`` the frequent lines are also cut from the texts.
     """
-    found = frequent_lines(df, text, source, max_documents).select(
+    found = frequent_lines(df, text, source, max_share, min_documents).select(
         F.col("source").alias("__source"), F.col("__text").alias("__t"), F.col("__text_too").alias("__u"), "frequent", "frequent_chars"
     ).withColumnsRenamed({"frequent": "__frequent", "frequent_chars": "__frequent_chars"})
     stats = text_statistics(df, text)

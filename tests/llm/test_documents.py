@@ -81,6 +81,19 @@ def test_near_copies_count_as_one_document_and_shared_blocks_do_not_hide(spark):
     assert all(rows[i].kept and rows[i].text == texts[i][1].removeprefix(banner + "\n") for i in range(200, 660))
 
 
+def test_lines_are_judged_alike_in_small_and_large_sources(spark):
+    rng = random.Random(12)
+    banner, phrase = prose(rng, 12), "and so on."
+
+    def text(i):  # one in 10 has the banner, one in 100 the phrase
+        return "\n".join([prose(rng, 55)] + [banner] * (i % 10 == 0) + [phrase] * (i % 100 == 1))
+
+    texts = [("small", text(i)) for i in range(300)] + [("large", text(i)) for i in range(3000)]
+    docs = spark.createDataFrame([(i, t, s) for i, (s, t) in enumerate(texts)], "doc_id long, text string, source string")
+    rows = apply_quality_rules(docs, clean=True).collect()
+    assert len(rows) == 3300 and all(r.kept and r.text == texts[r.doc_id][1].replace("\n" + banner, "") for r in rows)
+
+
 def test_fingerprint_follows_its_definition():
     text = "The cat  SAT on\tthe mat the cat sat Ä"
     words = [w for w in re.split(rb"[\x20\x09-\x0D]+", text.encode().lower()) if w]
