@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from areaframe.llm.written import written
 
 MIN_PAGES = 5
+#: Shorter blocks, such as dates and counters, tell pages apart only together.
+OWN_CHARS = 25
 
 #: Elements that break lines, and so end a block of text.
 BLOCKS = frozenset(
@@ -151,8 +153,9 @@ def template_subtrees(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame
     """(host, page, template): for each page the hashes of its subtrees that its host repeats.
 
     ``pages`` has host, page (a key of the html) and html. A subtree is template if it recurs on
-    ``min_pages`` different pages. Pages count as different if their longest blocks of text
-    differ, so copies of one page do not make its content a template.
+    ``min_pages`` different pages. Pages count as different if their rarest blocks of main text
+    differ, the longest of equally rare ones, so neither do copies of one page make its content a
+    template, nor does a long notice on all pages make them look alike.
     """
 
     def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -160,14 +163,24 @@ def template_subtrees(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame
             rows = []
             for host, page, html in zip(batch["host"], batch["page"], batch["html"]):
                 blocks, subtrees = read_page(html)
-                longest = _number(max((text for text, _ in blocks), key=len, default="").encode("utf-8", "surrogatepass"))
-                rows += [(host, page, subtree, longest) for subtree in {s for s, _, _ in subtrees}]
-            yield pd.DataFrame(rows, columns=["host", "page", "subtree", "content"])
+                main = [text for text, kept in blocks if kept]
+                longest = sorted({text for text in main if len(text) >= OWN_CHARS}, key=lambda x: (-len(x), x)) or [" ".join(main)]
+                numbers = [_number(text.encode("utf-8", "surrogatepass")) for text in longest]
+                rows.append((host, page, list({s for s, _, _ in subtrees}), numbers))
+            yield pd.DataFrame(rows, columns=["host", "page", "subtrees", "blocks"])
 
-    schema = "host string, page bigint, subtree bigint, content bigint"
+    schema = "host string, page bigint, subtrees array<bigint>, blocks array<bigint>"
     found = written(pages.where(F.col("html").isNotNull()).select("host", "page", "html").mapInPandas(hashes, schema), "subtrees")
+    blocks = found.select("host", "page", F.posexplode("blocks").alias("place", "block"))
+    contents = (
+        blocks.join(blocks.groupBy("host", "block").agg(F.count("*").alias("pages")), ["host", "block"])
+        .groupBy("host", "page")
+        .agg(F.min(F.struct("pages", "place", "block"))["block"].alias("content"))
+    )
     repeated = (
-        found.groupBy("host", "subtree", "content")
+        found.join(contents, ["host", "page"])
+        .select("host", "content", F.explode("subtrees").alias("subtree"))
+        .groupBy("host", "subtree", "content")
         .agg(F.lit(1))
         .groupBy("host", "subtree")
         .count()
@@ -175,7 +188,8 @@ def template_subtrees(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame
         .select(F.col("host").alias("__host"), F.col("subtree").alias("__subtree"))
     )
     return (
-        found.join(repeated, (F.col("host") == F.col("__host")) & (F.col("subtree") == F.col("__subtree")))
+        found.select("host", "page", F.explode("subtrees").alias("subtree"))
+        .join(repeated, (F.col("host") == F.col("__host")) & (F.col("subtree") == F.col("__subtree")))
         .groupBy("host", "page")
         .agg(F.collect_set("subtree").alias("template"))
     )

@@ -32,6 +32,16 @@ def test_subtrees_that_a_site_repeats_are_removed(spark):
     assert all("copied" in out[30 + i] and out[30 + i].startswith("Call us") for i in range(9))
 
 
+def test_long_notices_do_not_make_pages_look_alike(spark):
+    notice = "<div><p>" + "This notice is far longer than any story on the site. " * 5 + "</p></div>"
+    page = "<body><div><p>The story of number {0} is short</p></div>" + notice + "<div><p>Read {1} times</p></div></body>"
+    rows = [(i, f"https://long.example/{i}", page.format(i, 7)) for i in range(8)]
+    rows += [(10 + i, "https://copies.example/", page.format("one", i)) for i in range(8)]
+    out = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(out[i] == f"The story of number {i} is short" for i in range(8))
+    assert all(out[10 + i].startswith("The story of number one is short") for i in range(8))
+
+
 def test_each_speaker_is_the_assistant_once(spark):
     rows = [("c", 0, "system", "Be kind"), ("c", 1, "ann", "Hi"), ("c", 2, "bob", None), ("c", 2, "bob", None), ("c", 3, None, "Hm")]
     rows += [("long", i, "ann" if i % 2 else "bob", str(i)) for i in range(TURNS + 5)] + [("s", 0, "system", "alone")]
