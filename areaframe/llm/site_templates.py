@@ -51,6 +51,9 @@ MARKED = re.compile(
 )
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+#: The same without ids: those of headings and within articles are anchors made from titles.
+CLASSED = re.compile(NAMED.pattern.replace("class|id|role", "class|role"), re.I)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 HIDDEN = re.compile(r"(?:^|\s)(?:hidden(?=\s|$|=)|aria-hidden\s*=\s*[\"']?true)", re.I)
 
 
@@ -122,7 +125,8 @@ def read_page(html: str) -> tuple[list[tuple[str, bool]], list[tuple[int, int, i
                 end_block()
             continue
         attributes = found[3]
-        marks = any(MARKED.search("".join(m)) for m in NAMED.findall(attributes)) if attributes else False
+        names = CLASSED if stack[-1].in_article or name in HEADINGS else NAMED
+        marks = any(MARKED.search("".join(m)) for m in names.findall(attributes)) if attributes else False
         inline = name not in BLOCKS and name not in NO_TEXT
         if inline and not marks:
             continue

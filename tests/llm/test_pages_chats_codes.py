@@ -21,6 +21,12 @@ def test_articles_keep_all_their_text_and_nothing_else():
     assert main_text_of(plain, set()) == "Text é."
 
 
+def test_anchors_made_from_titles_mark_no_boilerplate():
+    sections = '<section id="related-work"><h2 id="search">Search</h2><p>Trees.</p></section><div id="notice-periods">Weeks.</div>'
+    assert main_text_of(f'<article>{sections}<div class="related">More</div></article>', set()) == "Search Trees. Weeks."
+    assert main_text_of('<body><h2 id="search">Search</h2><div id="menu">Home</div><p>Trees.</p></body>', set()) == "Search Trees."
+
+
 def test_subtrees_that_a_site_repeats_are_removed(spark):
     page = "<body><div><p>Call us on weekdays</p></div><div><p>Story {0} is long enough to tell pages apart</p></div></body>"
     rows = [(i, f"https://one.example/{i}", page.format(i)) for i in range(8)]
