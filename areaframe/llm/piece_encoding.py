@@ -7,7 +7,7 @@ neighbours do not fit. Whether two tokens fit is checked by merging their joint
 remembered. A bitfield marks positions from which no fitting rest was found, so none is tried twice.
 
 Texts fall into units that no piece of the model crosses, mostly words, and each worker remembers
-the units it has met.
+the units it has met last, from one task to the next.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
 
 import ahocorasick
 import numpy as np
@@ -28,11 +30,19 @@ SPACE = "▁"
 #: From fine to coarse: what may hold all of a model's pieces without any crossing a border.
 UNITS = (rf"{SPACE}*[\p{{L}}\p{{M}}]+|{SPACE}*[^\p{{L}}\p{{M}}{SPACE}]+|{SPACE}+", rf"{SPACE}*[^{SPACE}]+|{SPACE}+", r"(?s:.+)")
 #: Units, and pairs of tokens, that a worker remembers.
-REMEMBERED = 150_000
+REMEMBERED = 300_000
+#: Longer units are rare, and would fill the memory of a worker.
+LONGEST_REMEMBERED = 40
 #: Texts whose ids are handed on together; fewer than Spark sends at once, as ids take more room than texts.
 AT_ONCE = 500
 
 
+def forget_older_half(known: dict) -> None:
+    """Drop the entries that were made first."""
+    for key in list(islice(known, len(known) // 2)):
+        del known[key]
+
+
 class PieceEncoder(dict):
     """Token ids of the units of escaped text, computed when first asked for.
 
@@ -87,7 +97,7 @@ class PieceEncoder(dict):
     def fits(self, left: str, right: str) -> bool:
         """Whether merging the joint text of two tokens gives these two again."""
         if len(self.fitting) >= REMEMBERED:
-            self.fitting.clear()
+            forget_older_half(self.fitting)
         known = self.fitting[left, right] = self.merged(left + right) == [left, right]
         return known
 
@@ -120,14 +130,15 @@ class PieceEncoder(dict):
         return taken
 
     def __missing__(self, unit: str) -> tuple[int, ...]:
-        if len(self) >= REMEMBERED:
-            self.clear()
         ids: list[int] = []
         for token in self.tokens(unit):
             known = self.ids.get(token)
             ids += [self.bytes[b] for b in token.encode("utf-8")] if known is None else [known]
-        value = self[unit] = tuple(ids)
-        return value
+        if len(unit) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED:
+                forget_older_half(self)
+            self[unit] = tuple(ids)
+        return tuple(ids)
 
     def encode(self, text: str | None) -> list[int]:
         """All token ids of a text, without begin and end; none for null and empty texts."""
@@ -142,6 +153,12 @@ class PieceEncoder(dict):
         return text[1:] if self.leading_space and text[:1] == " " else text
 
 
+@lru_cache(maxsize=1)
+def encoder_of(model: bytes) -> PieceEncoder:
+    """The encoder of a model that a worker keeps from one task to the next."""
+    return PieceEncoder(model)
+
+
 def encode_texts(df: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     """``df`` with ids, the token ids of each whole text; a column of this name is replaced.
 
@@ -152,7 +169,7 @@ def encode_texts(df: DataFrame, model_file: str, text: str = "text") -> DataFram
 
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = PieceEncoder(model)
+        encoder = encoder_of(model)
         for texts in batches:
             for start in range(0, len(texts), AT_ONCE):
                 yield pd.Series([np.array(encoder.encode(t), np.int32) for t in texts.iloc[start : start + AT_ONCE]], dtype=object)
@@ -174,7 +191,7 @@ def token_digests(df: DataFrame, model_file: str, keep: list[str], text: str = "
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = PieceEncoder(model)
+        encoder = encoder_of(model)
         names = [str(i) for i in range(len(encoder.spelled))]
         for texts in batches:
             rows = []

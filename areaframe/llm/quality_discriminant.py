@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areaframe.llm.toxicity import held_out
+from areaframe.llm.written import written
 
 MARKS = b"#*$%&|<>@{}[]\\^_~=+/"
 _KINDS = np.zeros((256, 6))
@@ -86,31 +87,56 @@ class Discriminant:
         return 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -500, 500)))
 
 
-def fit_discriminant(docs: DataFrame, labels: DataFrame, label: str, learn: Column) -> Discriminant:
-    """A discriminant from all labelled documents for which ``learn`` holds.
+def text_features(text: str) -> Column:
+    """The statistics of each whole text in column ``text``, as an array."""
+
+    @F.pandas_udf("array<double>")
+    def features(texts: pd.Series) -> pd.Series:
+        return pd.Series([statistics(t) for t in texts], dtype=object)
+
+    return features(F.col(text))
+
 
-    Each task adds up the features it reads; the driver receives one row per task and class.
-    Rows without doc_id or label are left out; with labels of both kinds a document counts as 1.
+def fit_features(known: DataFrame, labels: DataFrame, label: str, learn: Column) -> Discriminant:
+    """A discriminant from the features of all labelled documents for which ``learn`` holds.
+
+    ``known`` has doc_id and features, so no text is shuffled, however many labels there are. Each task adds up the
+    features it reads. Rows without doc_id or label are left out; with labels of both kinds a
+    document counts as 1.
     """
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = {k: [0.0, np.zeros(FEATURES), np.zeros((FEATURES, FEATURES))] for k in (0, 1)}
+        sums = np.zeros((2, 1 + FEATURES + FEATURES * FEATURES))
         for batch in batches:
-            features = np.array([statistics(t) for t in batch["text"]]).reshape(-1, FEATURES)
+            features = np.array(batch["features"].tolist()).reshape(-1, FEATURES)
             for k in (0, 1):
                 own = features[batch["label"].to_numpy() == k]
-                for total, more in zip(range(3), (len(own), own.sum(0), own.T @ own)):
-                    sums[k][total] = sums[k][total] + more
-        yield pd.DataFrame([(k, float(n), a.tolist(), b.ravel().tolist()) for k, (n, a, b) in sums.items()], columns=list("knab"))
+                sums[k] += np.concatenate([[len(own)], own.sum(0), (own.T @ own).ravel()])
+        kind, place = np.divmod(np.arange(sums.size), sums.shape[1])
+        yield pd.DataFrame({"k": kind, "place": place, "part": sums.ravel()})
+
+    marked = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).alias("label")).where(learn)
+    parts = known.select("doc_id", "features").join(marked, "doc_id").select("features", "label")
+    sums = np.zeros((2, 1 + FEATURES + FEATURES * FEATURES))
+    totals = parts.mapInPandas(add_up, "k int, place int, part double").groupBy("k", "place").agg(F.sum("part"))
+    for k, place, total in totals.collect():  # a fixed number of rows
+        sums[k, place] = total
+    return Discriminant({k: (s[0], s[1 : FEATURES + 1], s[FEATURES + 1 :].reshape(FEATURES, FEATURES)) for k, s in enumerate(sums)})
 
-    known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).alias("label")).where(learn)
-    parts = docs.select("doc_id", "text").join(known, "doc_id").select("text", "label")
-    sums = {k: [0.0, np.zeros(FEATURES), np.zeros((FEATURES, FEATURES))] for k in (0, 1)}
-    for row in sorted(parts.mapInPandas(add_up, "k int, n double, a array<double>, b array<double>").collect()):
-        sums[row.k][0] += row.n
-        sums[row.k][1] += np.array(row.a)
-        sums[row.k][2] += np.array(row.b).reshape(FEATURES, FEATURES)
-    return Discriminant({k: tuple(v) for k, v in sums.items()})
+
+def score_features(known: DataFrame, model: Discriminant) -> DataFrame:
+    """``known`` with score, the probability of good quality by its column features."""
+
+    @F.pandas_udf("double")
+    def score(features: pd.Series) -> pd.Series:
+        return pd.Series(model.probability(np.array(features.tolist()).reshape(-1, FEATURES)))
+
+    return known.withColumn("score", score(F.col("features")))
+
+
+def fit_discriminant(docs: DataFrame, labels: DataFrame, label: str, learn: Column) -> Discriminant:
+    """A discriminant from the texts of all labelled documents for which ``learn`` holds; see :func:`fit_features`."""
+    return fit_features(docs.select("doc_id", text_features("text").alias("features")), labels, label, learn)
 
 
 def score_quality(df: DataFrame, model: Discriminant, text: str = "text") -> DataFrame:
@@ -127,9 +153,13 @@ def score_quality(df: DataFrame, model: Discriminant, text: str = "text") -> Dat
 
 
 def document_quality_scores(spark, tables_dir: str) -> DataFrame:
-    """Probability that each document is of good quality, and the verdict at 0.5."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    model = fit_discriminant(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"), "quality", ~held_out())
-    return score_quality(docs.withColumn("held_out", held_out()), model).select(
-        "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    """Probability that each document is of good quality, and the verdict at 0.5.
+
+    Texts are read once; their statistics serve both the fit and the scores.
+    """
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    known = written(docs.select("doc_id", text_features("text").alias("features")), "text-features")
+    model = fit_features(known, spark.read.parquet(f"{tables_dir}/labels.parquet"), "quality", ~held_out())
+    return score_features(known, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

@@ -14,6 +14,7 @@ import pytest
 import sentencepiece
 import xxhash
 
+from areaframe.llm import piece_encoding
 from areaframe.llm.line_frequency import apply_quality_rules, text_statistics
 from areaframe.llm.mixing import mix_sources, repeat_documents
 from areaframe.llm.piece_encoding import PieceEncoder, encode_texts, token_digests
@@ -213,6 +214,16 @@ def test_encoding_equals_the_library(spark):
     assert token_digests(docs, path, ["doc_id"]).where("n_tokens = 0").count() == 2
 
 
+def test_encoder_remembers_a_bounded_number_of_words(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        encoder = PieceEncoder(file.read())
+    monkeypatch.setattr(piece_encoding, "REMEMBERED", 10)
+    words = [f"word{chr(97 + i)}" for i in range(26)]
+    ids = encoder.encode(" ".join(words))
+    assert len(encoder) <= 10 and "▁wordz" in encoder and encoder.encode(" ".join(words)) == ids
+    assert encoder.encode("x" * 500) and max(map(len, encoder)) < 500
+
+
 def labelled(spark, rng, texts_of):
     texts = [texts_of(i % 3 == 0) for i in range(600)]
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(600)] + [(None, 1), (5, None)], "doc_id long, label int")

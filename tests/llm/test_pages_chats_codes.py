@@ -1,6 +1,7 @@
 """Pages, conversations and binary codes on small rows that the tests build; all content is made up."""
 
 import random
+import time
 
 import pandas as pd
 
@@ -27,6 +28,31 @@ def test_anchors_made_from_titles_mark_no_boilerplate():
     assert main_text_of('<body><h2 id="search">Search</h2><div id="menu">Home</div><p>Trees.</p></body>', set()) == "Search Trees."
 
 
+def test_marked_elements_within_a_line_go_without_splitting_words():
+    page = '<article><p>un<span class="sponsored">Buy <span>now</span></span>believable <a class="share" href="/">Share</a>'
+    assert main_text_of(page + "<math><mi>x</mi></math> <code class='hljs-comment'># note</code></article>", set()) == "unbelievable x # note"
+    assert main_text_of('<p>One <ins class="ad">never closed</p><p>two</p>', set()) == "One two"
+
+
+def test_broken_and_nested_pages_are_read_in_one_pass():
+    start = time.process_time()
+    many = 60_000
+    for page in ("<div ", "<div>", "<p>x<", "<!x", "</script", "<a b='", "<div>a", "<i class=ad>", "<ul><li>"):
+        main_text_of(page * many, set())
+    main_text_of("<div>a" * many + "</b></i></table>" * many, {1})
+    assert time.process_time() - start < 60  # reading anew from every tag takes hours
+    assert main_text_of("<b>1 < 2</b> and <p class='x\">3</p>", set()).startswith("1 < 2 and")
+
+
+def test_columns_of_any_name_pass_through(spark):
+    rows = [(i, "https://a.example/", f"<p>Page {i}</p>", "kept", 3, "old") for i in range(3)]
+    pages = spark.createDataFrame(rows, "page long, url string, html string, host string, template int, text string")
+    out = extract_main_text(pages)
+    assert out.columns == ["page", "url", "html", "host", "template", "text"]
+    assert sorted((r.page, r.host, r.text) for r in out.collect()) == [(i, "kept", f"Page {i}") for i in range(3)]
+    assert extract_main_text(pages.limit(0), keep=["page"]).columns == ["page", "text"]
+
+
 def test_subtrees_that_a_site_repeats_are_removed(spark):
     page = "<body><div><p>Call us on weekdays</p></div><div><p>Story {0} is long enough to tell pages apart</p></div></body>"
     rows = [(i, f"https://one.example/{i}", page.format(i)) for i in range(8)]
