@@ -13,7 +13,10 @@ import re
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
+from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -30,6 +33,8 @@ UNKNOWN = 1e-7
 SHARED, EVEN = 0.02, 1e-4
 #: Words whose probabilities a worker remembers.
 REMEMBERED = 400_000
+#: Texts whose words are looked up together.
+AT_ONCE = 200
 UNDECIDED = "und"
 
 
@@ -70,50 +75,74 @@ def passes(word: str, pieces: dict[str, float], longest: int, share: float, coun
 
 
 class WordScores(dict):
-    """Rows of a table with the log probability of each word in every language, added when first asked for."""
+    """Rows of a table with the log probability of each word in every language.
+
+    ``pieces`` has a probability per language for each piece.
+    """
 
     def __init__(self, pieces: dict[str, tuple[float, ...]], languages: int):
         super().__init__()
-        self.pieces, self.languages, self.longest = pieces, languages, max(map(len, pieces), default=1)
-        self.unknown = (UNKNOWN,) * languages
+        self.languages = languages
+        self.likely = np.array([*pieces.values(), (UNKNOWN,) * languages]).reshape(-1, languages)
+        self.sizes = np.array([*map(len, pieces), 1])
         self.logs = array("d")
-
-    def __missing__(self, word: str) -> int:
-        row = self[word] = len(self)
-        self.logs.extend(self.forward(word) if any(map(str.isalpha, word)) else [np.nan] * self.languages)
-        return row
-
-    def forward(self, word: str) -> np.ndarray:
-        """Log of the summed probabilities of all segmentations, per language."""
-        marked, pieces, longest = SPACE + word, self.pieces, self.longest
-        sums, shift = [(1.0,) * self.languages], np.zeros(self.languages)
-        for end in range(1, len(marked) + 1):
-            total = None
-            for start in range(max(0, end - longest), end):
-                likely = pieces.get(marked[start:end])
-                if likely is None:
-                    if end - start > 1:
-                        continue
-                    likely = self.unknown
-                parts = [a * b for a, b in zip(sums[start], likely)]
-                total = parts if total is None else [a + b for a, b in zip(total, parts)]
-            sums.append(total)
-            if min(total) < 1e-100:  # long words would run out of range
-                up = [1e100 if x < 1e-100 else 1.0 for x in total]
-                sums[-longest:] = [[x * u for x, u in zip(s, up)] for s in sums[-longest:]]
-                shift += np.log(up)
-        return np.log(sums[-1]) - shift
-
-    def score(self, text: str | None) -> np.ndarray | None:
-        """Log probability of a text in every language; None without a letter."""
-        rows = list(map(self.__getitem__, words_of(text)))
-        if not rows:
-            return None
-        logs = np.frombuffer(self.logs).reshape(-1, self.languages)[rows]
-        logs = logs[~np.isnan(logs[:, 0])]
+        self.automaton = ahocorasick.Automaton()
+        for number, piece in enumerate(pieces):
+            self.automaton.add_word(piece, number)
+        self.automaton.make_automaton()
+
+    def forward(self, words: list[str]) -> np.ndarray:
+        """Log of the summed probabilities of all segmentations, per word and language.
+
+        One pass finds the pieces of all words at once; then the sums grow by one letter at a time.
+        """
+        text = "".join(SPACE + word for word in words)
+        sizes = np.array([len(word) + 1 for word in words])
+        owner = np.repeat(np.arange(len(words)), sizes)
+        first = (np.cumsum(sizes) - sizes)[owner]  # per letter, where its word begins
+        found = np.fromiter(chain.from_iterable(self.automaton.iter(text)), np.int64).reshape(-1, 2)
+        end, piece = found[found[:, 0] - self.sizes[found[:, 1]] >= first[found[:, 0]] - 1].T  # none from word to word
+        alone = np.ones(len(text), bool)
+        alone[end[self.sizes[piece] == 1]] = False  # the rest are letters that are no piece
+        end = np.concatenate([end, np.flatnonzero(alone)])
+        piece = np.concatenate([piece, np.full(alone.sum(), len(self.sizes) - 1)])
+        place, before = end - first[end], end - self.sizes[piece]
+        order = np.argsort(place * len(text) + end)
+        end, piece, place = end[order], piece[order], place[order]
+        before = np.where(before[order] < first[end], -1, before[order])
+        heads = np.flatnonzero(np.diff(end, prepend=-1))  # of the pieces with one end
+        borders = np.searchsorted(place[heads], np.arange(sizes.max() + 1))
+        sums, shift, longest = np.ones((len(text) + 1, self.languages)), np.zeros((len(words), self.languages)), self.sizes.max()
+        for at, (low, high) in enumerate(zip(borders, borders[1:])):
+            to = end[heads[low:high]]
+            part = slice(heads[low], heads[high] if high < len(heads) else len(end))
+            sums[to] = np.add.reduceat(sums[before[part]] * self.likely[piece[part]], heads[low:high] - heads[low])
+            if (at + 1) % longest == 0:  # long words would run out of range
+                most = sums[to]
+                sums[to[:, None] - np.arange(longest)] /= most[:, None]
+                shift[owner[to]] += np.log(most)
+        return np.log(sums[np.cumsum(sizes) - 1]) + shift
+
+    def learn(self, words: list[str]) -> None:
+        """Add rows for new words; runs without any letter get no probability."""
+        if words:
+            logs = self.forward(words)
+            logs[[not (w.isalpha() or any(map(str.isalpha, w))) for w in words]] = np.nan
+            self.update(zip(words, range(len(self), len(self) + len(words))))
+            self.logs.frombytes(logs.tobytes())
+
+    def score(self, texts: list[str | None]) -> list[np.ndarray | None]:
+        """Log probability of each text in every language; None without a letter."""
+        found = [words_of(text) for text in texts]
         if len(self) > REMEMBERED:
             self.forget(len(self) // 2)
-        return logs.sum(0) if len(logs) else None
+        self.learn(sorted(word for word in set().union(*found) if word not in self))
+        table, scores = np.frombuffer(self.logs).reshape(-1, self.languages), []
+        for words in found:
+            logs = table[np.fromiter(map(self.__getitem__, words), np.int64, len(words))]
+            logs = logs[~np.isnan(logs[:, 0])]
+            scores.append(logs.sum(0) if len(logs) else None)
+        return scores
 
     def forget(self, rows: int) -> None:
         """Drop the words that have been known longest."""
@@ -129,6 +158,11 @@ class LanguageModel:
     def __init__(self, languages: list[str], pieces: dict[str, tuple[float, ...]], usual: list[float]):
         self.languages, self.pieces, self.usual = languages, pieces, np.log(usual)
 
+    @cached_property
+    def words(self) -> WordScores:
+        """Scores of words, which a worker keeps from one task to the next."""
+        return WordScores(self.pieces, len(self.languages))
+
 
 def labelled_words(docs: DataFrame, learn: Column, per_language: int, text: str, lang: str) -> tuple[DataFrame, dict[str, int]]:
     """(lang, word, n) of about ``per_language`` labelled documents of each language, and how many documents each has."""
@@ -199,10 +233,12 @@ def identify_language(df: DataFrame, model: LanguageModel, text: str = "text") -
     @F.pandas_udf("lang_pred string, score double")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = sent.value
-        known = WordScores(model.pieces, len(model.languages))
         for texts in batches:
-            rows = []
-            for logs in map(known.score, texts) if model.languages else [None] * len(texts):
+            rows, scores = [], [None] * len(texts)
+            if model.languages:
+                parts = (texts.iloc[start : start + AT_ONCE] for start in range(0, len(texts), AT_ONCE))
+                scores = [logs for part in parts for logs in model.words.score(part.tolist())]
+            for logs in scores:
                 if logs is None:
                     rows.append((UNDECIDED, 0.0))
                 else:

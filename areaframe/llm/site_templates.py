@@ -10,6 +10,7 @@ recurs is a quotation and stays; only boxes that recur are deleted there.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from hashlib import blake2b
 from html import unescape
@@ -202,11 +203,12 @@ def _number(data: bytes) -> int:
     return int.from_bytes(blake2b(data, digest_size=8).digest(), "big", signed=True)
 
 
-def read_main_text(html: str | None) -> dict[str, list]:
+def read_main_text(html: str | None) -> dict:
     """What may be main text of a page, and the subtrees that hold any of it.
 
-    ``texts`` are the blocks, and subtree ``hashes[i]`` holds those from ``starts[i]`` up to
-    ``ends[i]``. ``contents`` are hashes by which pages are told apart, of the longest block first.
+    ``texts`` are the blocks, packed as they take most of the room that a page needs, and subtree
+    ``hashes[i]`` holds those from ``starts[i]`` up to ``ends[i]``. ``contents`` are hashes by which
+    pages are told apart, of the longest block first.
     """
     blocks, subtrees = read_page(html or "")
     before = list(accumulate((int(kept) for _, kept in blocks), initial=0))
@@ -214,7 +216,7 @@ def read_main_text(html: str | None) -> dict[str, list]:
     held = [(h, before[start], before[end]) for h, start, end in subtrees if before[start] < before[end]]
     longest = sorted({text for text in texts if len(text) >= OWN_CHARS}, key=lambda x: (-len(x), x)) or [" ".join(texts)]
     return {
-        "texts": texts,
+        "texts": zlib.compress("\n".join(texts).encode("utf-8", "surrogatepass")),
         "hashes": [h for h, _, _ in held],
         "starts": [start for _, start, _ in held],
         "ends": [end for _, _, end in held],
@@ -222,14 +224,15 @@ def read_main_text(html: str | None) -> dict[str, list]:
     }
 
 
-def without_template(page: dict[str, list], template: set[int]) -> str:
+def without_template(page: dict, template: set[int]) -> str:
     """The blocks that stand in no subtree of ``template``, joined by a space."""
-    inside = [0] * (len(page["texts"]) + 1)
+    texts = zlib.decompress(page["texts"]).decode("utf-8", "surrogatepass").split("\n")
+    inside = [0] * (len(texts) + 1)
     for subtree, start, end in zip(page["hashes"], page["starts"], page["ends"]):
         if subtree in template:
             inside[start] += 1
             inside[end] -= 1
-    return " ".join(text for text, depth in zip(page["texts"], accumulate(inside)) if not depth)
+    return " ".join(text for text, depth in zip(texts, accumulate(inside)) if not depth)
 
 
 def main_text_of(html: str | None, template: set[int]) -> str:
@@ -281,13 +284,13 @@ def extract_main_text(
     which is read once, less is written and shuffled.
     """
     columns = [c for c in (pages.columns if keep is None else keep) if c != "text"]
-    parts = "texts array<string>, hashes array<long>, starts array<int>, ends array<int>, contents array<long>"
+    parts = "texts binary, hashes array<long>, starts array<int>, ends array<int>, contents array<long>"
 
     @F.pandas_udf(parts)
     def read(htmls: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([read_main_text(h) for h in htmls], columns=["texts", "hashes", "starts", "ends", "contents"])
 
-    host = F.coalesce(F.try_parse_url(F.col(url), F.lit("HOST")), F.lit("")).alias("__host")
+    host = F.xxhash64(F.coalesce(F.try_parse_url(F.col(url), F.lit("HOST")), F.lit(""))).alias("__host")
     found = pages.select(
         F.struct(*columns).alias("__row") if columns else F.lit(None).alias("__row"),
         host,

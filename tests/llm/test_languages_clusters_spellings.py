@@ -45,22 +45,24 @@ def test_words_score_the_sum_over_all_segmentations():
             each = {
                 tuple(s): math.prod(likely.get(p, segment_languages.UNKNOWN if len(p) == 1 else 0) for p in s) for s in segmentations("▁" + word)
             }
-            assert scores.forward(word)[k] == pytest.approx(math.log(sum(each.values())))
+            assert scores.forward(["b", word, "aba"])[1, k] == pytest.approx(math.log(sum(each.values())))
             counts, want = Counter(), Counter()
             passes(word, likely, 3, 2.0, counts)
             for s, p in each.items():
                 for piece in s:
                     want[piece] += 2 * p / sum(each.values())
             assert all(counts[p] == pytest.approx(n) for p, n in want.items())
-    one, two = scores.forward("ab" * 400), scores.forward("ab" * 800)
+    one, two = scores.forward(["ab" * 400, "ab" * 800])
     assert np.isfinite([*one, *two]).all() and two == pytest.approx(2 * one, rel=0.01)
 
 
 def test_words_known_longest_are_forgotten(monkeypatch):
     monkeypatch.setattr(segment_languages, "REMEMBERED", 4)
     scores = WordScores({"a": (0.5, 0.1)}, 2)
-    first = scores.score("a aa aaa aaaa aaaaa").copy()
-    assert set(scores) == {"aaa", "aaaa", "aaaaa"} and scores.score("a aa aaa aaaa aaaaa") == pytest.approx(first)
+    first = scores.score(["a aa aaa aaaa aaaaa", None, "²"])
+    again = scores.score(["a aa aaa aaaa aaaaa"])
+    assert first[1:] == [None, None] and again[0] == pytest.approx(first[0])
+    assert scores.score(["aaa"])[0] == pytest.approx(scores.forward(["aaa"])[0]) and len(scores) < 8
 
 
 def test_languages_are_told_apart_on_held_out_texts(spark, model_file):
