@@ -116,10 +116,6 @@ def cells(min_x: str, min_y: str, max_x: str, max_y: str, size: float) -> Column
     return F.flatten(F.transform(ix, lambda i: F.transform(iy, lambda j: i * F.lit(2**31) + j)))
 
 
-def cell_of(x: Column, y: Column, size: float) -> Column:
-    return F.floor(x / size) * F.lit(2**31) + F.floor(y / size)
-
-
 # Coordinate systems the jobs accept: NAD83 and WGS84 degrees (treated as the
 # same, a metre-scale approximation) and spherical web mercator metres.
 DEGREE_SYSTEMS = {"EPSG:4269", "EPSG:4326"}

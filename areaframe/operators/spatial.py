@@ -1,17 +1,9 @@
-"""Spatial joins and overlays as Spark jobs.
+"""Overlays and other work on shapes as Spark jobs.
 
-Spark has no spatial index, and a join on box overlap alone plans as a nested
-loop.  ``grid_pairs`` turns it into an equi-join: each box is exploded into
-the grid cells it covers, the sides are joined on the cell (plus any extra
-keys such as the state), and a pair is emitted only from the cell holding the
-lower-left corner of the two boxes' overlap, so every pair appears once
-without a ``distinct``.  Only ids and boxes travel through the explode.
-
-The exact work on each candidate pair or group runs in Arrow-batched Python
-(``mapInArrow`` / ``applyInArrow``) with the kernels in
-:mod:`areaframe.functions.planar`.  Large partners are clipped to the target's
-padded box first, so a metro or lake that meets many places is never copied
-whole into every pair's computation.
+Spark has no spatial index, and a join on box overlap alone plans as a nested loop. Layers are
+therefore cut at grid cells first and joined on the cell, see :mod:`areaframe.operators.cells`.
+The exact work on each pair or group runs in Arrow-batched Python (``mapInArrow`` /
+``applyInArrow``) with the kernels in :mod:`areaframe.functions.planar`.
 """
 
 from __future__ import annotations
@@ -22,11 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areaframe.functions import geo_arrow, planar
-from areaframe.functions.geometry_columns import all_points, bounds, cell_of, cells
 
-DEFAULT_CELL = 0.25  # grid cell edge, degrees
 BOX_COLS = ("min_x", "min_y", "max_x", "max_y")
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
 def python_partitions(spark) -> int:
@@ -49,77 +38,6 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(n, *keys) if keys else df.repartition(n)
 
 
-def with_bounds(df: DataFrame, geom: str = "geometry") -> DataFrame:
-    """Add the shape's bounding box; empty shapes get null bounds."""
-    return df.withColumns(bounds(geom))
-
-
-def grid_pairs(
-    left: DataFrame,
-    right: DataFrame,
-    left_cols: list[str],
-    right_cols: list[str],
-    keys: list[str] | None = None,
-    cell: float = DEFAULT_CELL,
-) -> DataFrame:
-    """Pairs of rows whose bounding boxes overlap or touch.
-
-    ``left``/``right`` carry ``min_x, min_y, max_x, max_y``; the result has
-    ``left_cols``, ``right_cols`` and both boxes (prefixed ``l_`` and ``r_``).
-    Rows with null boxes (empty shapes) meet nothing.
-    """
-    keys = keys or []
-
-    def side(df: DataFrame, prefix: str, cols: list[str]) -> DataFrame:
-        boxed = df.where(F.col("min_x").isNotNull())
-        return boxed.select(
-            *[F.col(k) for k in keys],
-            *[F.col(c) for c in cols],
-            *[F.col(b).alias(prefix + b) for b in BOX_COLS],
-            F.explode(cells("min_x", "min_y", "max_x", "max_y", cell)).alias("cell"),
-        )
-
-    lt = side(left, "l_", left_cols)
-    rt = side(right, "r_", right_cols)
-    joined = lt.join(rt, [*keys, "cell"], "inner")
-    overlap = (
-        (F.col("l_min_x") <= F.col("r_max_x"))
-        & (F.col("r_min_x") <= F.col("l_max_x"))
-        & (F.col("l_min_y") <= F.col("r_max_y"))
-        & (F.col("r_min_y") <= F.col("l_max_y"))
-    )
-    corner = cell_of(F.greatest("l_min_x", "r_min_x"), F.greatest("l_min_y", "r_min_y"), cell)
-    return joined.where(overlap & (F.col("cell") == corner)).drop("cell")
-
-
-def broadcast_shapes(df: DataFrame, id_col: str, geom: str = "geometry", limit_bytes: int = BROADCAST_LIMIT_BYTES):
-    """Send a small shape layer to every executor once, keyed by id; ``None`` when too big.
-
-    The size is measured first, so a layer that grows past ``limit_bytes`` is
-    left to a shuffled join instead.
-    """
-    row = df.select(
-        F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(F.size(all_points(geom))), F.lit(0)).alias("points")
-    ).first()
-    if int(row["points"]) * 16 + int(row["rows"]) * 256 > limit_bytes:
-        return None
-    table = df.select(F.col(id_col).alias("id"), F.col(geom).alias("geometry")).toArrow()
-    return df.sparkSession.sparkContext.broadcast(table)
-
-
-_DECODED: list = []  # [(broadcast, {id: shape})] for the layer last used in this worker
-
-
-def _lookup(bc) -> dict:
-    """The broadcast layer as {id: shape}, decoded once per Python worker."""
-    if _DECODED and _DECODED[0][0] is bc:
-        return _DECODED[0][1]
-    table = bc.value
-    found = dict(zip(table.column("id").to_pylist(), geo_arrow.decode(table.column("geometry"))))
-    _DECODED[:] = [(bc, found)]
-    return found
-
-
 def _column(batch: pa.RecordBatch, name: str):
     return batch.column(batch.schema.get_field_index(name))
 
@@ -167,15 +85,8 @@ def overlay_pairs(
     right_geom: str = "r_geometry",
     with_shape: bool = False,
     with_touch: bool = False,
-    right_shapes=None,
 ) -> DataFrame:
-    """Intersection area (and optionally shape, bounds and contact) of each pair.
-
-    ``pairs`` carries both ids, the left geometry, the left box and either the
-    right geometry or, when ``right_shapes`` (from :func:`broadcast_shapes`)
-    is given, only the right id.  The right shape is clipped to the left box,
-    padded so clip edges never touch the left shape, before the exact overlay.
-    """
+    """Intersection area (and optionally shape, bounds and contact) of each pair of ids and geometries."""
     out_fields = [
         pa.field(left_id, pa.string()),
         pa.field(right_id, pa.string()),
@@ -195,17 +106,11 @@ def overlay_pairs(
             lg = geo_arrow.decode(_column(batch, left_geom))
             lids = _column(batch, left_id).to_pylist()
             rids = _column(batch, right_id).to_pylist()
-            if right_shapes is not None:
-                layer = _lookup(right_shapes)
-                rg = [layer.get(r, []) for r in rids]
-            else:
-                rg = geo_arrow.decode(_column(batch, right_geom))
-            boxes = np.column_stack([_column(batch, "l_" + c).to_numpy(zero_copy_only=False) for c in BOX_COLS])
+            rg = geo_arrow.decode(_column(batch, right_geom))
             areas, shapes, bnds, meets = [], [], [], []
             for k in range(batch.num_rows):
                 lrings = planar.shape_rings(lg[k])
-                box = planar.padded_box(tuple(boxes[k]))
-                rrings = planar.clip_shape_to_box(rg[k], box)
+                rrings = planar.shape_rings(rg[k])
                 arr = planar.Arrangement([lrings, rrings])
 
                 def both(p):
@@ -236,7 +141,7 @@ def overlay_pairs(
                 cols.append(pa.array(meets, pa.bool_()))
             yield pa.RecordBatch.from_arrays(cols, schema=out_schema)
 
-    return spread(pairs).mapInArrow(run, ", ".join(ddl))
+    return pairs.select(left_id, right_id, left_geom, right_geom).mapInArrow(run, ", ".join(ddl))
 
 
 def per_shape(df: DataFrame, keep_cols: list[str], fn, out_fields: list[tuple[str, pa.DataType, str]], geom: str = "geometry") -> DataFrame:

@@ -1,17 +1,14 @@
 """Boundary layers: dried and cleaned places, metro shapes, overlaps with metros.
 
 Cleaning a place erases the water of its own state, thins the outline at
-0.001 degrees and makes it valid.  Which water meets which place is decided
-by a grid-cell equi-join keyed on the state; each lake is clipped to the
-place's padded box before the shuffle, so a big lake bordering many places
-costs a bounded piece per place.  Places and their pieces meet in a cogroup
-keyed by place id, where the exact difference runs in Arrow batches.
-
-Metro assignment joins cleaned places to metros on grid cells and measures
-each pair's overlap exactly.  The metro layer is fixed-size: after a size
-check it is sent to each executor once as a broadcast variable and looked up
-by id, so a metro meeting many places is not copied into every pair; a layer
-over the bound falls back to a shuffled join.
+0.001 degrees and makes it valid.  Water is cut at grid cells before it meets
+any place, so a lake on which thousands of places lie is spread over its cells.
+Places and the water near them meet in a cogroup keyed by place id, where the
+exact difference runs in Arrow batches.
+
+Metros are cut in the same way.  What of a metro lies near a place is put
+together again, clipped to the place's box, and measured exactly.  The plan is
+the same for a few metros and for any number of them.
 """
 
 from __future__ import annotations
@@ -23,7 +20,8 @@ from pyspark.sql import functions as F
 
 from areaframe.functions import geo_arrow, planar, shape_checks
 from areaframe.functions.geo_arrow import GEOMETRY_DDL
-from areaframe.operators.spatial import broadcast_shapes, grid_pairs, overlay_pairs, spread, with_bounds
+from areaframe.operators.cells import pieces_near
+from areaframe.operators.spatial import overlay_pairs, spread
 from areaframe.sources.tables import read_table
 from areaframe.stages import stage
 
@@ -120,35 +118,13 @@ def _dry_group(places: pa.Table, pieces: pa.Table) -> pa.Table:
     return pa.Table.from_arrays(cols, schema=schema)
 
 
-def _clip_to_place_box(batches):
-    schema = pa.schema([("GEOID", pa.string()), ("hydro_id", pa.int64()), ("geometry", geo_arrow.GEOMETRY_TYPE)])
-    for batch in batches:
-        t = pa.Table.from_batches([batch])
-        geoms = geo_arrow.decode(t.column("w_geometry"))
-        box = np.column_stack([t.column("l_" + c).to_numpy(zero_copy_only=False) for c in ("min_x", "min_y", "max_x", "max_y")])
-        out = []
-        for k, g in enumerate(geoms):
-            rings = planar.clip_shape_to_box(g, planar.padded_box(tuple(box[k])))
-            out.append([[r] for r in rings])
-        yield pa.RecordBatch.from_arrays(
-            [t.column("GEOID").combine_chunks(), t.column("hydro_id").combine_chunks().cast(pa.int64()), geo_arrow.encode(out)],
-            schema=schema,
-        )
-
-
 def dry_places(place_shapes: DataFrame, water_areas: DataFrame) -> DataFrame:
     """Every place with its area before and after erasing its own state's water,
     and its cleaned (dried, thinned, valid) boundary."""
-    places = with_bounds(place_shapes.select("GEOID", "STATEFP", "STUSPS", "NAMELSAD", "geometry"))
-    water = with_bounds(water_areas.select("hydro_id", "STATEFP", "geometry"))
-    pairs = grid_pairs(places, water, ["GEOID"], ["hydro_id"], keys=["STATEFP"])
-    pieces = (
-        pairs.join(water.select("hydro_id", F.col("geometry").alias("w_geometry")), "hydro_id")
-        .select("GEOID", "hydro_id", "l_min_x", "l_min_y", "l_max_x", "l_max_y", "w_geometry")
-        .mapInArrow(_clip_to_place_box, f"GEOID string, hydro_id bigint, geometry {GEOMETRY_DDL}")
-    )
+    places = place_shapes.select("GEOID", "STATEFP", "STUSPS", "NAMELSAD", "geometry")
+    pieces = pieces_near(places, water_areas, "GEOID", "hydro_id", keys=["STATEFP"])
     return (
-        spread(places.select("GEOID", "STATEFP", "STUSPS", "NAMELSAD", "geometry"), "GEOID")
+        spread(places, "GEOID")
         .groupBy("GEOID")
         .cogroup(spread(pieces, "GEOID").groupBy("GEOID"))
         .applyInArrow(_dry_group, DRIED_DDL)
@@ -164,16 +140,10 @@ def metro_layer(metro_shapes: DataFrame) -> DataFrame:
 def overlaps_with_metros(places: DataFrame, metros: DataFrame, with_shape: bool = False, with_touch: bool = False) -> DataFrame:
     """Exact overlap of every place (``place_2020_id``, ``geometry``) with every metro
     (``cbsa_2020_id``, ``geometry``) whose box meets it."""
-    pb = with_bounds(places.select("place_2020_id", "geometry"))
-    mb = with_bounds(metros.select("cbsa_2020_id", "geometry"))
-    pairs = grid_pairs(pb, mb, ["place_2020_id"], ["cbsa_2020_id"])
-    with_place = pairs.join(places.select("place_2020_id", F.col("geometry").alias("l_geometry")), "place_2020_id")
-    layer = broadcast_shapes(metros, "cbsa_2020_id")
-    if layer is not None:
-        # the fixed-size metro layer reaches each executor once instead of once per pair
-        return overlay_pairs(with_place, "place_2020_id", "cbsa_2020_id", with_shape=with_shape, with_touch=with_touch, right_shapes=layer)
-    full = with_place.join(metros.select("cbsa_2020_id", F.col("geometry").alias("r_geometry")), "cbsa_2020_id")
-    return overlay_pairs(full, "place_2020_id", "cbsa_2020_id", with_shape=with_shape, with_touch=with_touch)
+    near = pieces_near(places, metros, "place_2020_id", "cbsa_2020_id")
+    clipped = spread(near, "place_2020_id").groupBy("place_2020_id", "cbsa_2020_id").agg(F.flatten(F.collect_list("geometry")).alias("r_geometry"))
+    own = spread(places.select("place_2020_id", F.col("geometry").alias("l_geometry")), "place_2020_id")
+    return overlay_pairs(own.join(clipped, "place_2020_id"), "place_2020_id", "cbsa_2020_id", with_shape=with_shape, with_touch=with_touch)
 
 
 def rank_overlaps(overlaps: DataFrame) -> DataFrame:

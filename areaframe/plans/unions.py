@@ -33,26 +33,12 @@ def state_water_union(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mapped_places_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mapped place boundaries dissolved per state prefix and overall ('ALL')."""
     layer = mapping.map_layer(spark, tables_dir).select(id_prefix("place_2020_id", 2).alias("state"), "geometry")
-    per_state = dissolve(layer, ["state"])
-    overall = per_state.select(F.lit("ALL").alias("state"), "features", "geometry").groupBy("state").applyInArrow(
-        _merge_partials, f"state string, features bigint, geometry {GEOMETRY_DDL}"
-    )
-    both = per_state.unionByName(overall)
+    both = dissolve(layer, ["state"]).unionByName(dissolve(layer.withColumn("state", F.lit("ALL")), ["state"]))
     return both.select(
         "state", F.col("features").alias("places"), ring_formula_area("geometry").alias("union_area"), "geometry"
     )
 
 
-def _merge_partials(table: pa.Table) -> pa.Table:
-    shapes = geo_arrow.decode(table.column("geometry"))
-    merged = planar.union([s for s in shapes if s])
-    total = int(pa.compute.sum(table.column("features")).as_py() or 0)
-    return pa.Table.from_arrays(
-        [table.column("state").combine_chunks()[:1], pa.array([total], pa.int64()), geo_arrow.encode([merged])],
-        names=["state", "features", "geometry"],
-    )
-
-
 REMAINDER_CELL = 0.5  # degrees; each metro is cut into pieces of at most this size
 
 
