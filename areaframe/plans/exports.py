@@ -17,7 +17,7 @@ from areaframe.functions import geo_arrow
 from areaframe.plans import affordability, boundaries, home_values
 from areaframe.session import run_dir, run_id
 from areaframe.sinks import geojson, geoparquet, shapefile
-from areaframe.sinks.text_files import read_data_lines, write_csv, write_lines
+from areaframe.sinks.text_files import read_data_lines, write_csv, write_csv_records, write_lines
 from areaframe.stages import full_path, replace_path
 
 ATTRIBUTE_COLUMNS = [c for c in affordability.FINAL_COLUMNS if c != "geometry"]
@@ -37,16 +37,15 @@ def place_values_quoted_csv(spark: SparkSession, tables_dir: str, root: str | No
         ("place", home_values.place_home_values(spark, tables_dir)),
         ("tract", home_values.tract_home_values(spark, tables_dir)),
     ):
-        path, header = write_csv(spark, df, output_dir(spark, tables_dir, f"{file}_values_csv", root), style="nonnumeric")
-        out.append(read_data_lines(spark, path, header).select(F.lit(file).alias("file"), "line"))
+        records = write_csv_records(spark, df, output_dir(spark, tables_dir, f"{file}_values_csv", root), style="nonnumeric")
+        out.append(records.select(F.lit(file).alias("file"), "line"))
     return out[0].unionByName(out[1])
 
 
 def raw_ratio_csv(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The unrounded ratio table as plain CSV with a header; returns the data lines."""
     raw = affordability.place_ratios_raw(spark, tables_dir).select(*affordability.RAW_RATIO_COLUMNS)
-    path, header = write_csv(spark, raw, output_dir(spark, tables_dir, "place_ratios_raw_csv", root))
-    return read_data_lines(spark, path, header)
+    return write_csv_records(spark, raw, output_dir(spark, tables_dir, "place_ratios_raw_csv", root))
 
 
 def table_csv(spark: SparkSession, df: DataFrame, path: str) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areaframe.functions.text import csv_field, csv_header
-from areaframe.stages import write_atomically
+from areaframe.stages import settled, write_atomically
 
 
 def csv_lines(df: DataFrame, style: str) -> DataFrame:
@@ -52,3 +52,13 @@ def write_csv(spark: SparkSession, df: DataFrame, path: str, style: str = "plain
     header = csv_header(df.columns, style)
     write_lines(spark, csv_lines(df, style), path, header)
     return path, header
+
+
+def write_csv_records(spark: SparkSession, df: DataFrame, path: str, style: str = "plain") -> DataFrame:
+    """Write ``df`` like :func:`write_csv` and return the ``line`` of every record.
+
+    A record whose text holds line breaks is one row, which the lines of the files alone do not tell.
+    """
+    records = settled(csv_lines(df, style))
+    write_lines(spark, records, path, csv_header(df.columns, style))
+    return records

@@ -13,9 +13,22 @@ from pyspark.sql import functions as F
 BODY_SCHEMA = "array<array<string>>"
 
 
+def numbers_as_text(body: Column) -> Column:
+    """A JSON text with its numbers in quotes, so that parsing leaves ``1.50`` and ``1E5`` as they are.
+
+    Between unescaped quotes every second part is a string, whose digits stay.
+    """
+    slash, quote = F.lit("\x01"), F.lit("\x02")  # JSON strings hold no control characters
+    hidden = F.replace(F.replace(body, F.lit("\\\\"), slash), F.lit('\\"'), quote)
+    parts = F.transform(
+        F.split(hidden, '"'), lambda part, i: F.when(i % 2 == 0, F.regexp_replace(part, r"-?[0-9][0-9.eE+-]*", '"$0"')).otherwise(part)
+    )
+    return F.replace(F.replace(F.array_join(parts, '"'), quote, F.lit('\\"')), slash, F.lit("\\\\"))
+
+
 def parsed(responses: DataFrame) -> DataFrame:
     """Add ``header`` (lower-cased row 0) and ``rows`` (later rows) to each response."""
-    arr = F.from_json(F.col("body"), BODY_SCHEMA)
+    arr = F.from_json(numbers_as_text(F.col("body")), BODY_SCHEMA)
     return responses.withColumn("_arr", arr).withColumns(
         {
             "header": F.transform(F.col("_arr")[0], lambda h: F.lower(h)),

@@ -21,6 +21,8 @@ from areaframe.session import checkpoint_root, run_dir, run_id
 _DONE: dict[tuple[str, str, str], tuple[str, str]] = {}
 _RESUME = {"on": False}
 _CODE_DIGEST: list[str] = []
+#: Fingerprints of input folders, kept while the outermost stage is built.
+_LISTED: dict[str, str] = {}
 
 
 def _code_digest() -> str:
@@ -151,13 +153,34 @@ def write_atomically(spark: SparkSession, final_path: str, write: Callable[[str]
     return final_path
 
 
+@contextlib.contextmanager
+def listed_once(spark: SparkSession, tables_dir: str):
+    """The fingerprint of the inputs, listed once for all stages that are built within this block.
+
+    A folder of many files takes long to list, and all stages of one run should see the same files.
+    """
+    outermost = tables_dir not in _LISTED
+    if outermost:
+        _LISTED[tables_dir] = input_fingerprint(spark, tables_dir)
+    try:
+        yield _LISTED[tables_dir]
+    finally:
+        if outermost:
+            del _LISTED[tables_dir]
+
+
 def stage(spark: SparkSession, tables_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Build, store and read back the stage ``name`` for the inputs in ``tables_dir``.
 
-    A stored stage is used again only while the input files are those it was built from.
+    A stored stage is used again only while the input files are those it was built from. Stages
+    that ``build`` calls for share one listing of the inputs.
     """
+    with listed_once(spark, tables_dir) as inputs:
+        return _stage(spark, tables_dir, name, build, inputs)
+
+
+def _stage(spark: SparkSession, tables_dir: str, name: str, build: Callable[[], DataFrame], inputs: str) -> DataFrame:
     key = (spark.sparkContext.applicationId, tables_dir, name)
-    inputs = input_fingerprint(spark, tables_dir)
     path, built_from = _DONE.get(key, (None, None))
     if built_from != inputs:
         path = _stored_stage(spark, tables_dir, name, inputs) if _RESUME["on"] else None

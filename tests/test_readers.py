@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from areaframe.sources.survey import payload_cells
 from areaframe.functions.geometry_columns import reproject
 from areaframe.sinks import geoparquet
 from areaframe.sources.csv_files import read_csv_typed
@@ -55,3 +56,13 @@ def test_reprojection_systems(spark):
     assert abs(back[0][0][0].x + 100.0) < 1e-9 and abs(back[0][0][0].y - 40.0) < 1e-9
     with pytest.raises(ValueError):
         reproject("geometry", "EPSG:2163", "EPSG:4326")
+
+
+def test_numbers_in_survey_bodies_keep_their_text(spark):
+    body = r'[["Name","B 1","c"],["a \"7\", 8 \\", 1.50, null],["-3,4",-1E5,"\\\"9"],[true,0.10,12]]'
+    rows = [(1, "t", body), (2, "t", None), (3, "t", '[["x"]]')]
+    found = payload_cells(spark.createDataFrame(rows, "response_id long, table_id string, body string")).collect()
+    cells = {(r.row_no, r.field): r.value for r in found}
+    assert [cells[i, "b 1"] for i in (1, 2, 3)] == ["1.50", "-1E5", "0.10"]
+    assert [cells[i, "name"] for i in (1, 2, 3)] == ['a "7", 8 \\', "-3,4", "true"]
+    assert [cells[i, "c"] for i in (1, 2, 3)] == [None, '\\"9', "12"]

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 
 from areaframe.functions import geo_arrow, wkb
 from areaframe.sinks import geoparquet, shapefile
-from areaframe.sinks.text_files import read_data_lines, write_csv
+from areaframe.sinks.text_files import read_data_lines, write_csv, write_csv_records
 from areaframe.sources import geojson, wkb_columns
 
 GEOM = "array<array<array<struct<x:double,y:double>>>>"
@@ -138,3 +138,11 @@ def test_feature_collections_per_partition_read_back(spark, scratch):
     got = {r.properties["GEOID"]: r.geometry for r in geojson.read_features(spark, f"{scratch}/fc/*.txt").collect()}
     assert set(got) == {r[0] for r in rows} and got["9"] == []
     assert [(p.x, p.y) for p in got["2"][0][0]] == [(2.0, 0.0), (3.0, 0.0), (3.0, 1.0), (2.0, 0.0)]
+
+
+def test_a_record_with_line_breaks_is_one_row(spark, scratch):
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    for style in ("plain", "nonnumeric"):
+        records = write_csv_records(spark, df, f"{scratch}/{style}", style)
+        names = [next(csv.reader(io.StringIO(r.line)))[1] for r in records.collect()]
+        assert sorted(names) == sorted(name for _, name, *_ in ROWS)

@@ -2,7 +2,8 @@
 
 import shutil
 
-from areaframe.plans import home_values
+from areaframe import stages
+from areaframe.plans import affordability, home_values
 
 
 def test_a_changed_input_table_gives_a_new_result(spark, small_dir, tmp_path):
@@ -15,3 +16,11 @@ def test_a_changed_input_table_gives_a_new_result(spark, small_dir, tmp_path):
     (tables / "block_values.parquet").unlink()
     (tables / "new").rename(tables / "block_values.parquet")
     assert home_values.tract_home_values(spark, str(tables)).count() <= 4 < before
+
+
+def test_inputs_are_listed_once_per_run(spark, small_dir, monkeypatch):
+    listed = []
+    monkeypatch.setattr(stages, "input_fingerprint", lambda spark, tables_dir: listed.append(tables_dir) or f"{len(listed):040d}")
+    assert not affordability.place_affordability(spark, small_dir).isEmpty() and len(listed) == 1
+    affordability.place_affordability(spark, small_dir)
+    assert len(listed) == 2 and not stages._LISTED
