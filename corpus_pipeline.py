@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, tables_dir) and returns a DataFrame. It is written as Parquet and
 read again as the documents of the next, so a restart repeats one stage at most.
+
+Documents need doc_id, lang, source and text; other columns pass through whatever their names. Null
+and empty texts fail the quality rules, repeated rows are judged alike, and no documents give no tokens.
 """
 
 from __future__ import annotations
@@ -21,8 +24,12 @@ from areaframe.llm.written import written
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without the lines that their source repeats."""
-    kept = apply_quality_rules(docs, clean=True).where("kept").select(*docs.columns)
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    own = {c: f"doc_{i}" for i, c in enumerate(docs.columns)}
+    judged = apply_quality_rules(docs.withColumnsRenamed(own), own["text"], own["source"], clean=True)
+    kept = judged.where("kept").select(*own.values()).toDF(*docs.columns)
+    if "n_chars" in own:
+        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return kept
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
