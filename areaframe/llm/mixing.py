@@ -19,6 +19,8 @@ from areaframe.llm.written import written
 
 #: Documents settled in one chunk, and leftovers in one node of the tree, on average.
 CHUNK = 100
+#: Copies of a row that are numbered together.
+BLOCK = 10_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
@@ -81,25 +83,21 @@ def _settle(units: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def mix_sources(
-    rows: DataFrame,
-    weights: tuple[float, ...] = (5, 2, 1),
-    share: float = 1.5,
-    most: float = 2.0,
-    seed: int = 0,
-) -> DataFrame:
-    """Rows (source, size and any others) with source_size, target and copies, the times each is taken.
+def _mix(rows: DataFrame, weights: tuple[float, ...], share: float, most: float, seed: int) -> DataFrame:
+    """The different ``rows`` with source_size, target, equal, whole and extra.
 
-    Rows without words are never taken. Repeated rows are drawn each on its own. A null source
-    is a source of its own. The draw depends on the rows and the seed alone, so reruns agree.
-    Columns source_size, target and copies are replaced.
+    Each of the ``equal`` rows that are alike is taken ``whole`` times, and ``extra`` of them once more.
+    Which of them makes no difference, so they share out their words among themselves first, and
+    one at most stays open to meet others: a row repeated a million times costs no more than another.
     """
-    names = [c for c in rows.columns if c not in ("source_size", "target", "copies")]
-    rows = rows.select(*names)
-    sums = rows.groupBy("source").agg(F.sum(F.coalesce("size", F.lit(0))).cast("long").alias("source_size"), F.count("*").alias("rows"))
+    names = rows.columns
+    rows = written(rows.groupBy(*names).agg(F.count("*").alias("__equal")), "different-rows")
+    size = F.coalesce(F.col("size"), F.lit(0))
+    sums = rows.groupBy("source").agg(F.sum(size * F.col("__equal")).cast("long").alias("source_size"), F.count("*").alias("rows"))
     sums = written(sums, "source-sizes")
     plan = source_targets(sums, weights, share, most).withColumnRenamed("source", "__source")
     times = F.coalesce(F.col("target") / F.col("source_size"), F.lit(0.0))
+    more = F.col("__equal") * (times - F.floor(times))
     drawn = F.xxhash64(F.lit(seed), *names)
     units = (
         rows.join(plan, F.col("source").eqNullSafe(F.col("__source")))
@@ -110,35 +108,71 @@ def mix_sources(
             F.pmod(drawn, F.ceil(F.col("rows") / CHUNK)).alias("chunk"),
             F.struct(
                 F.xxhash64(drawn).alias("at"),
-                F.coalesce(F.col("size"), F.lit(0)).cast("double").alias("size"),
-                (times - F.floor(times)).alias("part"),
+                size.cast("double").alias("size"),
+                (more - F.floor(more)).alias("part"),
                 F.floor(times).cast("int").alias("whole"),
-                F.struct(*names, "source_size", "target").alias("row"),
+                F.floor(more).alias("sure"),
+                F.struct(*names, "source_size", "target", F.col("__equal").alias("equal")).alias("row"),
             ).alias("unit"),
         )
         .drop("source_size", "target")
     )
-    empty = units.where(F.col("unit.size") == 0).select("unit.row.*", F.lit(0).alias("copies"))
+    empty = units.where(F.col("unit.size") == 0).select("unit.row.*", F.lit(0).alias("whole"), F.lit(0).cast("long").alias("extra"))
     units = units.where(F.col("unit.size") > 0)
 
+    def taken(part: Column) -> list[Column]:
+        return [F.col("done.row.*"), F.col("done.whole").alias("whole"), (F.col("done.sure") + part.cast("long")).alias("extra")]
+
     chunks = (sums.agg(F.max("rows")).first()[0] or 0) / CHUNK
-    copies = (F.col("done.whole") + F.col("done.part").cast("int")).alias("copies")
     results = [empty]
     while True:
         level = written(_settle(units, seed + len(results)), "mix-level")
-        results.append(level.select(F.explode("done").alias("done")).select("done.row.*", copies))
+        results.append(level.select(F.explode("done").alias("done")).select(*taken(F.col("done.part"))))
         if chunks <= 1:
             break
         chunks /= CHUNK
         units = level.select("source", F.floor(F.col("chunk") / CHUNK).alias("chunk"), F.col("rest").alias("unit"))
-    last = F.col("done.whole") + F.round("done.part").cast("int")
-    results.append(level.select(F.col("rest").alias("done")).select("done.row.*", last.alias("copies")))
+    results.append(level.select(F.col("rest").alias("done")).select(*taken(F.round("done.part"))))
     out = results[0]
-    for more in results[1:]:
-        out = out.union(more)
+    for more_rows in results[1:]:
+        out = out.union(more_rows)
     return out
 
 
+def _repeated(df: DataFrame, times: Column) -> DataFrame:
+    """Each row of ``df`` as often as ``times`` says, numbered from 0 by __at; no long list of numbers is built."""
+    blocks = F.sequence(F.lit(0).cast("long"), F.floor((times - 1) / BLOCK))
+    first = F.col("__block") * BLOCK
+    return (
+        df.withColumn("__times", times)
+        .where("__times > 0")
+        .withColumn("__block", F.explode(blocks))
+        .withColumn("__at", F.explode(F.sequence(first, F.least(first + BLOCK, F.col("__times")) - 1)))
+        .drop("__times", "__block")
+    )
+
+
+def mix_sources(
+    rows: DataFrame,
+    weights: tuple[float, ...] = (5, 2, 1),
+    share: float = 1.5,
+    most: float = 2.0,
+    seed: int = 0,
+) -> DataFrame:
+    """Rows (source, size and any others) with source_size, target and copies, the times each is taken.
+
+    Rows without words are never taken. The copies of repeated rows differ by one at most. A null source
+    is a source of its own. The draw depends on the rows and the seed alone, so reruns agree.
+    Columns source_size, target and copies are replaced.
+    """
+    names = [c for c in rows.columns if c not in ("source_size", "target", "copies")]
+    # Plain names inside, so that no column of the rows can be taken for one of the mix.
+    inner = [c if c in ("source", "size") else f"row_{i}" for i, c in enumerate(names)]
+    mixed = _repeated(_mix(rows.select(*names).toDF(*inner), weights, share, most, seed), F.col("equal"))
+    copies = F.col("whole") + (F.col("__at") < F.col("extra")).cast("int")
+    return mixed.select(*inner, "source_size", "target", copies.alias("copies")).toDF(*names, "source_size", "target", "copies")
+
+
 def mix_documents(spark, tables_dir: str) -> DataFrame:
     """Words that the training mix takes from every document, so that sources meet their target weights."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select(
@@ -152,15 +186,11 @@ def mix_documents(spark, tables_dir: str) -> DataFrame:
 def repeat_documents(docs: DataFrame) -> DataFrame:
     """``docs`` in the mix: each document as many times as the mix takes it, with its columns.
 
-    Repeated rows are mixed each on its own.
+    Repeated rows are taken as often as the mix takes them together.
     """
     key = ["__id", "__text"]
     keyed = docs.withColumns({"__id": F.xxhash64("doc_id", F.col("doc_id").isNull()), "__text": F.xxhash64("text")})
     slim = keyed.select(*key, "source", F.size(words_of(F.col("text"))).cast("long").alias("size"))
-    times = mix_sources(slim).groupBy(*key).agg(F.sum("copies").alias("__times")).where("__times > 0")
-    return (
-        keyed.dropDuplicates(key)
-        .join(times, key)
-        .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__times").cast("int"))))
-        .select(*docs.columns)
-    )
+    taken = F.sum(F.col("equal") * F.col("whole") + F.col("extra")).alias("__taken")
+    times = _mix(slim, (5, 2, 1), 1.5, 2.0, 0).groupBy(*key).agg(taken).where("__taken > 0")
+    return _repeated(keyed.dropDuplicates(key).join(times, key), F.col("__taken")).select(*docs.columns)

@@ -256,3 +256,14 @@ def test_quality_discriminant_on_held_out_documents(spark):
     assert all(0 <= r.score <= 1 for r in score_quality(documents(spark, [None, "", "x" * 100000]), model).collect())
     none = fit_discriminant(docs, labels.limit(0), "label", ~held_out())
     assert {r.score for r in score_quality(docs.limit(3), none).collect()} == {0.5}
+
+
+def test_rows_repeated_many_times_share_the_mix_evenly(spark):
+    rows = [(1, "a", 7)] * 30_001 + [(i, "b", 7) for i in range(2, 3000)]
+    mixed = mix_sources(spark.createDataFrame(rows, "equal long, source string, size long"))
+    out = mixed.groupBy("equal", "source", "target", "source_size", "copies").count().collect()
+    own = [r for r in out if r.source == "a"]
+    assert sum(r["count"] for r in own) == 30_001 and max(r.copies for r in own) - min(r.copies for r in own) <= 1
+    for source in "ab":
+        own = [r for r in out if r.source == source]
+        assert abs(sum(7 * r.copies * r["count"] for r in own) - own[0].target) <= 7
