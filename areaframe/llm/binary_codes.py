@@ -22,11 +22,16 @@ SEGMENT_BITS = 64 // SEGMENTS
 
 
 def sign_codes(vectors: pd.Series) -> pd.Series:
-    """64-bit codes of vectors: the signs of their first 64 numbers; missing and null ones count as negative."""
+    """64-bit codes of vectors: the signs of their numbers; missing and null ones count as negative.
+
+    A vector of more than 64 numbers fails: a part of it would have other neighbours.
+    """
     bits = np.zeros((len(vectors), 64), bool)
     for row, vector in zip(bits, vectors):
         if vector is not None:
-            known = np.array([np.nan if x is None else x for x in vector[:64]], float)
+            if len(vector) > 64:
+                raise ValueError(f"a vector of {len(vector)} numbers has no code of 64 bits")
+            known = np.array([np.nan if x is None else x for x in vector], float)
             row[: len(known)] = known > 0
     return pd.Series(np.packbits(bits, axis=1, bitorder="little").view("<i8").ravel())
 

@@ -4,6 +4,7 @@ import random
 import time
 
 import pandas as pd
+import pytest
 
 from areaframe.llm.binary_codes import nearest_codes, sign_codes
 from areaframe.llm.perspectives import TURNS, rotate_perspectives
@@ -111,3 +112,23 @@ def test_nearest_codes_equal_a_full_comparison(spark):
 def test_codes_of_odd_vectors():
     codes = sign_codes(pd.Series([None, [], [1.0, -1.0, None, 2.0], [-1.0] * 64, [1.0] * 64]))
     assert codes.tolist() == [0, 0, 9, 0, -1]
+
+
+def test_turns_without_numbers_are_dealt_into_slices(spark):
+    # made-up turns: half have lost their number and conversation, the others are in order
+    lost = [(None, None, "ab"[i % 2], f"lost {i}") for i in range(20 * TURNS)]
+    rows = lost + lost[:50] + [("c", i, "ab"[i % 2], f"turn {i}") for i in range(10)]
+    out = rotate_perspectives(spark.createDataFrame(rows, "conv_id string, turn long, role string, text string")).collect()
+    for name in "ab":
+        own = [r for r in out if r.perspective == name]
+        assert [[m.content for m in r.messages] for r in own if r.slice == 0] == [[f"turn {i}" for i in range(10)]]
+        slices = [[m.content for m in r.messages] for r in own if r.slice > 0]
+        assert sorted(sum(slices, [])) == sorted(r[3] for r in lost)
+        assert max(map(len, slices)) < 2 * TURNS
+
+
+def test_codes_hold_every_sign_or_fail():
+    codes = sign_codes(pd.Series([[1.0, -1.0, 0.5], None, [None, 2.0], [-1.0] * 63 + [1.0]]))
+    assert codes.tolist() == [5, 0, 2, -(1 << 63)]
+    with pytest.raises(ValueError, match="65 numbers"):
+        sign_codes(pd.Series([[1.0] * 65]))
