@@ -33,8 +33,12 @@ def place_value_checks(
     known_place: str = "4800417",
     states: int = 51,
     min_median: float = 200000,
+    tract_states: int | None = None,
 ) -> DataFrame:
-    """Unique places, enough places, a known place, state coverage and a plausible median."""
+    """Unique places, enough places, a known place, state coverage and a plausible median.
+
+    ``tract_states`` is for regions whose tracts lie in other states than their places.
+    """
     groups = home_values.place_value_groups_all(spark, tables_dir)
     places = home_values.place_home_values(spark, tables_dir)
     tracts = home_values.tract_home_values(spark, tables_dir)
@@ -49,7 +53,7 @@ def place_value_checks(
     )
     median = exact_medians(places.withColumn("_all", F.lit("all")), ["_all"], {"median": "avm_2023"})
     m = run_checks(median, [Check("median_place_value", F.max("median"), min_median, "gt")])
-    t = run_checks(tracts, [Check("tract_states", F.count_distinct(id_prefix("tract_2020_id", 2)), states, "eq")])
+    t = run_checks(tracts, [Check("tract_states", F.count_distinct(id_prefix("tract_2020_id", 2)), tract_states or states, "eq")])
     return g.unionByName(p).unionByName(m).unionByName(t)
 
 

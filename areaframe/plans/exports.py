@@ -76,13 +76,13 @@ def affordability_geojson(spark: SparkSession, tables_dir: str, root: str | None
 
 
 def feature_geoparquet(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Cleaned places and metros stored as GeoParquet; returns the stored WKB per feature."""
+    """Cleaned places and metros stored as GeoParquet in the order of their ids; returns the stored WKB per feature."""
     results = []
     for layer, id_col, df in (
         ("place", "place_2020_id", boundaries.clean_place_boundaries(spark, tables_dir)),
         ("metro", "cbsa_2020_id", boundaries.metro_boundaries(spark, tables_dir)),
     ):
-        path = geoparquet.write_geoparquet(spark, df, output_dir(spark, tables_dir, f"{layer}_geoparquet", root))
+        path = geoparquet.write_geoparquet(spark, df.orderBy(id_col), output_dir(spark, tables_dir, f"{layer}_geoparquet", root))
         stored = spark.read.parquet(path)
         results.append(stored.select(F.lit(layer).alias("layer"), F.col(id_col).alias("id"), F.col("geometry").alias("wkb")))
     return results[0].unionByName(results[1])

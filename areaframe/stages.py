@@ -63,25 +63,26 @@ def resumable():
         _RESUME["on"] = before
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    fs, p = _fs(spark, path)
+    return [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file; None if it does not exist."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return None
     stream = fs.open(p)
     try:
-        data = bytearray()
-        buf = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.byte, 4096)
-        while True:
-            n = stream.read(buf)
-            if n <= 0:
-                break
-            data.extend(bytes(buf)[:n])
-        return data.decode()
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, which appears whole or not at all."""
     def write(tmp: str) -> None:
         fs, p = _fs(spark, tmp)
         out = fs.create(p, True)
@@ -188,7 +189,7 @@ def _stage(spark: SparkSession, tables_dir: str, name: str, build: Callable[[],
         path = f"{run_dir(spark, tables_dir)}/stages/{run_id(spark)}/{name}-{inputs[:12]}"
         df = build()
         write_atomically(spark, path, lambda tmp: df.write.mode("overwrite").parquet(tmp))
-        _write_text(spark, f"{path}.fingerprint", inputs)
+        write_text(spark, f"{path}.fingerprint", inputs)
     _DONE[key] = (path, inputs)
     return spark.read.parquet(path)
 
@@ -201,7 +202,7 @@ def _stored_stage(spark: SparkSession, tables_dir: str, name: str, want: str) ->
     runs = sorted((st.getModificationTime(), st.getPath().toString()) for st in fs.listStatus(root) if st.isDirectory())
     for _, run in reversed(runs):
         candidate = f"{run}/{name}-{want[:12]}"
-        if _read_text(spark, f"{candidate}.fingerprint") == want and path_exists(spark, candidate):
+        if read_text(spark, f"{candidate}.fingerprint") == want and path_exists(spark, candidate):
             return candidate
     return None
 

@@ -24,3 +24,25 @@ def test_inputs_are_listed_once_per_run(spark, small_dir, monkeypatch):
     assert not affordability.place_affordability(spark, small_dir).isEmpty() and len(listed) == 1
     affordability.place_affordability(spark, small_dir)
     assert len(listed) == 2 and not stages._LISTED
+
+
+def test_small_files_read_back_whole(spark, scratch):
+    stages.write_text(spark, f"{scratch}/note", "naïve\n42")
+    assert stages.read_text(spark, f"{scratch}/note") == "naïve\n42"
+    assert stages.read_text(spark, f"{scratch}/none") is None
+    assert stages.list_names(spark, f"{scratch}/none") == []
+
+
+def test_a_new_run_takes_up_stored_stages(spark, scratch):
+    built = []
+
+    def build():
+        built.append(1)
+        return spark.range(3)
+
+    stages.write_text(spark, f"{scratch}/input", "a table")
+    with stages.resumable():
+        for _ in range(2):
+            assert stages.stage(spark, scratch, "numbers", build).count() == 3
+            stages.forget_stages()
+    assert len(built) == 1
