@@ -118,7 +118,7 @@ def write_state_archives(spark: SparkSession, df: DataFrame, path: str, state_co
         rows = list(zip(*[table.column(c).to_pylist() for c in cols])) if table.num_rows else []
         shapes = geo_arrow.decode(table.column("geometry"))
         data = shapefile.archive_bytes(f"places_{state}", fields, kinds, rows, shapes)
-        filesystem, base = geoparquet._filesystem(tmp_dir)
+        filesystem, base = geoparquet.file_system(tmp_dir)
         filesystem.create_dir(base, recursive=True)
         name = f"places_{state}.zip"
         temp = f"{base}/.{name}.{uuid.uuid4().hex}"

@@ -40,7 +40,7 @@ def wkb_column(geoms) -> pa.Array:
     return pa.array([wkb.encode(s) for s in geo_arrow.decode(geoms)], pa.binary())
 
 
-def _filesystem(path: str):
+def file_system(path: str):
     """The file system of a full path and the path within it; Spark's forms file:/ and s3a:// included."""
     scheme, colon, rest = path.partition(":")
     if not colon or "/" in scheme:
@@ -60,7 +60,7 @@ def write_geoparquet(spark: SparkSession, df: DataFrame, path: str, geom: str =
 
         ctx = TaskContext.get()
         part = ctx.partitionId() if ctx else 0
-        filesystem, base = _filesystem(tmp_dir)
+        filesystem, base = file_system(tmp_dir)
         filesystem.create_dir(base, recursive=True)
         final = f"{base}/part-{part:05d}.parquet"
         temp = f"{base}/.part-{part:05d}-{uuid.uuid4().hex}.parquet"
@@ -87,13 +87,13 @@ def write_geoparquet(spark: SparkSession, df: DataFrame, path: str, geom: str =
 
 def read_geo_metadata(path: str) -> dict:
     """The ``geo`` footer key of one GeoParquet file."""
-    filesystem, base = _filesystem(path)
+    filesystem, base = file_system(path)
     with filesystem.open_input_file(base) as f:
         meta = pq.ParquetFile(f).schema_arrow.metadata or {}
     return json.loads(meta[b"geo"])
 
 
 def list_parts(path: str) -> list[str]:
-    filesystem, base = _filesystem(path)
+    filesystem, base = file_system(path)
     infos = filesystem.get_file_info(pafs.FileSelector(base))
     return sorted(os.path.join(path, os.path.basename(i.path)) for i in infos if i.path.endswith(".parquet"))

@@ -1,11 +1,16 @@
 """Typed CSV reads, GeoParquet reads and coordinate-system handling."""
 
+import csv
+import random
+import zipfile
+
 import pytest
 from pyspark.sql import functions as F
 
 from areaframe.sources.survey import payload_cells
 from areaframe.functions.geometry_columns import reproject
 from areaframe.sinks import geoparquet
+from areaframe.sources.archives import read_csv_lines, read_zipped_csv
 from areaframe.sources.csv_files import read_csv_typed
 from areaframe.sources.wkb_columns import read_geoparquet
 
@@ -66,3 +71,39 @@ def test_numbers_in_survey_bodies_keep_their_text(spark):
     assert [cells[i, "b 1"] for i in (1, 2, 3)] == ["1.50", "-1E5", "0.10"]
     assert [cells[i, "name"] for i in (1, 2, 3)] == ['a "7", 8 \\', "-3,4", "true"]
     assert [cells[i, "c"] for i in (1, 2, 3)] == [None, '\\"9', "12"]
+
+
+def test_one_file_with_quoted_line_breaks_is_read_in_splits(spark, scratch):
+    rng = random.Random(5)
+    made_up = ["plain", 'say "hi"', "a,b", "two\nlines", "\n\n", "", "one\r\nmore", '"', "é"]
+    rows = [[str(i), rng.choice(made_up), rng.choice(made_up)] for i in range(3000)]
+    with open(f"{scratch}/long name+.csv", "w", encoding="latin-1", newline="") as f:
+        csv.writer(f).writerows([["id", "a", "b"], *rows])
+    with open(f"{scratch}/short.csv", "w", encoding="latin-1", newline="") as f:
+        f.write('id,a,b\n\n1,"x\n')
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        lines = read_csv_lines(spark, f"{scratch}/long*")
+        found = {r.line_no: r.fields for r in lines.collect()}
+        typed = read_csv_typed(spark, f"{scratch}/long*", {"b": "string", "id": "int"}, encoding="ISO-8859-1").collect()
+        assert spark.read.text(f"{scratch}/long*").rdd.getNumPartitions() > 20
+        with pytest.raises(Exception, match="a quote stays open"):
+            read_csv_lines(spark, f"{scratch}/short.csv").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert found == {i + 1: fields for i, fields in enumerate([["id", "a", "b"], *rows])}
+    assert lines.first().source_file == "long name+.csv"
+    assert sorted((r.id, r.b or "") for r in typed) == [(i, fields[2]) for i, fields in enumerate(rows)]
+
+
+def test_members_of_archives_are_read_one_by_one(spark, scratch):
+    with zipfile.ZipFile(f"{scratch}/a.zip", "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("x/1.csv", 'v,id\n1.50,"01"\n,"0\n2"\n')
+        z.writestr("2.CSV", "id,other,v\n03,z,\n")
+        z.writestr("empty.csv", "")
+        z.writestr("notes.txt", "id,v\n9,9\n")
+    with zipfile.ZipFile(f"{scratch}/none.zip", "w"):
+        pass
+    rows = read_zipped_csv(spark, scratch, ["id", "v"]).collect()
+    assert {r.id: r.v for r in rows} == {"01": "1.50", "0\n2": None, "03": None} and len(rows) == 3
