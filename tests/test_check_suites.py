@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from areaframe.plans import affordability, checks, refresh
+from areaframe.stages import write_atomically
 
 
 def test_final_checks_pass_when_parameters_fit(spark, small_dir):
@@ -34,11 +35,11 @@ def test_place_value_checks_fail_on_cue(spark, small_dir):
 
 def test_publish_writes_every_output(spark, small_dir, scratch):
     target = f"{scratch}/published"
-    refresh.publish(spark, small_dir, target)
+    write_atomically(spark, target, lambda folder: refresh.write_outputs(spark, small_dir, folder))
     names = set(os.listdir(target))
     assert {
         "place_values_csv", "tract_values_csv", "place_ratios_raw_csv", "metro_income_csv", "place_survey_values_csv",
         "data_dictionary_csv", "place_affordability_geojson", "map_layer_geojson", "place_affordability_shapefiles",
         "place_geoparquet", "metro_geoparquet",
     } <= names
-    assert not [n for n in os.listdir(scratch) if ".staging-" in n]
+    assert not [n for n in os.listdir(scratch) if ".tmp-" in n]
