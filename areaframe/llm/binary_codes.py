@@ -58,6 +58,25 @@ def _nearest(pairs: DataFrame, k: int) -> DataFrame:
     return pairs.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
+def _meeting(pending: DataFrame, index: DataFrame, radius: int) -> DataFrame:
+    """(code, distance, id) of the rows that share a segment with a query once ``radius`` of its bits are changed.
+
+    The changed segments are hundreds of times as many as the queries. They are shuffled: from the size
+    of the queries alone they would seem small enough to be gathered and sent to every executor.
+    """
+    probes = (
+        pending.withColumn("segment", F.explode(_segments(F.col("code"))))
+        .withColumn("flip", F.explode(F.array(*map(F.lit, _flips(radius)))))
+        .select("code", "within", "segment.n", F.col("segment.value").bitwiseXOR(F.col("flip")).alias("value"))
+    )
+    distance = F.bit_count(F.col("code").bitwiseXOR(F.col("found")))
+    met = probes.alias("p").hint("merge").join(
+        index.alias("i"),
+        (F.col("p.n") == F.col("i.n")) & (F.col("p.value") == F.col("i.value")) & (distance <= F.col("within")),
+    )
+    return met.select("code", distance.alias("distance"), F.explode("ids").alias("id"))
+
+
 def nearest_codes(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     """(query_id, rank, id, distance): the ``k`` nearest ``rows`` of every query, ties by least id.
 
@@ -77,17 +96,7 @@ def nearest_codes(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     pending = written(asked.select("code", F.lit(64).alias("within")).distinct(), "open-queries")
     best = None
     for radius in range(SEGMENT_BITS + 1):
-        probes = (
-            pending.withColumn("segment", F.explode(_segments(F.col("code"))))
-            .withColumn("flip", F.explode(F.array(*map(F.lit, _flips(radius)))))
-            .select("code", "within", "segment.n", F.col("segment.value").bitwiseXOR(F.col("flip")).alias("value"))
-        )
-        distance = F.bit_count(F.col("code").bitwiseXOR(F.col("found")))
-        met = probes.alias("p").join(
-            index.alias("i"),
-            (F.col("p.n") == F.col("i.n")) & (F.col("p.value") == F.col("i.value")) & (distance <= F.col("within")),
-        )
-        found = met.select("code", distance.alias("distance"), F.explode("ids").alias("id"))
+        found = _meeting(pending, index, radius)
         best = written(_nearest(found if best is None else best.drop("rank").union(found), k), "nearest")
         last = best.where(F.col("rank") == total).select(F.col("code").alias("__code"), F.col("distance").alias("__last"))
         pending = pending.join(last, F.col("code") == F.col("__code"), "left").where(

@@ -6,7 +6,7 @@ import time
 import pandas as pd
 import pytest
 
-from areaframe.llm.binary_codes import nearest_codes, sign_codes
+from areaframe.llm.binary_codes import _meeting, nearest_codes, sign_codes
 from areaframe.llm.perspectives import TURNS, rotate_perspectives
 from areaframe.llm.site_templates import extract_main_text, main_text_of
 
@@ -109,6 +109,14 @@ def test_nearest_codes_equal_a_full_comparison(spark):
     assert few.count() == 3 and nearest_codes(rows.limit(0), rows, 10).count() == 0
 
 
+def test_changed_segments_are_not_gathered_on_one_machine(spark):
+    pending = spark.createDataFrame([(5, 64)], "code long, within int")
+    index = spark.createDataFrame([(0, 7, 7, [1])], "n int, value long, found long, ids array<long>")
+    met = _meeting(pending, index, 1)
+    assert [tuple(r) for r in met.collect()] == [(5, 1, 1)]
+    assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
+
+
 def test_codes_of_odd_vectors():
     codes = sign_codes(pd.Series([None, [], [1.0, -1.0, None, 2.0], [-1.0] * 64, [1.0] * 64]))
     assert codes.tolist() == [0, 0, 9, 0, -1]
