@@ -1,5 +1,7 @@
 """Polygon kernel: hand-worked cases, an independent overlap formula and area laws."""
 
+import time
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -186,3 +188,17 @@ def test_union_of_many_shapes_folds_in_chunks():
     chain = [box(i, 0, i + 2, 1) for i in range(70)]
     c = P.union(chain)
     assert len(c) == 1 and abs(P.ring_formula_area(c) - 71) < 1e-9
+
+
+def test_many_holes_find_their_shells_without_comparing_all():
+    def square(x, y, size, turn=1):
+        return np.array([(x, y), (x + size, y), (x + size, y + size), (x, y + size), (x, y)], float)[::turn]
+
+    side = 110
+    spots = [(4 * x, 4 * y) for x in range(side) for y in range(side)]
+    rings = [square(-1, -1, 4 * side + 1)] + [square(x, y, 3, -1) for x, y in spots]
+    rings += [square(x + 0.5, y + 0.5, 2) for x, y in spots] + [square(x + 1, y + 1, 1, -1) for x, y in spots]
+    start = time.process_time()
+    shape = P.nest_rings(rings)
+    assert time.process_time() - start < 30
+    assert len(shape[0]) == side**2 + 1 and all(len(p) == 2 and (p[1][0] - p[0][0] < 1.6).all() for p in shape[1:])
