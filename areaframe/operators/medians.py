@@ -2,11 +2,11 @@
 
 ``exact_medians`` gives the exact, unweighted median of each measure per
 group, skipping nulls, with the mean of the two middle values for an even
-count.  Rows are first reduced to (group, measure, value) counts, which
-combines repeated values on the map side.  The counts are dealt into ranges of
-group and value, so a place holding a third of all blocks spreads over many
-tasks; a small table of totals says how many values of its group come before
-a range, and a running count within the range finds the middle ranks.
+count.  Values are sorted into steps of about an eighth.  Counts per group and
+step, combined on the map side, tell which step holds the middle ranks, and
+only the values of that step are ordered.  So each value is shuffled once at
+most, no group is sorted whole, and a place holding a third of all blocks
+spreads over its steps.
 
 ``approx_medians`` uses Spark's mergeable quantile sketch instead, for block
 files so large that the exact sort is too slow; its rank error is bounded by
@@ -39,35 +39,45 @@ def exact_medians(df: DataFrame, keys: list[str], measures: dict[str, Column | s
 
     A group whose measure has no non-null value gets null for it.
     """
-    return medians_from_counts(value_counts(df, keys, measures), keys, list(measures))
+    columns = [(F.col(c) if isinstance(c, str) else c).cast("double").alias(f"_{name}") for name, c in measures.items()]
+    # stored once, as they are read twice
+    rows = _long_form(settled(df.select(*keys, *columns)), keys, {name: f"_{name}" for name in measures})
+    return medians_from_counts(rows.withColumn("cnt", F.lit(1)), keys, list(measures))
+
+
+def _step(v: Column) -> Column:
+    """A number that grows with ``v``, the same for values within about an eighth; null for null."""
+    size = F.floor(F.log1p(F.abs(v) * 1e6) * 8).cast("double")
+    return F.when(F.isnan(v), F.lit(float("inf"))).otherwise(F.signum(v) * size)
 
 
 def medians_from_counts(counts: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
-    """Exact medians from (keys, m, v, cnt) rows as built by :func:`value_counts`."""
-    known = F.when(F.col("v").isNotNull(), F.col("cnt")).otherwise(0)
+    """Exact medians from (keys, m, v, cnt) rows as built by :func:`value_counts`; equal rows add up."""
     # a struct of keys matches itself in joins even where a key is null
-    rows = settled(
-        counts.select(F.struct(*keys, "m").alias("group"), "v", known.alias("here"))
-        .repartitionByRange("group", "v")
-        .withColumn("range", F.spark_partition_id())
-    )
-    before = Window.partitionBy("group").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = rows.groupBy("group", "range").agg(F.sum("here").alias("total")).select(
-        "group",
-        "range",
-        F.coalesce(F.sum("total").over(before), F.lit(0)).alias("earlier"),
-        F.sum("total").over(Window.partitionBy("group")).alias("n"),
+    rows = counts.select(F.struct(*keys, "m").alias("group"), _step(F.col("v")).alias("step"), "v", "cnt")
+    upto = Window.partitionBy("group").orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = F.when(F.col("v").isNotNull(), F.col("cnt")).otherwise(0)
+    n = F.sum("here").over(Window.partitionBy("group"))
+    steps = rows.groupBy("group", "step").agg(F.sum(known).alias("here")).select(
+        "group", "step", (F.sum("here").over(upto) - F.col("here")).alias("earlier"), "here", n.alias("n")
     )
-    within = Window.partitionBy("group", "range").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = rows.withColumn("within", F.sum("here").over(within)).join(ranges, ["group", "range"])
-    upto, n = F.col("earlier") + F.col("within"), F.col("n")
+    low, high = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1
+
+    def holds(rank: Column) -> Column:
+        return (F.col("earlier") < rank) & (rank <= F.col("earlier") + F.col("here"))
+
+    # a group without values keeps its one step, which meets no rows
+    middle = steps.where(holds(low) | holds(high) | (F.col("n") == 0)).select("group", "step", "earlier", "n")
+    near = middle.join(rows, ["group", "step"], "left").groupBy("group", "step", "earlier", "n", "v").agg(F.sum("cnt").alias("here"))
+    before = Window.partitionBy("group", "step").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    near = near.withColumn("earlier", F.col("earlier") + F.sum("here").over(before) - F.col("here"))
+    found = near.select("group", F.when(holds(low), F.col("v")).alias("low"), F.when(holds(high), F.col("v")).alias("high"))
 
-    def value_at(rank: Column, measure: str) -> Column:
-        holds = F.col("v").isNotNull() & (upto - F.col("here") < rank) & (rank <= upto)
-        return F.max(F.when(holds & (F.col("group.m") == measure), F.col("v")))
+    def middle_of(measure: str) -> Column:
+        own = F.col("group.m") == measure
+        return ((F.max(F.when(own, F.col("low"))) + F.max(F.when(own, F.col("high")))) / 2).alias(measure)
 
-    middles = [((value_at(F.floor((n + 1) / 2), m) + value_at(F.floor(n / 2) + 1, m)) / 2).alias(m) for m in measures]
-    return ranked.groupBy(*[F.col(f"group.{k}").alias(k) for k in keys]).agg(*middles)
+    return found.groupBy(*[F.col(f"group.{k}").alias(k) for k in keys]).agg(*[middle_of(m) for m in measures])
 
 
 def approx_medians(
