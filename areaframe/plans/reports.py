@@ -163,12 +163,15 @@ def duplicate_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     pv = home_values.place_home_values(spark, tables_dir)
 
     def summary(source: str, df: DataFrame, key: str, row_cols: list[str]) -> DataFrame:
-        keyed = df.select(F.col(key).alias("_k"), F.struct(*row_cols).alias("_r"))
-        return keyed.agg(
+        # dealt out first: a small file may hold more distinct rows than one task should
+        keyed = df.select(F.col(key).alias("_k"), F.struct(*row_cols).alias("_r")).repartition("_k", "_r")
+        per_row = keyed.groupBy("_k", "_r").agg(F.count(F.lit(1)).alias("n"))
+        per_key = per_row.groupBy("_k").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("r"))
+        return per_key.agg(
             F.lit(source).alias("source"),
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("_k").alias("distinct_keys"),
-            F.count_distinct("_r").alias("_distinct_rows"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+            F.count("_k").alias("distinct_keys"),
+            F.coalesce(F.sum("r"), F.lit(0)).alias("_distinct_rows"),
         ).select(
             "source", "rows", "distinct_keys", (F.col("rows") - F.col("distinct_keys")).alias("repeated_keys"),
             (F.col("rows") - F.col("_distinct_rows")).alias("repeated_rows"),

@@ -1,6 +1,7 @@
 """Aggregates over files that hold very many rows: their rows are dealt out before any task sorts them."""
 
 from areaframe.operators.keep_first import keep_first
+from areaframe.plans import reports
 
 
 def _plan(df) -> str:
@@ -12,3 +13,8 @@ def test_first_rows_are_sought_among_dealt_rows(spark):
     first = keep_first(rows, ["k"], ["n"], ["v"])
     assert sorted(map(tuple, first.collect()), key=str) == [("a", "x"), ("b", None)]
     assert "RepartitionByExpression" in _plan(first)
+
+
+def test_duplicates_are_counted_without_copying_rows(spark, small_dir):
+    summary = reports.duplicate_summary(spark, small_dir)
+    assert summary.count() == 3 and "Expand" not in _plan(summary)
