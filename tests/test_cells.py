@@ -5,7 +5,7 @@ import pytest
 
 from areaframe.functions import geo_arrow
 from areaframe.functions import planar as P
-from areaframe.operators.cells import CELL, cut
+from areaframe.operators.cells import CELL, cell_pieces, cut
 from areaframe.plans.boundaries import overlaps_with_metros
 
 
@@ -55,3 +55,11 @@ def test_overlaps_and_contact_across_cell_borders(spark):
                 assert found[p, m].overlap_area <= 1e-12
     assert found["left", "east"].meets and found["corner", "origin"].meets  # along an edge, and at one point
     assert not any(r.meets for (p, _), r in found.items() if p in ("far", "none"))
+
+
+def test_a_layer_in_one_file_is_cut_by_many_tasks(spark):
+    shapes = geo_arrow.encode([square(k, 0, 0.9) for k in range(20)]).to_pylist()
+    layer = spark.createDataFrame([(str(k), s) for k, s in enumerate(shapes)], f"id string, geometry {geo_arrow.GEOMETRY_DDL}").coalesce(1)
+    pieces = cell_pieces(layer, ["id"])
+    assert pieces.select("id").distinct().count() == 20
+    assert pieces.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
