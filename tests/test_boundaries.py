@@ -122,3 +122,30 @@ def test_drying_many_lakes_in_chunks():
     assert out["water_features"] == 100 and not out["fully_erased"]
     shape = _shape(out["geometry"])
     assert V.is_valid(shape) and sum(len(p) - 1 for p in shape) == 100
+
+
+def test_many_places_are_dried_together():
+    import pyarrow as pa
+
+    from areaframe.functions import geo_arrow
+
+    def square(x, size):
+        return [[np.array([[x, 0], [x + size, 0], [x + size, size], [x, size], [x, 0]], float)]]
+
+    # made-up places, of which the second has a lake
+    ids = ["1", "2", "3"]
+    places = pa.table({"GEOID": ids, "NAMELSAD": ids, "STUSPS": ids, "STATEFP": ids, "geometry": geo_arrow.encode([square(0, 1), square(2, 1), []])})
+    pieces = pa.table({"GEOID": ["2"], "hydro_id": [7], "geometry": geo_arrow.encode([square(2, 0.5)])})
+    out = boundaries._dry_group(places, pieces).to_pylist()
+    assert [(r["place_2020_id"], r["area_after"], r["water_features"], r["fully_erased"]) for r in out] == [
+        ("1", 1.0, 0, False), ("2", 0.75, 1, False), ("3", 0.0, 0, True)
+    ]
+
+
+def test_a_valid_ring_needs_no_overlay():
+    rng = np.random.default_rng(4)
+    for points in range(3, 40):
+        angles = np.sort(rng.uniform(0, 2 * np.pi, points))[:: rng.choice([1, -1])]
+        ring = P.close_ring(np.column_stack([np.cos(angles), np.sin(angles)]) * rng.uniform(1, 1.2, (points, 1)))
+        (got,), valid = V.checked_region([[ring]])
+        assert valid and np.array_equal(got[0], P.region([[ring]])[0][0])
