@@ -1,47 +1,33 @@
 """Place medians kept current while block value files arrive.
 
-The state is the (place, measure, value) occurrence counts that an exact
-median needs.  Each micro-batch adds its counts, and only the places it
-touched get their medians recomputed and replaced in the place table, so the
-table always equals the batch job over all rows read so far.
+The state is the values of every place, as an exact median needs them all.  Each
+micro-batch adds its own rows and leaves the earlier ones as they are stored.
+Only the places it touched are replaced in the place table, so the table always
+equals the batch job over all rows read so far.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from areaframe.operators.medians import medians_from_counts, value_counts
-from areaframe.plans.home_values import PLACE_KEYS, attach_places, clean_block_values
+from areaframe.plans.home_values import PLACE_KEYS, attach_places, clean_block_values, place_value_groups, valued_places
 from areaframe.streaming.versioned import VersionedTable, run_available
 
-COUNTS_SCHEMA = "place_2020_id string, PlaceName string, stab string, m string, v double, cnt bigint"
 PLACES_SCHEMA = "place_2020_id string, PlaceName string, stab string, avm_2023 double, avg_annual_hpa_2012_2024 double"
-MEASURES = {"avm": "avm_2023", "hpa": "avg_annual_hpa_2012_2024"}
 
 
 def run(spark: SparkSession, source_dir: str, crosswalk: DataFrame, state_dir: str) -> DataFrame:
     """Stream every block value file under ``source_dir`` into the place table; return it."""
-    counts = VersionedTable(spark, f"{state_dir}/counts", COUNTS_SCHEMA)
+    # the columns are the same as those of the place table, with a row per block
+    values = VersionedTable(spark, f"{state_dir}/values", PLACES_SCHEMA)
     places = VersionedTable(spark, f"{state_dir}/places", PLACES_SCHEMA)
     schema = spark.read.parquet(source_dir).schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = attach_places(clean_block_values(batch), crosswalk).dropna(how="any", subset=PLACE_KEYS)
-        fresh = value_counts(rows, PLACE_KEYS, MEASURES)
-        merged = (
-            counts.read_before(batch_id)
-            .unionByName(fresh)
-            .groupBy(*PLACE_KEYS, "m", "v")
-            .agg(F.sum("cnt").alias("cnt"))
-        )
-        counts.write(merged, batch_id)
-        stored = counts.read_before(batch_id + 1)
-        touched = fresh.select(*PLACE_KEYS).distinct()
-        redone = medians_from_counts(stored.join(touched, PLACE_KEYS, "left_semi"), PLACE_KEYS, list(MEASURES))
-        redone = redone.select(
-            *PLACE_KEYS, F.rint("avm").alias("avm_2023"), F.col("hpa").alias("avg_annual_hpa_2012_2024")
-        ).where(F.col("avm_2023").isNotNull())
+        values.write(rows.select(*PLACE_KEYS, "avm_2023", "avg_annual_hpa_2012_2024"), batch_id)
+        touched = values.read_version(batch_id).select(*PLACE_KEYS).distinct()
+        redone = valued_places(place_value_groups(values.read_all(batch_id))).join(touched, PLACE_KEYS, "left_semi")
         kept = places.read_before(batch_id).join(touched, PLACE_KEYS, "left_anti")
         places.write(kept.unionByName(redone), batch_id)
 

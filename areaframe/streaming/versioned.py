@@ -40,6 +40,13 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.parquet(self.path(older[-1]))
 
+    def read_version(self, version: int) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path(version))
+
+    def read_all(self, upto: int) -> DataFrame:
+        """All versions up to ``upto`` together, for a table whose versions each hold the rows of one batch."""
+        return self.spark.read.schema(self.schema).parquet(*[self.path(v) for v in self.versions() if v <= upto])
+
     def read_latest(self) -> DataFrame:
         vs = self.versions()
         if not vs:

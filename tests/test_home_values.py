@@ -1,4 +1,5 @@
 import statistics
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 from areaframe.operators.medians import exact_medians
 from areaframe.plans import home_values as hv
 from areaframe.plans import home_values_sql as q
+from areaframe.streaming import block_rollup
 from tests.helpers import assert_same_rows, duck
 
 
@@ -107,3 +109,12 @@ def test_home_value_jobs_match_sql_on_odd_rows(spark):
         (hv.tract_home_values, q.TRACT_HOME_VALUES_SQL),
     ):
         assert_same_rows(job(spark, odd), duck(odd, sql))
+
+
+def test_stream_state_stores_each_row_once(spark, scratch):
+    crosswalk = spark.createDataFrame([(str(b), "p", "P", "S") for b in range(9)], "block_2020 string, place_2020_id string, PlaceName string, stab string")
+    blocks = spark.range(9).select(F.col("id").cast("string").alias("block_2020"), F.col("id").cast("double").alias("p50_avm_202312"), F.lit(0.5).alias("avg_annual_hpa_2012_2024"))
+    blocks.repartition(3).write.parquet(f"{scratch}/files")
+    (place,) = block_rollup.run(spark, f"{scratch}/files", crosswalk, f"{scratch}/state").collect()
+    assert (place.avm_2023, place.avg_annual_hpa_2012_2024) == (4.0, 0.5)
+    assert sum(spark.read.parquet(str(v)).count() for v in Path(scratch, "state/values").glob("v=*")) == 9
