@@ -2,11 +2,10 @@
 
 ``exact_medians`` gives the exact, unweighted median of each measure per
 group, skipping nulls, with the mean of the two middle values for an even
-count.  Values are sorted into steps of about an eighth.  Counts per group and
-step, combined on the map side, tell which step holds the middle ranks, and
-only the values of that step are ordered.  So each value is shuffled once at
-most, no group is sorted whole, and a place holding a third of all blocks
-spreads over its steps.
+count.  Values are dealt out by group and by steps of about an eighth.  Counts
+per step tell which step holds the middle ranks, and only the values of that
+step are ordered.  So each value is shuffled once, no group is sorted whole, and
+a place holding a third of all blocks spreads over its steps.
 
 ``approx_medians`` uses Spark's mergeable quantile sketch instead, for block
 files so large that the exact sort is too slow; its rank error is bounded by
@@ -18,8 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from areaframe.stages import settled
-
 
 def _long_form(df: DataFrame, keys: list[str], measures: dict[str, Column | str]) -> DataFrame:
     pairs = [
@@ -29,9 +26,11 @@ def _long_form(df: DataFrame, keys: list[str], measures: dict[str, Column | str]
     return df.select(*keys, F.explode(F.array(*pairs)).alias("mv")).select(*keys, "mv.m", "mv.v")
 
 
-def value_counts(df: DataFrame, keys: list[str], measures: dict[str, Column | str]) -> DataFrame:
-    """Occurrences of every (group, measure, value), nulls included: the state an exact median needs."""
-    return _long_form(df, keys, measures).groupBy(*keys, "m", "v").agg(F.count(F.lit(1)).alias("cnt"))
+def _step(v: Column) -> Column:
+    """A number that grows with ``v``, the same for values within about an eighth; nulls come first, NaN last."""
+    size = F.floor(F.least(F.log1p(F.abs(v) * 1e6) * 8, F.lit(9000.0)))
+    step = F.when(F.isnan(v), F.lit(10_000)).otherwise((F.signum(v) * size).cast("int"))
+    return F.coalesce(step, F.lit(-10_000))
 
 
 def exact_medians(df: DataFrame, keys: list[str], measures: dict[str, Column | str]) -> DataFrame:
@@ -39,26 +38,13 @@ def exact_medians(df: DataFrame, keys: list[str], measures: dict[str, Column | s
 
     A group whose measure has no non-null value gets null for it.
     """
-    columns = [(F.col(c) if isinstance(c, str) else c).cast("double").alias(f"_{name}") for name, c in measures.items()]
-    # stored once, as they are read twice
-    rows = _long_form(settled(df.select(*keys, *columns)), keys, {name: f"_{name}" for name in measures})
-    return medians_from_counts(rows.withColumn("cnt", F.lit(1)), keys, list(measures))
-
-
-def _step(v: Column) -> Column:
-    """A number that grows with ``v``, the same for values within about an eighth; null for null."""
-    size = F.floor(F.log1p(F.abs(v) * 1e6) * 8).cast("double")
-    return F.when(F.isnan(v), F.lit(float("inf"))).otherwise(F.signum(v) * size)
-
-
-def medians_from_counts(counts: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
-    """Exact medians from (keys, m, v, cnt) rows as built by :func:`value_counts`; equal rows add up."""
     # a struct of keys matches itself in joins even where a key is null
-    rows = counts.select(F.struct(*keys, "m").alias("group"), _step(F.col("v")).alias("step"), "v", "cnt")
+    rows = _long_form(df, keys, measures).select(F.struct(*keys, "m").alias("group"), _step(F.col("v")).alias("step"), "v")
+    # one shuffle serves both the counts per step and the values of the middle steps
+    rows = rows.repartition("group", "step")
     upto = Window.partitionBy("group").orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    known = F.when(F.col("v").isNotNull(), F.col("cnt")).otherwise(0)
     n = F.sum("here").over(Window.partitionBy("group"))
-    steps = rows.groupBy("group", "step").agg(F.sum(known).alias("here")).select(
+    steps = rows.groupBy("group", "step").agg(F.count("v").alias("here")).select(
         "group", "step", (F.sum("here").over(upto) - F.col("here")).alias("earlier"), "here", n.alias("n")
     )
     low, high = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1
@@ -66,9 +52,10 @@ def medians_from_counts(counts: DataFrame, keys: list[str], measures: list[str])
     def holds(rank: Column) -> Column:
         return (F.col("earlier") < rank) & (rank <= F.col("earlier") + F.col("here"))
 
-    # a group without values keeps its one step, which meets no rows
+    # a group without values keeps its one step of nulls
     middle = steps.where(holds(low) | holds(high) | (F.col("n") == 0)).select("group", "step", "earlier", "n")
-    near = middle.join(rows, ["group", "step"], "left").groupBy("group", "step", "earlier", "n", "v").agg(F.sum("cnt").alias("here"))
+    # the few middle steps are hashed, so that the values need no sort
+    near = rows.join(middle.hint("shuffle_hash"), ["group", "step"]).groupBy("group", "step", "earlier", "n", "v").agg(F.count("v").alias("here"))
     before = Window.partitionBy("group", "step").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     near = near.withColumn("earlier", F.col("earlier") + F.sum("here").over(before) - F.col("here"))
     found = near.select("group", F.when(holds(low), F.col("v")).alias("low"), F.when(holds(high), F.col("v")).alias("high"))

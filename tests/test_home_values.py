@@ -111,6 +111,14 @@ def test_home_value_jobs_match_sql_on_odd_rows(spark):
         assert_same_rows(job(spark, odd), duck(odd, sql))
 
 
+def test_medians_shuffle_each_value_once(spark):
+    rows = spark.range(1000).select((F.col("id") % 7).cast("string").alias("k"), F.when(F.col("id") >= 0, F.col("id").cast("double")).alias("v"))
+    medians = exact_medians(rows, ["k"], {"m": "v"})
+    assert {r.k: r.m for r in medians.collect()} == {str(k): statistics.median(range(k, 1000, 7)) for k in range(7)}
+    plan = medians._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan.split("== Initial Plan ==")[0]
+
+
 def test_stream_state_stores_each_row_once(spark, scratch):
     crosswalk = spark.createDataFrame([(str(b), "p", "P", "S") for b in range(9)], "block_2020 string, place_2020_id string, PlaceName string, stab string")
     blocks = spark.range(9).select(F.col("id").cast("string").alias("block_2020"), F.col("id").cast("double").alias("p50_avm_202312"), F.lit(0.5).alias("avg_annual_hpa_2012_2024"))
