@@ -38,8 +38,7 @@ def crosswalk_lines_from_csv(spark: SparkSession, path: str, encoding: str = "la
     Fields are named by the first file's header line; the label line is dropped.
     """
     lines = archives.read_csv_lines(spark, path, encoding)
-    first = lines.where(F.col("line_no") == 1).orderBy("source_file").select("fields").first()
-    names = list(first["fields"]) if first else CROSSWALK_FIELDS
+    names = archives.first_header(spark, path, encoding) or CROSSWALK_FIELDS
     data = lines.where(F.col("line_no") > HEADER_LINES)
     cols = {name: F.try_element_at("fields", F.lit(i + 1)) for i, name in enumerate(names)}
     out = data.select("source_file", "line_no", *[cols[n].alias(n) for n in CROSSWALK_FIELDS if n in cols])

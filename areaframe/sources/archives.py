@@ -6,6 +6,7 @@ Archives are unpacked in parallel and never pass through the driver.
 from __future__ import annotations
 
 import csv
+import io
 import zipfile
 
 import pyarrow as pa
@@ -85,6 +86,19 @@ def read_csv_lines(spark: SparkSession, path: str, encoding: str = "latin-1", gl
     return records.mapInArrow(run, "source_file string, line_no bigint, fields array<string>")
 
 
+def first_header(spark: SparkSession, path: str, encoding: str = "latin-1", glob: str = "*.csv") -> list[str]:
+    """Fields of the first record of the first file under ``path`` that is not empty; only its beginning is read."""
+    def run(batches):
+        for b in batches:
+            for file in b.column(0).to_pylist():
+                with _opened(file) as f, io.TextIOWrapper(f, encoding, "replace", newline="") as text:
+                    yield pa.RecordBatch.from_arrays([pa.array([next(csv.reader(text), [])], pa.list_(pa.string()))], ["fields"])
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).where(F.col("length") > 0).select("path")
+    first = files.orderBy(F.element_at(F.split("path", "/"), -1)).limit(1).mapInArrow(run, "fields array<string>").first()
+    return list(first["fields"]) if first else []
+
+
 def read_shapefile_archives(spark: SparkSession, path: str, fields: list[str]) -> DataFrame:
     """Features of every zipped shapefile under ``path``: the named text fields and the geometry."""
     schema = pa.schema([(f, pa.string()) for f in fields] + [("geometry", geo_arrow.GEOMETRY_TYPE)])

@@ -1,6 +1,7 @@
 """Typed CSV reads, GeoParquet reads and coordinate-system handling."""
 
 import csv
+import os
 import random
 import zipfile
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from areaframe.sources.survey import payload_cells
 from areaframe.functions.geometry_columns import reproject
 from areaframe.sinks import geoparquet
-from areaframe.sources.archives import read_csv_lines, read_zipped_csv
+from areaframe.sources.archives import first_header, read_csv_lines, read_zipped_csv
 from areaframe.sources.csv_files import read_csv_typed
 from areaframe.sources.wkb_columns import read_geoparquet
 
@@ -107,3 +108,10 @@ def test_members_of_archives_are_read_one_by_one(spark, scratch):
         pass
     rows = read_zipped_csv(spark, scratch, ["id", "v"]).collect()
     assert {r.id: r.v for r in rows} == {"01": "1.50", "0\n2": None, "03": None} and len(rows) == 3
+
+
+def test_first_header_of_the_first_file(spark, scratch):
+    for name, text in (("c.csv", "x,y\n1,2\n"), ("b.csv", 'pl\xe4ce,"a, ""b"""\n1,2\n'), ("a.csv", "")):
+        with open(os.path.join(scratch, name), "w", encoding="latin-1") as f:
+            f.write(text)
+    assert first_header(spark, scratch) == ["pl\xe4ce", 'a, "b"']
