@@ -202,3 +202,16 @@ def test_many_holes_find_their_shells_without_comparing_all():
     shape = P.nest_rings(rings)
     assert time.process_time() - start < 30
     assert len(shape[0]) == side**2 + 1 and all(len(p) == 2 and (p[1][0] - p[0][0] < 1.6).all() for p in shape[1:])
+
+
+def test_area_within_boxes_needs_no_overlay():
+    def box(x0, y0, x1, y1):
+        return np.array([(x0, y0), (x1, y0), (x1, y1), (x0, y1), (x0, y0)], float)
+
+    frame = [[box(0, 0, 4, 4), box(1, 1, 3, 3)[::-1]]]
+    assert P.area_in_boxes(frame, [box(-1, -1, 2, 5), box(2, -1, 3, 5)]) == 8
+    assert P.area_in_boxes(frame, []) == 0
+    # boxes that overlap, a box with a hole and a triangle are left to the overlay
+    assert P.area_in_boxes(frame, [box(-1, -1, 2, 5), box(1, -1, 3, 5)]) is None
+    assert P.area_in_boxes(frame, [box(-1, -1, 5, 5), box(1, 1, 2, 2)]) is None
+    assert P.area_in_boxes(frame, [np.array([(0, 0), (4, 0), (0, 4), (0, 0)], float)]) is None

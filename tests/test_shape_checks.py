@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from areaframe.functions.shape_checks import is_valid
+from areaframe.functions.shape_checks import is_valid, problems, problems_of_each, thin_and_check, thin_shape
 
 
 def ring(*points):
@@ -29,3 +29,19 @@ CASES = {
 def test_validity(name):
     shape, valid = CASES[name]
     assert is_valid(shape) == valid
+
+
+def test_shapes_checked_together_do_not_meet():
+    # all cases lie at the same place, so edges of different shapes cross
+    shapes = [shape for shape, _ in CASES.values()] * 2
+    assert [not found for found in problems_of_each(shapes)] == [valid for _, valid in CASES.values()] * 2
+    assert problems_of_each(shapes) == [problems(shape) for shape in shapes]
+
+
+def test_outlines_thinned_together_equal_those_thinned_alone():
+    # the second ring's tooth is thin, the third one's is not; the last has only repeated points
+    shapes = [[[SQUARE]], [[ring((0, 0), (2, 0.0005), (4, 0), (4, 4), (0, 4))]], [[ring((0, 0), (2, 1), (4, 0), (4, 4), (0, 4))]], [[ring((1, 1), (1, 1), (1, 1), (1, 1))]]]
+    together = thin_and_check(shapes, 0.001, [None] * 4)
+    assert [len(shape[0][0]) for shape, _ in together] == [5, 5, 6, 5]
+    for shape, (thinned, _) in zip(shapes, together):
+        assert np.array_equal(thinned[0][0], thin_shape(shape, 0.001)[0][0])
