@@ -67,6 +67,28 @@ def outline(edges: np.ndarray, cell: float = CELL):
     return [[_without_cut_points(ring, cell) for ring in polygon] for polygon in shape]
 
 
+def join_cells(edges: DataFrame, keys: list[str], cell: float = CELL) -> DataFrame:
+    """The shape of each group, strung together from the boundary edges (``edges``) of its parts in single cells.
+
+    ``keys`` are string columns; ``features`` is summed.
+    """
+    names = ", ".join(f"{k} string" for k in keys)
+
+    def join(table: pa.Table) -> pa.Table:
+        edges = table.column("edges").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, 4)
+        return pa.Table.from_arrays(
+            [*(table.column(k).combine_chunks()[:1] for k in keys), pa.array([pa.compute.sum(table.column("features")).as_py()], pa.int64()), geo_arrow.encode([outline(edges, cell)])],
+            names=[*keys, "features", "geometry"],
+        )
+
+    return edges.groupBy(*keys).applyInArrow(join, f"{names}, features bigint, geometry {GEOMETRY_DDL}")
+
+
+def group_sizes(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows per group as ``features``, without edges, so that a group whose shapes are empty has a row too."""
+    return df.groupBy(*keys).agg(F.count("*").alias("features")).withColumn("edges", F.array().cast("array<double>"))
+
+
 def dissolve(df: DataFrame, keys: list[str], cell: float = CELL) -> DataFrame:
     """Union of ``geometry`` per ``keys``; ``features`` counts the input rows.
 
@@ -81,14 +103,6 @@ def dissolve(df: DataFrame, keys: list[str], cell: float = CELL) -> DataFrame:
             names=[*keys, "features", "edges"],
         )
 
-    def join_cells(table: pa.Table) -> pa.Table:
-        edges = table.column("edges").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, 4)
-        return pa.Table.from_arrays(
-            [*(table.column(k).combine_chunks()[:1] for k in keys), pa.array([pa.compute.sum(table.column("features")).as_py()], pa.int64()), geo_arrow.encode([outline(edges, cell)])],
-            names=[*keys, "features", "geometry"],
-        )
-
     pieces = cell_pieces(df, keys, cell).select(*keys, "cell", "geometry")
     edges = spread(pieces, *keys, "cell").groupBy(*keys, "cell").applyInArrow(merge_cell, f"{names}, features bigint, edges array<double>")
-    counts = df.groupBy(*keys).agg(F.count("*").alias("features")).withColumn("edges", F.array().cast("array<double>"))
-    return edges.unionByName(counts).groupBy(*keys).applyInArrow(join_cells, f"{names}, features bigint, geometry {GEOMETRY_DDL}")
+    return join_cells(edges.unionByName(group_sizes(df, keys)), keys, cell)

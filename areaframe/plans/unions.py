@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import numpy as np
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,14 @@ from areaframe.functions import geo_arrow, planar
 from areaframe.functions.geo_arrow import GEOMETRY_DDL
 from areaframe.functions.geometry_columns import bounds, ring_formula_area
 from areaframe.functions.keys import id_prefix
-from areaframe.operators.dissolve import dissolve
+from areaframe.operators.cells import cell_pieces
+from areaframe.operators.dissolve import boundary_edges, dissolve, group_sizes, join_cells
 from areaframe.operators.spatial import spread
 from areaframe.plans import boundaries, mapping
 from areaframe.sources.tables import read_table
 
+CELLS_AT_ONCE = 200  # cells whose pieces are held as arrays at once
+
 
 def state_water_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All water of each state dissolved into one shape, with its area and bounds."""
@@ -39,96 +43,52 @@ def mapped_places_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-REMAINDER_CELL = 0.5  # degrees; each metro is cut into pieces of at most this size
-
-
-def _cell_pieces(id_col: str, pad: float):
-    """Clip each shape to every grid cell its box covers (boxes padded by ``pad``)."""
-    schema = pa.schema([(id_col, pa.string()), ("cell", pa.string()), ("geometry", geo_arrow.GEOMETRY_TYPE)])
-
-    def run(batches):
-        for b in batches:
-            ids = b.column(b.schema.get_field_index(id_col)).to_pylist()
-            shapes = geo_arrow.decode(b.column(b.schema.get_field_index("geometry")))
-            out_ids, out_cells, out_shapes = [], [], []
-            for i, shape in zip(ids, shapes):
-                bounds = planar.shape_bounds(shape)
-                if bounds is None:
-                    out_ids.append(i)
-                    out_cells.append("")
-                    out_shapes.append([])
-                    continue
-                x0, y0, x1, y1 = (int(np.floor(v / REMAINDER_CELL)) for v in bounds)
-                for cx in range(x0, x1 + 1):
-                    for cy in range(y0, y1 + 1):
-                        box = (cx * REMAINDER_CELL - pad, cy * REMAINDER_CELL - pad,
-                               (cx + 1) * REMAINDER_CELL + pad, (cy + 1) * REMAINDER_CELL + pad)
-                        rings = planar.clip_shape_to_box(shape, box)
-                        if rings:
-                            out_ids.append(i)
-                            out_cells.append(f"{cx}:{cy}")
-                            out_shapes.append([[r] for r in rings])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(out_ids, pa.string()), pa.array(out_cells, pa.string()), geo_arrow.encode(out_shapes)], schema=schema
-            )
-
-    return run, f"{id_col} string, cell string, geometry {GEOMETRY_DDL}"
-
-
-def _piece_remainder(metro: pa.Table, places: pa.Table) -> pa.Table:
-    schema = pa.schema([("cbsa_2020_id", pa.string()), ("cell", pa.string()), ("geometry", geo_arrow.GEOMETRY_TYPE)])
-    if metro.num_rows == 0:
-        return schema.empty_table()
-    rings = planar.shape_rings(geo_arrow.decode(metro.column("geometry"))[0])
-    holes = [planar.shape_rings(g) for g in geo_arrow.decode(places.column("geometry"))] if places.num_rows else []
-    current_rings = rings
-    current = None
-    # subtract a bounded number of places at a time: M - (A u B) = (M - A) - B
-    for start in range(0, max(len(holes), 1), boundaries.WATER_CHUNK):
-        if not current_rings:
-            current = []
-            break
-        arr = planar.Arrangement([current_rings] + holes[start : start + boundaries.WATER_CHUNK])
-        current = [] if arr.empty else arr.shape(lambda p: p[:, 0] & ~p[:, 1:].any(axis=1))
-        current_rings = planar.shape_rings(current)
-    shape = [q for q in current if planar.ring_formula_area([q]) > boundaries.CRUMB_AREA]
-    return pa.Table.from_arrays(
-        [metro.column("cbsa_2020_id").combine_chunks()[:1], metro.column("cell").combine_chunks()[:1], geo_arrow.encode([shape])],
-        schema=schema,
-    )
+def _merge_covers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The union of the pieces in each cell."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, CELLS_AT_ONCE):
+            part = batch.slice(start, CELLS_AT_ONCE)
+            pieces = part.column("pieces")
+            shapes = iter(geo_arrow.decode(pieces.flatten()))
+            groups = [[next(shapes) for _ in range(n)] for n in pieces.value_lengths().to_pylist()]
+            merged = geo_arrow.encode([g[0] if len(g) == 1 else planar.union(g) for g in groups])
+            yield pa.RecordBatch.from_arrays([part.column("cell"), merged], names=["cell", "covered"])
+
+
+def _uncovered_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Boundary edges of what remains of each metro's piece in a cell."""
+    for batch in batches:
+        edges = []
+        for piece, covered in zip(geo_arrow.decode(batch.column("geometry")), geo_arrow.decode(batch.column("covered"))):
+            arr = planar.Arrangement([planar.shape_rings(piece), planar.shape_rings(covered)])
+            edges.append(boundary_edges(arr.shape(lambda p: p[:, 0] & ~p[:, 1])).ravel())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("cbsa_2020_id"), pa.array([0] * len(edges), pa.int64()), pa.array(edges, pa.list_(pa.float64()))],
+            names=["cbsa_2020_id", "features", "edges"],
+        )
 
 
 def remainders(metros: DataFrame, places: DataFrame) -> DataFrame:
-    """Each metro (``cbsa_2020_id``, ``cbsa_name``, ``geometry``) minus the union of ``places``.
+    """Each metro (``cbsa_2020_id``, ``cbsa_name``, ``geometry``) minus the union of ``places``, whose shapes are cleaned.
 
-    Metros are cut into grid-cell pieces and each piece loses only the places
-    in its cell, so a metro holding a third of all places is spread over many
-    tasks; the pieces are then dissolved back into one shape per metro.
+    Both layers are cut at grid cells. The places in a cell are merged once, whatever the number of
+    metros there, and each metro's piece loses them. A metro that holds a third of all places is so
+    spread over many tasks, and the last step only strings its outline together.
     """
-    metro_run, metro_ddl = _cell_pieces("cbsa_2020_id", 0.0)
-    place_run, place_ddl = _cell_pieces("place_key", 1e-6)
-    metro_pieces = metros.select("cbsa_2020_id", "geometry").mapInArrow(metro_run, metro_ddl)
-    place_pieces = places.select("place_key", "geometry").mapInArrow(place_run, place_ddl).where(F.col("cell") != "")
-    b = bounds("geometry")
-    ix = F.sequence(F.floor(b["min_x"] / REMAINDER_CELL), F.floor(b["max_x"] / REMAINDER_CELL))
-    iy = F.sequence(F.floor(b["min_y"] / REMAINDER_CELL), F.floor(b["max_y"] / REMAINDER_CELL))
-    metro_cells = metros.where(b["min_x"].isNotNull()).select(
-        "cbsa_2020_id",
-        F.explode(F.flatten(F.transform(ix, lambda i: F.transform(iy, lambda j: F.concat_ws(":", i.cast("string"), j.cast("string")))))).alias("cell"),
-    )
-    per_metro_cell = metro_cells.join(place_pieces.select("cell", "geometry"), "cell")
-    cut = (
-        spread(metro_pieces, "cbsa_2020_id", "cell")
-        .groupBy("cbsa_2020_id", "cell")
-        .cogroup(spread(per_metro_cell, "cbsa_2020_id", "cell").groupBy("cbsa_2020_id", "cell"))
-        .applyInArrow(_piece_remainder, f"cbsa_2020_id string, cell string, geometry {GEOMETRY_DDL}")
+    pieces = cell_pieces(places, []).groupBy("cell").agg(F.collect_list("geometry").alias("pieces"))
+    covers = spread(pieces, "cell").mapInArrow(_merge_covers, f"cell long, covered {GEOMETRY_DDL}")
+    metro_pieces = cell_pieces(metros, ["cbsa_2020_id"]).select("cbsa_2020_id", "cell", "geometry")
+    left = spread(metro_pieces.join(covers.hint("merge"), "cell", "left")).mapInArrow(
+        _uncovered_edges, "cbsa_2020_id string, features bigint, edges array<double>"
     )
-    merged = dissolve(cut.select("cbsa_2020_id", "geometry"), ["cbsa_2020_id"])
+    merged = join_cells(left.unionByName(group_sizes(metros, ["cbsa_2020_id"])), ["cbsa_2020_id"])
+    whole = F.filter("geometry", lambda polygon: ring_formula_area(F.array(polygon)) > boundaries.CRUMB_AREA)
     meets = boundaries.overlaps_with_metros(
-        places.select(F.col("place_key").alias("place_2020_id"), "geometry"), metros, with_touch=True
+        places.select(F.col("place_key").alias("place_2020_id"), "geometry"), metros, with_touch=True, cleaned=True
     ).where("meets").select("cbsa_2020_id").distinct()
     return (
-        merged.join(meets, "cbsa_2020_id")
+        merged.withColumn("geometry", whole)
+        .join(meets, "cbsa_2020_id")
         .join(metros.select("cbsa_2020_id", "cbsa_name"), "cbsa_2020_id")
         .select("cbsa_2020_id", "cbsa_name", "geometry", ring_formula_area("geometry").alias("remainder_area"))
     )

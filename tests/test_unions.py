@@ -7,6 +7,7 @@ import pytest
 
 from areaframe.functions import planar as P
 from areaframe.functions import shape_checks as V
+from areaframe.functions.geo_arrow import GEOMETRY_DDL
 from areaframe.plans import mapping, unions
 from tests.conftest import data_root
 
@@ -65,3 +66,19 @@ def test_metro_remainder_matches_brute_force(spark, tables):
             r = got[m.GEOID]
             assert abs(r.remainder_area - area) <= 1e-9 * max(area, 1e-9)
             assert V.is_valid(_shape(r.geometry))
+
+
+def test_remainders_of_overlapping_metros(spark):
+    def box(x0, y0, x1, y1):
+        return [[[(float(x), float(y)) for x, y in ((x0, y0), (x1, y0), (x1, y1), (x0, y1), (x0, y0))]]]
+
+    metros = [("1", "A", box(0, 0, 2, 1)), ("2", "B", box(0, 0, 1, 1)), ("3", "C", box(5, 5, 6, 6)), ("4", "D", box(2, 0, 3, 1))]
+    places = [("p", box(0, 0, 1, 1)), ("q", box(0.5, 0, 1.5, 1)), ("r", box(0.5, 0, 1.5, 1)), ("s", [])]
+    out = unions.remainders(
+        spark.createDataFrame(metros, f"cbsa_2020_id string, cbsa_name string, geometry {GEOMETRY_DDL}"),
+        spark.createDataFrame(places, f"place_key string, geometry {GEOMETRY_DDL}"),
+    )
+    # a covered metro keeps its row; those that meet no place have none
+    assert {r.cbsa_2020_id: (r.remainder_area, len(r.geometry)) for r in out.collect()} == {"1": (0.5, 1), "2": (0.0, 0)}
+    # the pieces are overlaid once, not again to count them
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("_uncovered_edges") == 1
