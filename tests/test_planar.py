@@ -180,6 +180,31 @@ def test_slab_index_gives_the_same_parities(shapes):
     assert np.array_equal(dense.plus, slab.plus)
 
 
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.lists(rect() | star(), min_size=1, max_size=4), min_size=2, max_size=6))
+def test_groups_overlaid_at_once_are_as_overlaid_alone(groups):
+    groups = [[P.shape_rings(s) for s in shapes] for shapes in groups] + [[]]
+    old = P.SLAB_MIN
+    try:
+        P.SLAB_MIN = 10**9  # every ray meets every piece
+        alone = [P.Arrangement(operands) for operands in groups]
+    finally:
+        P.SLAB_MIN = old
+    for one, other in zip(alone, P.arrangements(groups), strict=True):
+        assert one.empty == other.empty
+        if not one.empty:
+            assert all(np.array_equal(getattr(one, f), getattr(other, f)) for f in ("verts", "a", "b", "member", "plus", "minus", "cross"))
+
+
+def test_many_small_groups_share_the_array_work(monkeypatch):
+    calls = []
+    split = P._split_records
+    monkeypatch.setattr(P, "_split_records", lambda *edges: calls.append(1) or split(*edges))
+    pairs = [[P.shape_rings(box(i, 0, i + 2, 2)), P.shape_rings(box(i + 1, 1, i + 3, 3))] for i in range(500)]
+    areas = [arr.area(lambda p: p[:, 0] & p[:, 1]) for arr in P.arrangements(pairs)]
+    assert np.allclose(areas, 1) and len(calls) == 1
+
+
 def test_union_of_many_shapes_folds_in_chunks():
     squares = [box(i, j, i + 1.5, j + 1.5) for i in range(0, 20, 2) for j in range(0, 20, 2)]
     u = P.union(squares)
