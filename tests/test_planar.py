@@ -196,6 +196,16 @@ def test_groups_overlaid_at_once_are_as_overlaid_alone(groups):
             assert all(np.array_equal(getattr(one, f), getattr(other, f)) for f in ("verts", "a", "b", "member", "plus", "minus", "cross"))
 
 
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.tuples(rect() | star(), rect()), min_size=1, max_size=6))
+def test_shapes_clipped_at_once_are_as_clipped_alone(pairs):
+    shapes = [s for s, _ in pairs] + [[], [[r for p, _ in pairs for r in p[0]]]]
+    boxes = [P.shape_bounds(b) for _, b in pairs] + [(0, 0, 1, 1), (0, 0, 2, 2)]
+    for shape, box_, rings in zip(shapes, boxes, P.clip_shapes_to_boxes(shapes, np.array(boxes)), strict=True):
+        alone = P.clip_shape_to_box(shape, box_)
+        assert len(alone) == len(rings) and all(map(np.array_equal, alone, rings))
+
+
 def test_many_small_groups_share_the_array_work(monkeypatch):
     calls = []
     split = P._split_records
